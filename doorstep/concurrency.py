@@ -11,7 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARALLEL_JOBS_SETTING = "spark.doorstep.parallelJobs"
-DEFAULT_PARALLEL_JOBS = 8
+DEFAULT_PARALLEL_JOBS = 12
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -43,7 +43,7 @@ class Logistic:
     def fit(self, train: TrainingSet) -> PipelineModel:
         """Fit on the set. The last coefficient is the intercept."""
         stages = train.encoding.linear_stages()
-        rows = train.spread(fewest_rows=10_000, most_rows=1_000_000)
+        rows = train.spread(fewest_rows=100_000, most_rows=1_000_000)
         vectors = labelled_vectors(rows, stages, "order_id", train.balanced_weight().alias("weight"))
         # MLlib divides the loss by the total weight, which balanced weights make the number of orders.
         estimator = LogisticRegression(
@@ -76,10 +76,11 @@ class Forest:
             maxDepth=self.depth,
             impurity="gini",
             bootstrap=True,
+            cacheNodeIds=True,
             featureSubsetStrategy=f"{share_tried:.12f}",
             seed=self.seed,
         )
-        return _fit_trees(estimator, train, self.balanced, fewest_rows=700)
+        return _fit_trees(estimator, train, self.balanced, fewest_rows=1_000)
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ class Boosting:
         estimator = GBTClassifier(
             maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth, lossType="logistic", seed=self.seed
         )
-        return _fit_trees(estimator, train, balanced=False, fewest_rows=1_500)
+        return _fit_trees(estimator, train, balanced=False, fewest_rows=3_000)
 
 
 def standard_classifiers(seed: int = SEED) -> dict[str, Classifier]:

@@ -4,8 +4,9 @@ The model inputs are the numeric features, filled with their medians and standar
 one indicator per training category. A category unseen in training sets no indicator.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
@@ -17,11 +18,11 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.preprocessing import MISSING_CATEGORY, numeric_fit_stats
-from doorstep.schemas import CATEGORICAL_FEATURES
+from doorstep.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 VECTOR = "features"
 
@@ -41,56 +42,67 @@ class Scaling(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoding:
-    """The ``scalings`` of the numeric features that had training values, and each categorical feature's categories."""
+    """Fitted preprocessing.
+
+    ``scalings`` has the numeric features that had training values. ``indicators`` has, for each
+    categorical feature, its training categories in code point order, as ``feature=category``.
+    """
 
     spark: SparkSession
     scalings: Mapping[str, Scaling]
-    categories: Mapping[str, tuple[str, ...]]
+    indicators: Mapping[str, tuple[str, ...]]
     indexer: StringIndexerModel
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Encoding":
-        """Learn from a model frame. What is collected is one row per feature and one name per model input."""
-        stats = sorted(numeric_fit_stats(train).collect(), key=lambda row: row.position)
-        scalings = {row.feature: Scaling(row.median, row.mean, row.scale) for row in stats if row.median is not None}
-        seen = train.selectExpr(*map(_filled_category, CATEGORICAL_FEATURES)).distinct()
+        """Learn from the training orders of a model frame."""
+        return cls.of(numeric_fit_stats(train).collect(), train.select(*CATEGORICAL_FEATURES).distinct())
+
+    @classmethod
+    def of(cls, stats: Iterable[Row], seen: DataFrame) -> "Encoding":
+        """Build from each numeric feature's fit statistics and a small table of the categories ``seen``."""
+        known = {row.feature: Scaling(row.median, row.mean, row.scale) for row in stats if row.median is not None}
         indexer = StringIndexer(
-            inputCols=seen.columns,
+            inputCols=[f"{name}_indicator" for name in CATEGORICAL_FEATURES],
             outputCols=[f"{name}_index" for name in CATEGORICAL_FEATURES],
             stringOrderType="alphabetAsc",
             handleInvalid="keep",
-        ).fit(seen)
-        categories = dict(zip(CATEGORICAL_FEATURES, map(tuple, indexer.labelsArray)))
-        return cls(train.sparkSession, scalings, categories, indexer)
+        ).fit(seen.selectExpr(*map(_indicator_sql, CATEGORICAL_FEATURES)))
+        scalings = {name: known[name] for name in NUMERIC_FEATURES if name in known}
+        indicators = dict(zip(CATEGORICAL_FEATURES, map(tuple, indexer.labelsArray)))
+        return cls(seen.sparkSession, scalings, indicators, indexer)
 
     def input_names(self) -> list[str]:
-        """The model inputs in order: numeric features by name, then indicators as ``feature=category``."""
-        return [*self.scalings, *(f"{name}={value}" for name, values in self.categories.items() for value in values)]
+        """The names of the model inputs, in order."""
+        return [*self.scalings, *chain.from_iterable(self.indicators.values())]
 
-    def entries(self, frame: DataFrame, *kept: str) -> DataFrame:
-        """Each order's inputs as rows of ``position``, ``feature`` and ``value``, without the indicators that are 0."""
+    def input_counts(self) -> dict[str, int]:
+        """How many inputs each feature gives, in order."""
+        return dict.fromkeys(self.scalings, 1) | {name: len(names) for name, names in self.indicators.items()}
 
-        def entry(position: Column, feature: Column, value: Column) -> Column:
-            return F.struct(position.cast("int").alias("position"), feature.alias("feature"), value.alias("value"))
+    def tree_widths(self) -> dict[str, int]:
+        """How many columns each feature has in the vector of :meth:`tree_stages`, in order."""
+        return {name: (count + 1) // 2 for name, count in self.input_counts().items()}
 
-        entries = [entry(F.lit(at), F.lit(name), F.col(f"{name}_scaled")) for at, name in enumerate(self.scalings)]
+    def entries(self, frame: DataFrame, *kept: str) -> DataFrame:
+        """Each order's inputs as rows of ``position``, ``feature`` and ``value``, without indicators that are 0."""
+        entries = [f"struct({position}, '{name}', {name}_scaled)" for position, name in enumerate(self.scalings)]
         start = len(self.scalings)
-        for name, values in self.categories.items():
-            index = F.col(f"{name}_index")
-            feature = F.concat(F.lit(f"{name}="), F.col(f"{name}_filled"))
-            entries.append(entry(F.when(index < len(values), start + index), feature, F.lit(1.0)))
-            start += len(values)
+        for name, names in self.indicators.items():
+            position = f"IF({name}_index < {len(names)}, {start} + {name}_index, NULL)"
+            entries.append(f"struct({position}, {name}_indicator, 1)")
+            start += len(names)
+        typed = ", ".join(f"CAST({entry} AS struct<position int, feature string, value double>)" for entry in entries)
         indexed = PipelineModel(self._index_stages()).transform(frame)
-        return indexed.select("order_id", *kept, F.inline(F.array(*entries))).where(F.col("position").isNotNull())
+        return indexed.selectExpr("order_id", *kept, f"inline(array({typed}))").where("position IS NOT NULL")
 
     def linear_stages(self) -> list[Transformer]:
-        """Stages that build a sparse vector of the inputs and a final constant 1, whose coefficient is the intercept."""
-        sizes = {f"{name}_index": len(values) for name, values in self.categories.items()}
-        columns = [*self._scaled_columns(), *(f"{index}_hot" for index in sizes), "constant"]
+        """Stages that build a sparse vector of the inputs and a final 1, whose coefficient is the intercept."""
+        sizes = {f"{name}_index": len(names) for name, names in self.indicators.items()}
         return [
             *self._index_stages("1.0D AS constant"),
             self._one_hot(sizes),
-            VectorAssembler(inputCols=columns, outputCol=VECTOR),
+            self._assembler(*(f"{index}_hot" for index in sizes), "constant"),
         ]
 
     def tree_stages(self) -> list[Transformer]:
@@ -100,35 +112,28 @@ class Encoding:
         feature's indicators exclude each other, and a threshold on the shared column can only split
         off one category or the other: the very splits of two separate columns, at half the width.
         """
+        widths = self.tree_widths()
         pairs = [
-            f"IF({name}_index < {len(values)}, floor({name}_index / 2), {self.tree_widths()[name]}) AS {name}_pair"
-            for name, values in self.categories.items()
+            f"IF({name}_index < {len(names)}, floor({name}_index / 2), {widths[name]}) AS {name}_pair"
+            for name, names in self.indicators.items()
         ]
-        signs = [f"1 - 2 * ({name}_index % 2) AS {name}_sign" for name in self.categories]
+        signs = [f"1 - 2 * ({name}_index % 2) AS {name}_sign" for name in self.indicators]
         signed = [
             Interaction(inputCols=[f"{name}_sign", f"{name}_pair_hot"], outputCol=f"{name}_signed")
-            for name in self.categories
+            for name in self.indicators
         ]
-        columns = [*self._scaled_columns(), *(stage.getOutputCol() for stage in signed)]
         return [
             *self._index_stages(),
             _adding(*pairs, *signs),
-            self._one_hot({f"{name}_pair": self.tree_widths()[name] for name in self.categories}),
+            self._one_hot({f"{name}_pair": widths[name] for name in self.indicators}),
             *signed,
-            VectorAssembler(inputCols=columns, outputCol=VECTOR),
+            self._assembler(*(stage.getOutputCol() for stage in signed)),
         ]
 
-    def tree_widths(self) -> dict[str, int]:
-        """How many columns each feature has in the vector of :meth:`tree_stages`, in order."""
-        return dict.fromkeys(self.scalings, 1) | {name: (len(values) + 1) // 2 for name, values in self.categories.items()}
-
-    def _scaled_columns(self) -> list[str]:
-        return [f"{name}_scaled" for name in self.scalings]
-
     def _index_stages(self, *further: str) -> list[Transformer]:
         """Fill and scale the numbers, then fill and number the categories. Each caller gets stages of its own."""
         scaled = (f"{scaling.sql(name)} AS {name}_scaled" for name, scaling in self.scalings.items())
-        return [_adding(*scaled, *map(_filled_category, self.categories), *further), self.indexer.copy()]
+        return [_adding(*scaled, *map(_indicator_sql, self.indicators), *further), self.indexer.copy()]
 
     def _one_hot(self, sizes: Mapping[str, int]) -> Transformer:
         """An encoder of index columns of known sizes. One more index, that of unseen values, sets nothing."""
@@ -139,9 +144,14 @@ class Encoding:
         encoder = OneHotEncoder(inputCols=list(sizes), outputCols=[f"{name}_hot" for name in sizes], dropLast=True)
         return encoder.fit(self.spark.range(0).select(*described))
 
+    def _assembler(self, *after_numbers: str) -> VectorAssembler:
+        numbers = (f"{name}_scaled" for name in self.scalings)
+        return VectorAssembler(inputCols=[*numbers, *after_numbers], outputCol=VECTOR)
+
 
-def _filled_category(name: str) -> str:
-    return f"coalesce({name}, '{MISSING_CATEGORY}') AS {name}_filled"
+def _indicator_sql(name: str) -> str:
+    """The name of the indicator that an order sets. Unlike a bare category it is never empty, which MLlib forbids."""
+    return f"concat('{name}=', coalesce({name}, '{MISSING_CATEGORY}')) AS {name}_indicator"
 
 
 def _adding(*expressions: str) -> SQLTransformer:

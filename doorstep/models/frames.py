@@ -59,6 +59,4 @@ def _folds(train: DataFrame, seed: int) -> DataFrame:
 
 
 def _curve_steps(train: DataFrame, seed: int) -> DataFrame:
-    return sampling.curve_memberships(train, seed=seed).select(
-        "order_id", F.col("fold").alias("curve_fold"), F.col("entries.first_step").alias("first_steps")
-    )
+    return sampling.curve_memberships(train, seed=seed).withColumnRenamed("fold", "curve_fold").drop("sizes")

@@ -25,9 +25,8 @@ def forest_feature_importance(train: TrainingSet, classifier: Forest = Forest())
     many inputs, so read the zip prefix's share with that number in mind.
     """
     per_column = iter(classifier.fit(train).stages[-1].featureImportances.toArray().tolist())
-    encoding = train.encoding
-    importance = {name: sum(islice(per_column, width)) for name, width in encoding.tree_widths().items()}
-    n_inputs = dict.fromkeys(encoding.scalings, 1) | {name: len(values) for name, values in encoding.categories.items()}
+    importance = {name: sum(islice(per_column, width)) for name, width in train.encoding.tree_widths().items()}
+    n_inputs = train.encoding.input_counts()
     ranked = sorted(FEATURES, key=lambda name: (-importance.get(name, 0.0), name))
     rows = [(name, importance.get(name, 0.0), rank, n_inputs.get(name, 0)) for rank, name in enumerate(ranked, start=1)]
     return small_table(train.rows.sparkSession, rows, "feature string, importance double, rank int, n_inputs int")

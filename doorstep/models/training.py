@@ -1,48 +1,42 @@
 """Training sets, and scoring with what was fitted on them."""
 
 import math
-import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.concurrency import side_by_side
 from doorstep.functions.metrics import predicted_class
 from doorstep.models.encoding import VECTOR, Encoding
-from doorstep.schemas import LABEL
+from doorstep.operators.preprocessing import fit_stats_per_set, with_training_set
+from doorstep.schemas import CATEGORICAL_FEATURES, LABEL
+from doorstep.workspace import materialize
 
 # Declaring both classes spares MLlib a pass, and lets it fit a set that happens to hold only one.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
 class TrainingSet:
-    """The rows of a model frame that a fit may learn from.
+    """The ``rows`` that a fit may learn from, with the preprocessing and class sizes of these rows alone."""
 
-    Preprocessing and class sizes come from these rows alone. They are computed on first use and
-    shared by all the classifiers that are fitted on the set, from whichever thread.
-    """
-
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
-        self._lock = threading.Lock()
-        self._learnt: tuple[dict[int, int], Encoding] | None = None
-
-    @property
-    def encoding(self) -> Encoding:
-        """The preprocessing fitted on the set."""
-        return self._learn()[1]
+    rows: DataFrame
+    class_sizes: Mapping[int, int]
+    encoding: Encoding
 
     @property
     def size(self) -> int:
         """The number of orders."""
-        return sum(self._learn()[0].values())
+        return sum(self.class_sizes.values())
 
     def balanced_weight(self) -> Column:
         """The weight under which every class has the same total and all orders sum to their number."""
-        sizes = self._learn()[0]
-        return F.coalesce(*(F.when(F.col(LABEL) == label, self.size / (len(sizes) * n)) for label, n in sizes.items()))
+        class_total = self.size / len(self.class_sizes)
+        return F.coalesce(*(F.when(F.col(LABEL) == label, class_total / n) for label, n in self.class_sizes.items()))
 
     def spread(self, fewest_rows: int, most_rows: int) -> DataFrame:
         """The rows in evenly sized partitions, one per core as far as the limits on their size allow.
@@ -54,14 +48,30 @@ class TrainingSet:
         partitions = max(min(cores, math.ceil(self.size / fewest_rows)), math.ceil(self.size / most_rows))
         return self.rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")
 
-    def _learn(self) -> tuple[dict[int, int], Encoding]:
-        with self._lock:
-            if self._learnt is None:
-                class_sizes = dict(self.rows.groupBy(LABEL).count().collect())
-                if not class_sizes:
-                    raise ValueError("There are no orders to train on")
-                self._learnt = class_sizes, Encoding.fit(self.rows)
-            return self._learnt
+
+def training_set(rows: DataFrame) -> TrainingSet:
+    """All the rows of a stored model frame as one training set."""
+    return training_sets(rows, [F.lit(True)])[0]
+
+
+def training_sets(frame: DataFrame, conditions: Sequence[Column]) -> list[TrainingSet]:
+    """One training set for each condition on a stored model frame. However many, the frame is read twice."""
+    if not conditions:
+        return []
+    # There are only as many cells as combinations of set, class, payment type and zip prefix.
+    cells = materialize(with_training_set(frame, conditions).groupBy("training_set", LABEL, *CATEGORICAL_FEATURES).count())
+    classes = cells.groupBy("training_set", LABEL).agg(F.sum("count")).collect()
+    stats = fit_stats_per_set(frame, conditions).collect()
+
+    def assemble(number: int) -> TrainingSet:
+        class_sizes = {label: size for of_set, label, size in classes if of_set == number}
+        if not class_sizes:
+            raise ValueError("There are no orders to train on")
+        own_stats = (row for row in stats if row.training_set == number)
+        encoding = Encoding.of(own_stats, cells.where(F.col("training_set") == number))
+        return TrainingSet(frame.where(conditions[number]), class_sizes, encoding)
+
+    return side_by_side(frame.sparkSession, assemble, range(len(conditions)))
 
 
 def labelled_vectors(rows: DataFrame, stages: Sequence[Transformer], *kept: Column | str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doorstep.concurrency import side_by_side
 from doorstep.functions import metrics
 from doorstep.models.classifiers import Classifier, Logistic
-from doorstep.models.training import TrainingSet, predict
+from doorstep.models.training import predict, training_sets
 from doorstep.models.trials import MEASUREMENT, FittedTrial, Trial, curve_trials, cv_trials, holdout_trials, run_trials
 from doorstep.operators.evaluation import f1_summary
 from doorstep.operators.features import model_inputs
@@ -92,17 +92,18 @@ def quarterly_backtest(features: DataFrame, classifier: Classifier) -> DataFrame
         .withColumn("known_on", F.greatest(PURCHASED, DELIVERED).cast("date"))
         .drop(PURCHASED, DELIVERED)
     )
+    quarters = _testable_quarters(frame)
+    sets = dict(zip(quarters, training_sets(frame, [F.col("known_on") < quarter for quarter in quarters])))
 
     def score(quarter: datetime.date) -> DataFrame:
-        train = TrainingSet(frame.where(F.col("known_on") < quarter))
-        tested = frame.where(F.col("quarter_start") == quarter)
+        train, tested = sets[quarter], frame.where(F.col("quarter_start") == quarter)
         return predict(classifier.fit(train), tested, "quarter_start", F.lit(train.size), LABEL)
 
     spark = frame.sparkSession
     none = small_table(
         spark, [], f"order_id string, quarter_start date, n_train bigint, {LABEL} int, score double, prediction int"
     )
-    scored = reduce(DataFrame.union, side_by_side(spark, score, _testable_quarters(frame)), none)
+    scored = reduce(DataFrame.union, side_by_side(spark, score, quarters), none)
     return roc_summary(scored, ["quarter_start", "n_train"]).select(
         "quarter_start",
         "n_train",

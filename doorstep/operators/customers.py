@@ -63,6 +63,6 @@ def _purchases_and_deliveries(paid_orders: DataFrame) -> DataFrame:
         "order_id",
         "customer_id",
         "total_payment",
-        (F.col(DELIVERED) < F.col(PURCHASED)).alias("counts_itself"),
+        (has_delivery & (F.col(DELIVERED) < F.col(PURCHASED))).alias("counts_itself"),
         F.inline(F.when(has_delivery, F.array(purchase, delivery)).otherwise(F.array(purchase))),
     )

@@ -47,15 +47,24 @@ def delivered_history(tables: Tables) -> DataFrame:
 
 
 def narrowed_to(tables: Tables, orders: DataFrame) -> Tables:
-    """The shop with only these ``orders`` and their items and payments, to describe a small part cheaply."""
+    """The shop with only these ``orders`` and their customers, items and payments, to describe them cheaply."""
     return {
         **tables,
         "shop_orders": orders,
+        "shop_customers": matching(tables["shop_customers"], orders, "customer_id"),
         "order_items": matching(tables["order_items"], orders, "order_id"),
         "order_payments": matching(tables["order_payments"], orders, "order_id"),
     }
 
 
+def describe_few_orders(
+    orders: DataFrame, tables: Tables, history: DataFrame, centroids: DataFrame | None = None
+) -> DataFrame:
+    """:func:`describe_orders` for a small part of the shop, whose other rows are dropped before any shuffle."""
+    part = narrowed_to(tables, orders)
+    return describe_orders(orders, part, locate(part, centroids), matching(history, orders, "customer_id"))
+
+
 def order_features(tables: Tables) -> DataFrame:
     """The 28 columns of every delivered order: its label, payments, basket, distance, customer and timing."""
     return describe_orders(delivery_labels(tables["shop_orders"]), tables, locate(tables), delivered_history(tables))
@@ -70,8 +79,7 @@ def order_categories(tables: Tables) -> DataFrame:
 
 def open_order_features(tables: Tables) -> DataFrame:
     """The same features for the undelivered orders. They read the customer history without entering it."""
-    orders = open_orders(tables["shop_orders"])
-    return describe_orders(orders, narrowed_to(tables, orders), locate(tables), delivered_history(tables))
+    return describe_few_orders(open_orders(tables["shop_orders"]), tables, delivered_history(tables))
 
 
 def point_in_time_features(tables: Tables) -> DataFrame:

@@ -9,7 +9,6 @@ from doorstep.functions.geo import haversine_km
 from doorstep.functions.values import nan_as_null
 from doorstep.operators.joins import lookup
 from doorstep.schemas import Tables
-from doorstep.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -19,10 +18,6 @@ class Locations:
     sellers: DataFrame
     customers: DataFrame
 
-    def materialized(self) -> "Locations":
-        """The same locations computed once, for a stream that joins them in every micro-batch."""
-        return Locations(materialize(self.sellers), materialize(self.customers))
-
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """Per zip prefix: the number of points and their plain mean position, repeats and outliers included."""
@@ -49,9 +44,10 @@ def geocode(parties: DataFrame, centroids: DataFrame, role: str) -> DataFrame:
     return lookup(parties.select(f"{role}_id", prefix, f"{role}_state"), positions, prefix)
 
 
-def locate(tables: Tables) -> Locations:
-    """Geocode the shop's sellers and customers."""
-    centroids = zip_centroids(tables["geolocation"])
+def locate(tables: Tables, centroids: DataFrame | None = None) -> Locations:
+    """Geocode the shop's sellers and customers, with stored ``centroids`` if this is done repeatedly."""
+    if centroids is None:
+        centroids = zip_centroids(tables["geolocation"])
     return Locations(
         sellers=geocode(tables["sellers"], centroids, "seller"),
         customers=geocode(tables["shop_customers"], centroids, "customer"),

@@ -19,5 +19,5 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key is in ``wanted``, which has one row per key."""
-    return lookup(rows, wanted.select(key), key, "left_semi")
+    """The ``rows`` whose ``key`` occurs in ``wanted``."""
+    return lookup(rows, wanted.select(key).distinct(), key, "left_semi")

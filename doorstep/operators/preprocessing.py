@@ -17,7 +17,7 @@ MISSING_CATEGORY = "missing"
 
 def numeric_values(frame: DataFrame, kept: Sequence[str] = (), features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """One row per order and numeric feature: the ``kept`` columns, the feature's ``position`` and its ``value``."""
-    values = F.array(*(F.col(name).cast("double") for name in features))
+    values = F.array(*features).cast("array<double>")
     return frame.select(*kept, F.posexplode(values).alias("position", "value"))
 
 
@@ -29,6 +29,12 @@ def category_values(
     return frame.select(*kept, F.posexplode(categories).alias("position", "category"))
 
 
+def with_training_set(frame: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    """Each order once for every condition that it meets, with that condition's index as ``training_set``."""
+    memberships = F.array(*(F.when(condition, index) for index, condition in enumerate(conditions)))
+    return frame.withColumn("training_set", F.explode(memberships)).where(F.col("training_set").isNotNull())
+
+
 def feature_positions(spark: SparkSession, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """One row per feature ``position``. Added to the values, it keeps every feature in an aggregate."""
     return spark.range(len(features), numPartitions=1).select(F.col("id").cast("int").alias("position"))
@@ -49,15 +55,23 @@ def numeric_fit_stats(train: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     return stats.select(feature_name(features), "position", "n_missing", "median", "mean", "scale")
 
 
-def fold_fit_stats(folded: DataFrame, folds: int = FOLDS, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """:func:`numeric_fit_stats` for every ``fold`` at once, each from the orders outside that fold."""
-    all_folds = F.lit(list(range(folds)))
-    values = numeric_values(folded, ["fold"], features).withColumn(
-        "fold", F.explode_outer(F.array_remove(all_folds, F.col("fold")))
-    )
-    every_pair = feature_positions(folded.sparkSession, features).withColumn("fold", F.explode(all_folds))
-    stats = _fit_stats(values, every_pair)
-    return stats.select("fold", feature_name(features), "n_fit", "n_missing", "median", "mean", "scale")
+def fit_stats_per_set(
+    frame: DataFrame, conditions: Sequence[Column], features: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
+    """:func:`numeric_fit_stats` and ``n_fit`` for many training sets in one pass; they may overlap.
+
+    ``training_set`` number *i* is the orders that meet the *i*-th condition.
+    """
+    values = numeric_values(with_training_set(frame, conditions), ["training_set"], features)
+    set_numbers = F.explode(F.sequence(F.lit(0), F.lit(len(conditions) - 1)))
+    stats = _fit_stats(values, feature_positions(frame.sparkSession, features).withColumn("training_set", set_numbers))
+    return stats.select("training_set", feature_name(features), "n_fit", "n_missing", "median", "mean", "scale")
+
+
+def fold_fit_stats(folded: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """The statistics of every ``fold``, each from the orders outside that fold."""
+    outside = [F.col("fold") != fold for fold in range(folds)]
+    return fit_stats_per_set(folded, outside).withColumnRenamed("training_set", "fold")
 
 
 def impute_features(frame: DataFrame, stats: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def feature_correlations(features: DataFrame, columns: Sequence[str] = (*NUMERIC
     per pair of columns, and only those are shuffled.
     """
     names = sorted(columns)
-    values = features.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
+    values = features.select(F.array(*names).cast("array<double>").alias("values"))
     # One row without values keeps every pair in the result when there are no orders.
     values = values.union(features.sparkSession.range(1, numPartitions=1).select(F.lit(None)))
     pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))

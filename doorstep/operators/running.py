@@ -34,35 +34,44 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each named amount, ``running_<name>`` up to and including the row, and ``total_<name>``.
 
-    Both are taken within the row's ``by`` group, in which null is a value like any other. Rows are
-    ordered by their ``SLICE`` column and then by ``order``, ascending. For each column named in
-    ``look_ahead``, ``next_<column>`` is its value in the group's next row, null in the last.
+    Both are taken within the row's ``by`` group, in which null is a value like any other. The
+    ``SLICE`` column must cut the rows into consecutive ranges of ``by`` and ``order``, ascending. For
+    each column named in ``look_ahead``, ``next_<column>`` is its value in the group's next row, null
+    in the last.
     """
-    pieces = sliced.withColumn(_PIECE, F.struct(SLICE, *by))
-    summary = pieces.groupBy(_PIECE).agg(
+    piece = F.struct(SLICE, *by)
+    # Only a slice's first and last group can reach beyond it, so this has at most two rows per slice.
+    carried = F.broadcast(_carried_between_slices(sliced, by, order, amounts, look_ahead))
+    within = Window.partitionBy(*by, SLICE).orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    added = {}
+    for name, amount in amounts.items():
+        added[f"running_{name}"] = F.zeroifnull(f"_before_{name}") + F.zeroifnull(F.sum(amount).over(so_far))
+        added[f"total_{name}"] = F.coalesce(f"_total_{name}", F.sum(amount).over(throughout))
+    for column in look_ahead:
+        ends_slice = F.lead(F.lit(False), default=True).over(within)
+        added[f"next_{column}"] = F.when(ends_slice, F.col(f"_after_{column}")).otherwise(F.lead(column).over(within))
+    return sliced.join(carried, piece == F.col(_PIECE), "left").withColumns(added).drop(SLICE, *carried.columns)
+
+
+def _carried_between_slices(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column], look_ahead: Sequence[str]
+) -> DataFrame:
+    """For each piece of a group that spans slices: the sums before it, the group's sums and the values after it."""
+    pieces = sliced.groupBy(SLICE, *by).agg(
         *(F.sum(amount).alias(f"_sum_{name}") for name, amount in amounts.items()),
         *(F.min_by(column, F.struct(*order)).alias(f"_first_{column}") for column in look_ahead),
     )
-    group = Window.partitionBy(*(F.col(_PIECE)[column] for column in by))
-    across = group.orderBy(F.col(_PIECE)[SLICE])
-    earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        _PIECE,
-        *(F.sum(f"_sum_{name}").over(earlier_slices).alias(f"_before_{name}") for name in amounts),
-        *(F.sum(f"_sum_{name}").over(group).alias(f"total_{name}") for name in amounts),
+    across = Window.partitionBy(*by).orderBy(SLICE)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    group = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = pieces.select(
+        F.struct(SLICE, *by).alias(_PIECE),
+        F.count("*").over(group).alias("_pieces"),
+        *(F.sum(f"_sum_{name}").over(earlier).alias(f"_before_{name}") for name in amounts),
+        *(F.sum(f"_sum_{name}").over(group).alias(f"_total_{name}") for name in amounts),
         *(F.lead(f"_first_{column}").over(across).alias(f"_after_{column}") for column in look_ahead),
     )
-
-    within = Window.partitionBy(_PIECE).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends_slice = F.lead(F.lit(False), default=True).over(within)
-    running = [
-        (F.zeroifnull(f"_before_{name}") + F.zeroifnull(F.sum(amount).over(so_far))).alias(f"running_{name}")
-        for name, amount in amounts.items()
-    ]
-    following = [
-        F.when(ends_slice, F.col(f"_after_{column}")).otherwise(F.lead(column).over(within)).alias(f"next_{column}")
-        for column in look_ahead
-    ]
-    kept = [column for column in sliced.columns if column != SLICE]
-    return pieces.join(carried, _PIECE).select(*kept, *running, *(f"total_{name}" for name in amounts), *following)
+    return carried.where(F.col("_pieces") > 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators.running import SLICE, running_totals
 from doorstep.schemas import LABEL
+from doorstep.workspace import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -62,7 +63,7 @@ def stratified_folds(orders: DataFrame, folds: int = FOLDS, seed: int = SEED, pu
     """
     if folds < 2:
         raise ValueError(f"There must be at least two folds, not {folds}")
-    by_class = _shuffle(orders, seed, purpose).withColumn(SLICE, F.struct(LABEL, SLICE))
+    by_class = _shuffle(orders, seed, purpose).withColumn(SLICE, F.concat_ws(":", LABEL, SLICE))
     numbered = running_totals(by_class, [], _SHUFFLED, {"orders": F.lit(1)})
     return numbered.select(*orders.columns, ((F.col("running_orders") - 1) % folds).cast("int").alias("fold"))
 
@@ -70,29 +71,24 @@ def stratified_folds(orders: DataFrame, folds: int = FOLDS, seed: int = SEED, pu
 def curve_memberships(
     orders: DataFrame, shares: Sequence[float] = CURVE_SHARES, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Each order's own learning-curve ``fold``, and in ``entries`` where it joins every fold's subsets.
+    """Each order's own learning-curve ``fold``, and where it joins every other fold's subsets.
 
     A fold's pool is the orders outside it, shuffled regardless of class, and its subsets are the
-    first orders of the pool: the ascending ``shares`` of the size of fold 0's pool. ``entries`` holds,
-    per fold, the ``first_step`` that includes the order and its ``train_size``, or null. One pass
-    ranks all the pools.
+    first orders of the pool. Their ``sizes`` are the ascending ``shares`` of fold 0's pool.
+    ``first_steps`` holds, per fold, the first step that includes the order, or null. One pass ranks
+    all the pools.
     """
-    dealt = stratified_folds(orders.select("order_id", LABEL), folds, seed, "curve")
+    dealt = materialize(stratified_folds(orders.select("order_id", LABEL), folds, seed, "curve").drop(LABEL))
     in_pool = {f"pool_{fold}": (F.col("fold") != fold).cast("int") for fold in range(folds)}
     ranked = running_totals(_shuffle(dealt, seed, "subsets"), [], _SHUFFLED, in_pool)
-    sizes = [F.greatest(_floor_share(F.col("total_pool_0"), Fraction(str(share))), F.lit(1)) for share in shares]
-
-    def entry(fold: int) -> Column:
-        steps = [
-            F.struct(F.lit(index + 1).alias("first_step"), F.col("sizes")[index].alias("train_size"))
-            for index in range(len(shares))
-        ]
-        first = F.coalesce(*(F.when(F.col(f"running_pool_{fold}") <= step["train_size"], step) for step in steps))
-        return F.when(F.col("fold") != fold, first)
-
-    return ranked.withColumn("sizes", F.array(*sizes)).select(
-        "order_id", "fold", F.array(*map(entry, range(folds))).alias("entries")
-    )
+    sizes = (F.greatest(_floor_share(F.col("total_pool_0"), _exact(share)), F.lit(1)) for share in shares)
+
+    def first_step(fold: int) -> Column:
+        reached = " ".join(f"WHEN running_pool_{fold} <= sizes[{i}] THEN {i + 1}" for i in range(len(shares)))
+        return F.expr(f"CASE WHEN fold = {fold} THEN NULL {reached} END")
+
+    first_steps = F.array(*map(first_step, range(folds))).alias("first_steps")
+    return ranked.withColumn("sizes", F.array(*sizes)).select("order_id", "fold", first_steps, "sizes")
 
 
 def training_subsets(
@@ -100,9 +96,10 @@ def training_subsets(
 ) -> DataFrame:
     """The nested subsets of :func:`curve_memberships`, as one row per fold and member order."""
     entries = curve_memberships(orders, shares, folds, seed).select(
-        "order_id", F.posexplode_outer("entries").alias("fold", "entry")
+        "order_id", "sizes", F.posexplode_outer("first_steps").alias("fold", "first_step")
     )
-    return entries.where(F.col("entry").isNotNull()).select("fold", "order_id", "entry.*")
+    size = F.element_at("sizes", F.col("first_step")).alias("train_size")
+    return entries.where(F.col("first_step").isNotNull()).select("fold", "order_id", "first_step", size)
 
 
 def balanced_weights(orders: DataFrame) -> DataFrame:
@@ -115,7 +112,7 @@ def balanced_weights(orders: DataFrame) -> DataFrame:
 
 
 def _digest(seed: int, purpose: str) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), F.col("order_id").cast("string")))
+    return F.md5(F.concat_ws(":", F.lit(f"{seed}:{purpose}"), "order_id"))
 
 
 def _shuffle(orders: DataFrame, seed: int, purpose: str) -> DataFrame:
@@ -128,40 +125,43 @@ def _shuffle(orders: DataFrame, seed: int, purpose: str) -> DataFrame:
 def _last_training_orders(labels: DataFrame, test_share: float, seed: int) -> DataFrame:
     """Per class with training places: the digest and id of the order that takes the last one."""
     shuffled = _shuffle(labels.select("order_id", LABEL), seed, "split")
-    slices = shuffled.groupBy(LABEL, SLICE).count()
-    before = F.sum("count").over(Window.partitionBy(LABEL).orderBy(SLICE)) - F.col("count")
-    # Both broadcast tables have one row per class.
-    last_slices = (
-        slices.join(F.broadcast(_training_places(slices, test_share)), LABEL)
-        .withColumn("place", F.col("places") - before)
-        .where(F.col("place").between(1, F.col("count")))
-    )
+    last_slices = _last_training_slices(shuffled.groupBy(LABEL, SLICE).count(), test_share)
+    # There is one last slice per class, and only those are ranked.
     return (
         shuffled.join(F.broadcast(last_slices), [LABEL, SLICE])
         .withColumn("rank", F.row_number().over(Window.partitionBy(LABEL, SLICE).orderBy(*_SHUFFLED)))
-        .where(F.col("rank") == F.col("place"))
+        .where("rank = place")
         .select(LABEL, F.struct(*_SHUFFLED).alias("_cut"))
     )
 
 
-def _training_places(slices: DataFrame, test_share: float) -> DataFrame:
-    """Share the training places among the classes by largest remainder, the lower class winning a tie."""
-    classes = Window.partitionBy()
-    sizes = slices.groupBy(LABEL).agg(F.sum("count").alias("size")).withColumn("n", F.sum("size").over(classes))
-    n_train = _floor_share(F.col("n"), 1 - Fraction(str(test_share)))
-    claim = _wide(F.col("size")) * n_train
-    whole = F.call_function("div", claim, F.col("n"))
-    gets_spare = F.row_number().over(classes.orderBy(F.desc(claim % F.col("n")), LABEL)) <= (
-        n_train - F.sum(whole).over(classes)
+def _last_training_slices(slice_counts: DataFrame, test_share: float) -> DataFrame:
+    """Per class: the slice in which its training places run out, and the ``place`` in it where they do.
+
+    The classes share the places by largest remainder, the lower class winning a tie. The windows
+    see one row per class and slice.
+    """
+    everything, own_class = Window.partitionBy(), Window.partitionBy(LABEL)
+    sized = slice_counts.withColumn("n", F.sum("count").over(everything)).withColumns(
+        {
+            "n_train": _floor_share(F.col("n"), 1 - _exact(test_share)),
+            "size": F.sum("count").over(own_class),
+            "before": F.sum("count").over(own_class.orderBy(SLICE)) - F.col("count"),
+        }
     )
-    return sizes.select(LABEL, (whole + gets_spare.cast("int")).alias("places"))
+    # The product of two counts can overflow a long.
+    claim = F.col("size").cast("decimal(19, 0)") * F.col("n_train")
+    whole = F.call_function("div", claim, F.col("n"))
+    spare = F.col("n_train") - F.sum(F.when(F.col("before") == 0, whole)).over(everything)
+    gets_spare = F.dense_rank().over(everything.orderBy(F.desc(claim % F.col("n")), LABEL)) <= spare
+    placed = sized.withColumn("place", whole + gets_spare.cast("int") - F.col("before"))
+    return placed.where("place BETWEEN 1 AND count").select(LABEL, SLICE, "place")
 
 
-def _floor_share(count: Column, share: Fraction) -> Column:
-    """The whole part of ``share`` of ``count``, in integers: in doubles a fifth of 35 exceeds 7."""
-    return F.call_function("div", _wide(count) * share.numerator, F.lit(share.denominator))
+def _exact(share: float) -> Fraction:
+    """The simple fraction that a share stands for. In doubles, a fifth of 35 would exceed 7."""
+    return Fraction(share).limit_denominator(1_000_000)
 
 
-def _wide(count: Column) -> Column:
-    """A count in a type whose products cannot overflow."""
-    return count.cast("decimal(19, 0)")
+def _floor_share(count: Column, share: Fraction) -> Column:
+    return F.call_function("div", count * share.numerator, F.lit(share.denominator))

@@ -12,7 +12,7 @@ from doorstep.models.experiment import Experiment
 from doorstep.models.frames import curve_frame, folded_frame, split_frame
 from doorstep.models.publishing import write_evaluation
 from doorstep.models.registry import ModelFolder
-from doorstep.models.training import TrainingSet, predict
+from doorstep.models.training import TrainingSet, predict, training_set
 from doorstep.operators.features import model_inputs, open_order_features, point_in_time_features
 from doorstep.operators.sampling import held_out_orders, training_orders
 from doorstep.schemas import Tables
@@ -93,7 +93,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test loss after each of the 200 boosted trees, to see where more stop helping."""
     frame = materialize(split_frame(read_feature_tables(spark, data_dir)))
-    return inspection.boosting_loss_curve(TrainingSet(training_orders(frame)), held_out_orders(frame))
+    return inspection.boosting_loss_curve(training_set(training_orders(frame)), held_out_orders(frame))
 
 
 def score_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def fit_scoring_model(tables: Tables) -> PipelineModel:
 
 
 def _training_set(tables: Tables) -> TrainingSet:
-    return TrainingSet(materialize(training_orders(split_frame(tables))))
+    return training_set(materialize(training_orders(split_frame(tables))))
 
 
 def _train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, classifier: Classifier) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.schemas import FEATURE_TABLES, SCHEMAS, Tables, ddl
 
-MICRO_BATCH_BYTES = 16 * 2**30
+MICRO_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,8 +22,12 @@ def read_feature_tables(spark: SparkSession, data_dir: str) -> Tables:
     return read_tables(spark, data_dir, *FEATURE_TABLES)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """A table as a stream of its files, those present and those to come, ``batch_bytes`` at a time."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """A table as a stream of its files, those present and those to come.
+
+    A backlog is worked off ``batch_bytes`` at a time, by default in proportion to the cluster's size.
+    """
+    batch_bytes = batch_bytes or MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

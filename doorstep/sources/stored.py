@@ -89,6 +89,7 @@ class BatchTable:
     """A table that only grows, one numbered batch at a time. Any Parquet reader can read its folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+        self._spark, self._path = spark, path
         self._batches = NumberedFolders(spark, path, "batch")
         self._schema = _as_struct(schema)
 
@@ -105,6 +106,10 @@ class BatchTable:
         """The rows of one batch."""
         return self._batches.read([batch], self._schema).drop("batch")
 
+    def stream(self) -> DataFrame:
+        """The rows of all batches, present and future, as a stream. The table's schema must be known."""
+        return self._spark.readStream.schema(self._schema).parquet(f"{self._path}/batch=*")
+
 
 class VersionedTable:
     """A table that is replaced as a whole. Until a new version is complete, readers get the one before."""

@@ -60,7 +60,7 @@ class FeatureStore:
         """
         stored = self.read()
         customers = changed.select("customer_id").union(matching(stored, changed, "order_id").select("customer_id"))
-        others = matching(stored, customers.distinct(), "customer_id").join(changed, "order_id", "left_anti")
+        others = matching(stored, customers, "customer_id").join(changed, "order_id", "left_anti")
         rebuilt = order_features(narrowed_to(self._tables, changed))
         orders = materialize(rebuilt.unionByName(others).drop(*HISTORY_FEATURES))
         return lookup(orders, customer_history(orders), "customer_id").select(*stored.columns)

@@ -1,14 +1,28 @@
 """Order and zip features kept current as their rows arrive. Earlier rows are never read again."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.geography import item_distances, locate, zip_centroids
 from doorstep.operators.items import BASKET_FEATURES, DISTINCT_COUNTS, basket_totals, items_with_products
+from doorstep.operators.joins import matching
 from doorstep.operators.orders import delivered_orders
 from doorstep.operators.payments import payment_profile
-from doorstep.schemas import Tables
-from doorstep.streaming.live import LiveTable, maintain
+from doorstep.schemas import Tables, ddl
+from doorstep.sources.stored import BatchTable, scratch_table
+from doorstep.streaming.live import LiveTable, maintain, start
+from doorstep.workspace import materialize
+
+_MEASURES = {
+    "order_id": "string",
+    "product_id": "string",
+    "product_weight_g": "double",
+    "volume_cm3": "double",
+    "dist_km": "double",
+}
+_PARTS_SCHEMA = f"{ddl(_MEASURES)}, counts_for string, value string"
 
 
 def maintain_payment_profile(payments: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -24,18 +38,50 @@ def maintain_zip_centroids(points: DataFrame, folder: str, interval: str | None
 def maintain_basket_features(items: DataFrame, tables: Tables, folder: str, interval: str | None = None) -> LiveTable:
     """Each order's basket and distance features, from a stream of items and the shop's standing ``tables``.
 
-    A stream cannot count distinct values, so it drops the repeats of each order's sellers, products
-    and categories and counts what is left. State is a small entry per value, never a growing set.
+    It runs as two queries joined by a table. The first enriches each batch of items as a batch job,
+    because only there can Spark narrow the standing tables and split hot keys. The second holds the
+    running totals.
     """
-    described = items_with_products(items, tables["products"])
-    measured = item_distances(described, delivered_orders(tables["shop_orders"]), locate(tables).materialized())
+    spark = items.sparkSession
+    centroids = materialize(zip_centroids(tables["geolocation"]))
+    parts = BatchTable(spark, f"{folder}/parts", _PARTS_SCHEMA)
+
+    def enrich(batch: DataFrame, version: int) -> None:
+        with scratch_table(spark, batch) as arrived:
+            delivered = delivered_orders(tables["shop_orders"]).select("order_id", "customer_id")
+            with scratch_table(spark, matching(delivered, arrived, "order_id")) as orders:
+                customers = matching(tables["shop_customers"], orders, "customer_id")
+                locations = locate({**tables, "shop_customers": customers}, centroids)
+                measured = item_distances(items_with_products(arrived, tables["products"]), orders, locations)
+                sightings = _distinct_values(items_with_products(arrived, tables["products"]))
+                parts.append(measured.select(*_MEASURES).unionByName(sightings, allowMissingColumns=True), version)
+
+    enriching = start(items, f"{folder}/enrichment", enrich, interval)
+    if interval is None:
+        enriching.awaitTermination()
+    return replace(maintain(_running_baskets(parts.stream()), "order_id", folder, interval), upstream=enriching)
+
+
+def _distinct_values(described_items: DataFrame) -> DataFrame:
+    """Each order's distinct sellers, products and categories, with the feature that each one ``counts_for``."""
     values = (
-        F.struct(F.lit(feature).alias("counts_for"), F.col(column).cast("string").alias("value"))
+        F.struct(F.lit(feature).alias("counts_for"), F.col(column).alias("value"))
         for feature, column in DISTINCT_COUNTS.items()
     )
-    first_sightings = described.select("order_id", F.inline(F.array(*values))).dropna().dropDuplicates()
+    return described_items.select("order_id", F.inline(F.array(*values))).dropna().distinct()
+
+
+def _running_baskets(parts: DataFrame) -> DataFrame:
+    """Add up a stream of measured items and distinct values.
+
+    A stream cannot count distinct values, so it drops those it has seen and counts the rest. Its
+    state is a small entry per value, never a growing set.
+    """
+    is_value = F.col("counts_for").isNotNull()
+    first_seen = parts.where(is_value).dropDuplicates(["order_id", "counts_for", "value"])
     baskets = (
-        measured.unionByName(first_sightings, allowMissingColumns=True)
+        parts.where(~is_value)
+        .union(first_seen)
         .groupBy("order_id")
         .agg(
             *basket_totals(),
@@ -43,4 +89,4 @@ def maintain_basket_features(items: DataFrame, tables: Tables, folder: str, inte
             F.avg("dist_km").alias("avg_seller_customer_km"),
         )
     )
-    return maintain(baskets.select("order_id", *BASKET_FEATURES, "avg_seller_customer_km"), "order_id", folder, interval)
+    return baskets.select("order_id", *BASKET_FEATURES, "avg_seller_customer_km")

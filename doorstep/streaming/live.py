@@ -11,16 +11,26 @@ from doorstep.sources.stored import KeyedTable, VersionedTable
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the running query that keeps it current."""
+    """A stored table, the running query that keeps it current, and the query that feeds that one, if any."""
 
     table: VersionedTable
     query: StreamingQuery
+    upstream: StreamingQuery | None = None
 
     def when_done(self) -> DataFrame:
-        """Wait for the query to end, raising its error if it failed, and read the table."""
-        self.query.awaitTermination()
+        """Wait for the job to end, raising its error if it failed, and read the table."""
+        while not self.query.awaitTermination(timeout=5):
+            if self.upstream and (error := self.upstream.exception()):
+                self.stop()
+                raise error
         return self.table.read()
 
+    def stop(self) -> None:
+        """Stop the job. Starting it again on the same folder resumes it."""
+        if self.upstream:
+            self.upstream.stop()
+        self.query.stop()
+
 
 def start(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None) -> StreamingQuery:
     """Pass the new or changed ``rows`` of every micro-batch to ``apply``, with a version number.

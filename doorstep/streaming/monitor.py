@@ -44,12 +44,11 @@ def maintain_model_quality(
             is_score = F.col("model").isNotNull()
             tallies.append(events.where(is_score).groupBy("order_id", "model", "prediction").count(), version)
             outcomes.merge(events.where(~is_score).select(*updates.columns), version)
-            touched = events.select("order_id").distinct()
             counts = (
                 quality.read(version - 1)
                 .drop("f1")
-                .union(contribution(touched, version - 1, sign=-1))
-                .union(contribution(touched, version, sign=1))
+                .union(contribution(events, version - 1, sign=-1))
+                .union(contribution(events, version, sign=1))
                 .groupBy("model", "delivery_month")
                 .agg(*(F.sum(cell).alias(cell) for cell in metrics.CELLS))
             )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from doorstep.models.registry import ModelFolder
 from doorstep.models.training import predict
 from doorstep.operators.changes import latest_updates
-from doorstep.operators.features import delivered_history, describe_orders, model_inputs, narrowed_to
-from doorstep.operators.geography import locate
+from doorstep.operators.features import delivered_history, describe_few_orders, model_inputs
+from doorstep.operators.geography import zip_centroids
 from doorstep.operators.orders import open_orders
 from doorstep.schemas import Tables
 from doorstep.sources.stored import KeyedTable, scratch_table
@@ -32,12 +32,12 @@ def maintain_open_order_scores(
     if models.is_empty():
         models.save(provide_model())
     model = models.load()
-    locations, history = locate(tables).materialized(), materialize(delivered_history(tables))
+    centroids, history = materialize(zip_centroids(tables["geolocation"])), materialize(delivered_history(tables))
     scores = KeyedTable(spark, f"{folder}/table", "order_id", _SCORE_SCHEMA)
 
     def apply(batch: DataFrame, version: int) -> None:
         with scratch_table(spark, batch) as states:
-            features = describe_orders(states, narrowed_to(tables, states), locations, history)
+            features = describe_few_orders(states, tables, history, centroids)
             scores.merge(predict(model, model_inputs(features, "update_id"), "update_id"), version)
 
     return LiveTable(scores, start(latest_updates(open_orders(updates)), folder, apply, interval))

@@ -6,11 +6,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.schemas import SCHEMAS
+from doorstep.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SCHEMAS, ddl
+from doorstep.workspace import small_table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -41,7 +44,30 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows), ", ".join(map(" ".join, SCHEMAS[name].items())))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
+
+
+def model_rows(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """A split model frame from rows that give only the columns that matter; the rest are null."""
+    schema = {
+        **dict.fromkeys(("order_id", "split", *CATEGORICAL_FEATURES), "string"),
+        **dict.fromkeys(NUMERIC_FEATURES, "double"),
+        "on_time": "int",
+    }
+    return small_table(spark, [[row.get(name) for name in schema] for row in rows], ddl(schema))
+
+
+def scored_rows(spark: SparkSession, **models: Iterable[tuple[int, float]]) -> DataFrame:
+    """A scored table from each model's pairs of label and score."""
+    rows = [(model, label, score, int(score > 0.5)) for model, pairs in models.items() for label, score in pairs]
+    return small_table(spark, rows, "model string, on_time int, score double, prediction int")
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
+    """The area under the ROC curve by comparing every on-time score with every late one."""
+    on_time, late = (np.array(scores)[np.array(labels) == label] for label in (1, 0))
+    signs = np.sign(np.subtract.outer(on_time, late))
+    return float(signs.mean() + 1) / 2 if signs.size else None
 
 
 def write_shop(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
@@ -51,6 +77,14 @@ def write_shop(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def export_csv(data_dir: str, folder: Path, names: Iterable[str]) -> str:
+    """Write tables as single CSV files, with a writer other than the library's."""
+    folder.mkdir()
+    for name in names:
+        pyarrow.csv.write_csv(pq.read_table(f"{data_dir}/{name}.parquet"), folder / f"{name}.csv")
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
