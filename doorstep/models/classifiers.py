@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.models.encoding import VECTOR
+from doorstep.models.ensembles import BoostingEstimator, ForestEstimator
 from doorstep.models.training import TrainingSet, labelled_vectors
 from doorstep.operators.sampling import SEED
 from doorstep.schemas import LABEL
@@ -71,7 +72,7 @@ class Forest:
         """Fit on the set."""
         # Given as a share of the columns, because a column can hold two inputs.
         share_tried = 1 / math.sqrt(len(train.encoding.input_names()))
-        estimator = RandomForestClassifier(
+        estimator = ForestEstimator(
             numTrees=self.trees,
             maxDepth=self.depth,
             impurity="gini",
@@ -94,7 +95,7 @@ class Boosting:
 
     def fit(self, train: TrainingSet) -> PipelineModel:
         """Fit on the set."""
-        estimator = GBTClassifier(
+        estimator = BoostingEstimator(
             maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth, lossType="logistic", seed=self.seed
         )
         return _fit_trees(estimator, train, balanced=False, fewest_rows=3_000)
@@ -106,7 +107,7 @@ def standard_classifiers(seed: int = SEED) -> dict[str, Classifier]:
 
 
 def _fit_trees(
-    estimator: RandomForestClassifier | GBTClassifier, train: TrainingSet, balanced: bool, fewest_rows: int
+    estimator: ForestEstimator | BoostingEstimator, train: TrainingSet, balanced: bool, fewest_rows: int
 ) -> PipelineModel:
     stages = train.encoding.tree_stages()
     columns = sum(train.encoding.tree_widths().values())

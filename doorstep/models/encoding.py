@@ -36,8 +36,7 @@ class Scaling(NamedTuple):
 
     def sql(self, column: str) -> str:
         """The SQL expression that fills and standardises the column."""
-        median, mean, scale = (f"double('{value!r}')" for value in self)
-        return f"(coalesce({column}, {median}) - {mean}) / {scale}"
+        return f"(coalesce({column}, {self.median!r}D) - {self.mean!r}D) / {self.scale!r}D"
 
 
 @dataclass(frozen=True)

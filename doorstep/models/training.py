@@ -59,7 +59,8 @@ def training_sets(frame: DataFrame, conditions: Sequence[Column]) -> list[Traini
     if not conditions:
         return []
     # There are only as many cells as combinations of set, class, payment type and zip prefix.
-    cells = materialize(with_training_set(frame, conditions).groupBy("training_set", LABEL, *CATEGORICAL_FEATURES).count())
+    cell = ("training_set", LABEL, *CATEGORICAL_FEATURES)
+    cells = materialize(with_training_set(frame, conditions).groupBy(*cell).count())
     classes = cells.groupBy("training_set", LABEL).agg(F.sum("count")).collect()
     stats = fit_stats_per_set(frame, conditions).collect()
 

@@ -13,9 +13,11 @@ from doorstep.models.classifiers import Classifier, Logistic
 from doorstep.models.training import predict, training_sets
 from doorstep.models.trials import MEASUREMENT, FittedTrial, Trial, curve_trials, cv_trials, holdout_trials, run_trials
 from doorstep.operators.evaluation import f1_summary
-from doorstep.operators.features import model_inputs
-from doorstep.operators.roc import roc_summary
-from doorstep.schemas import DELIVERED, LABEL, PURCHASED
+from doorstep.operators.features import model_frame, model_inputs, order_features, point_in_time_features
+from doorstep.operators.orders import delivery_labels
+from doorstep.operators.roc import model_comparison, roc_summary
+from doorstep.operators.sampling import stratified_split
+from doorstep.schemas import DELIVERED, LABEL, PURCHASED, Tables
 from doorstep.workspace import materialize, small_table
 
 PENALTY_EXPONENTS = (-2, -1, 0, 1)
@@ -114,6 +116,22 @@ def quarterly_backtest(features: DataFrame, classifier: Classifier) -> DataFrame
     )
 
 
+def history_leakage(tables: Tables, classifier: Classifier) -> DataFrame:
+    """The classifier's test metrics with the customer ``history`` of ``all_orders`` and ``as_of_purchase``.
+
+    The split is the same for both, so the difference is what the standard features gain from the future.
+    """
+    labels = delivery_labels(tables["shop_orders"])
+    builders = {"all_orders": order_features, "as_of_purchase": point_in_time_features}
+
+    def score(history: str) -> DataFrame:
+        frame = stratified_split(model_frame(builders[history](tables)), labels=labels)
+        return holdout_scores(frame, {history: classifier})
+
+    scored = reduce(DataFrame.union, side_by_side(labels.sparkSession, score, builders))
+    return model_comparison(scored).withColumnRenamed("model", "history")
+
+
 def _testable_quarters(frame: DataFrame) -> list[datetime.date]:
     """The quarters with purchases that began after an order of each class had been delivered."""
     first_known = (F.min(F.when(F.col(LABEL) == label, F.col("known_on"))) for label in (0, 1))

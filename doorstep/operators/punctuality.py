@@ -14,10 +14,11 @@ from doorstep.operators.joins import lookup
 from doorstep.operators.orders import delivered_orders, delivery_labels, with_label
 from doorstep.operators.payments import payment_profile
 from doorstep.operators.quantiles import quantile, ranked_values
-from doorstep.schemas import APPROVED, DELIVERED, LABEL, PURCHASED, SHIPPED
+from doorstep.schemas import APPROVED, DELIVERED, ESTIMATED, LABEL, PURCHASED, SHIPPED
 from doorstep.workspace import materialize
 
 DISTANCE_BAND_KM = 250
+SERVICE_LEVEL = 0.95
 # The stages of a delivery, each with the times that start and end it.
 STAGES = {"approval": (PURCHASED, APPROVED), "handling": (APPROVED, SHIPPED), "transit": (SHIPPED, DELIVERED)}
 
@@ -92,7 +93,8 @@ def category_delivery_report(
 def seller_scorecard(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Every seller's punctuality, and their rank within their state by number of late orders."""
     sales = items.select("seller_id", "order_id").distinct()
-    delays = lookup(sales, delivery_labels(orders), "order_id", "inner").groupBy("seller_id", _DELAY).agg(*_punctuality())
+    delivered = lookup(sales, delivery_labels(orders), "order_id", "inner")
+    delays = delivered.groupBy("seller_id", _DELAY).agg(*_punctuality())
     # The median sees one count per whole day of delay, however many orders the seller has.
     records = delays.groupBy("seller_id").agg(
         F.sum("n_orders").alias("n_orders"),
@@ -107,7 +109,8 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, sellers: DataFrame) ->
 def review_score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review scores by days of delay. An order's latest scored review counts, the lowest on a tie."""
     latest = F.max(F.struct("review_answer_timestamp", (-F.col("review_score")).alias("negated")))
-    scores = reviews.where(F.col("review_score").isNotNull()).groupBy("order_id").agg((-latest["negated"]).alias("score"))
+    rated = reviews.where(F.col("review_score").isNotNull())
+    scores = rated.groupBy("order_id").agg((-latest["negated"]).alias("score"))
     return (
         delivery_labels(orders)
         .join(scores, "order_id", "left")
@@ -141,6 +144,34 @@ def delivery_stage_times(orders: DataFrame) -> DataFrame:
     )
 
 
+def lead_time_by_state(orders: DataFrame, customers: DataFrame, service_level: float = SERVICE_LEVEL) -> DataFrame:
+    """Per customer state: the days that are promised, the days deliveries take, and the days to promise instead.
+
+    ``advised_days`` is the shortest promise, counted from the day of purchase, that would have been
+    kept for at least ``service_level`` of the orders. Orders without a purchase time are left out.
+    """
+    dated = delivery_labels(orders).where(F.col(PURCHASED).isNotNull())
+    placed = lookup(dated, customers.select("customer_id", "customer_state"), "customer_id")
+    promised = F.datediff(ESTIMATED, PURCHASED)
+    # A state is down to one row per whole day here.
+    days = placed.groupBy("customer_state", F.datediff(DELIVERED, PURCHASED).alias("days")).agg(
+        *_punctuality(), F.sum(promised).alias("promised"), F.count(promised).alias("n_promised")
+    )
+    state = Window.partitionBy("customer_state")
+    kept_share = F.sum("n_orders").over(state.orderBy("days")) / F.sum("n_orders").over(state)
+    return (
+        days.withColumn("kept_share", kept_share)
+        .groupBy("customer_state")
+        .agg(
+            F.sum("n_orders").alias("n_orders"),
+            (1 - F.sum("n_late") / F.sum("n_orders")).alias("on_time_rate"),
+            F.try_divide(F.sum("promised"), F.sum("n_promised")).alias("avg_promised_days"),
+            (F.sum(F.col("days") * F.col("n_orders")) / F.sum("n_orders")).alias("avg_taken_days"),
+            F.min(F.when(F.col("kept_share") >= service_level, F.col("days"))).alias("advised_days"),
+        )
+    )
+
+
 def _punctuality() -> list[Column]:
     """Aggregates over rows that are one labelled order each."""
     return [

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import lookup
@@ -15,6 +15,8 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_BITS = 12
 FREQUENT_SHARE = 0.0015
 
+_FREQUENT_SKETCHES = 32
+
 
 def approx_feature_quantiles(
     frame: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = QUANTILE_ACCURACY
@@ -44,15 +46,21 @@ def approx_seller_reach(orders: DataFrame, items: DataFrame, customers: DataFram
 def approx_frequent_zips(geolocation: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The zip prefixes estimated to hold at least ``share`` of the points, found in one pass.
 
-    The sketch is sized so that an estimate is off by less than a quarter of that share.
+    The sketches are sized so that an estimate is off by less than a quarter of that share. Each
+    prefix belongs to one of several, so that no single task has to merge them all.
     """
     prefix = F.col("geolocation_zip_code_prefix")
     most_possible, tracked = int(2 / share), int(12 / share)
-    sketch = geolocation.where(prefix.isNotNull()).agg(
-        F.call_function("approx_top_k", prefix, F.lit(most_possible), F.lit(tracked)).alias("frequent"),
-        F.count("*").alias("n_total"),
+    sketches = (
+        geolocation.where(prefix.isNotNull())
+        .groupBy(F.pmod(F.xxhash64(prefix), F.lit(_FREQUENT_SKETCHES)))
+        .agg(
+            F.call_function("approx_top_k", prefix, F.lit(most_possible), F.lit(tracked)).alias("frequent"),
+            F.count("*").alias("n"),
+        )
+        .withColumn("n_total", F.sum("n").over(Window.partitionBy()))
     )
-    estimates = sketch.select(F.inline("frequent").alias("zip_code_prefix", "est_points"), "n_total")
+    estimates = sketches.select(F.inline("frequent").alias("zip_code_prefix", "est_points"), "n_total")
     return estimates.where(F.col("est_points") >= share * F.col("n_total"))
 
 

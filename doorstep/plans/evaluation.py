@@ -13,7 +13,8 @@ from doorstep.workspace import new_folder
 
 def read_scored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged scores of delivered orders, with their predictions and labels."""
-    return evaluation.scored_orders(read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "shop_orders"))
+    score_log, orders = read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "shop_orders")
+    return evaluation.scored_orders(score_log, orders)
 
 
 SCORED_ORDERS_SQL = f"""

@@ -10,7 +10,7 @@ from doorstep.operators import audit
 from doorstep.plans.features import ORDER_FEATURES_SQL
 from doorstep.schemas import EXPORT_SCHEMAS
 from doorstep.sources import export_files
-from doorstep.sources.ingest import ORDER_FILES, REVIEW_FILES, Ingest
+from doorstep.sources.ingest import ORDER_FILES, REVIEW_FILES, Ingest, quarantine_summary
 from doorstep.sources.parquet import read_feature_tables, read_table, read_tables
 from doorstep.stores.features import FeatureStore
 from doorstep.stores.orders import OrderStore
@@ -63,6 +63,12 @@ def ingest_review_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return ingest.records()
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why order and review files and records get set aside, and how often, to take up with the branch shops."""
+    files = read_table(spark, data_dir, "export_files")
+    return quarantine_summary(files, ORDER_FILES).union(quarantine_summary(files, REVIEW_FILES))
+
+
 def upsert_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored orders, and return every order's latest state."""
     store = OrderStore(spark, out_dir or new_folder(spark, "orders"))

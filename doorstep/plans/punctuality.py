@@ -153,3 +153,24 @@ FROM (
 )
 GROUP BY on_time, stage
 """
+
+
+def lead_time_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days to promise in each customer state for 95 percent of the orders to arrive on time."""
+    orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers").values()
+    return punctuality.lead_time_by_state(orders, customers)
+
+
+LEAD_TIME_BY_STATE_SQL = f"""
+SELECT customer_state, count(*) AS n_orders, avg(on_time) AS on_time_rate, avg(promised) AS avg_promised_days,
+       avg(taken) AS avg_taken_days, (min(taken) FILTER (kept_share >= 0.95))::INT AS advised_days
+FROM (
+    SELECT customer_state, on_time,
+           order_estimated_delivery_date::DATE - order_purchase_timestamp::DATE AS promised,
+           order_delivered_customer_date::DATE - order_purchase_timestamp::DATE AS taken,
+           cume_dist() OVER (PARTITION BY customer_state ORDER BY taken) AS kept_share
+    FROM ({DELIVERY_LABELS_SQL}) LEFT JOIN shop_customers USING (customer_id)
+    WHERE order_purchase_timestamp IS NOT NULL
+)
+GROUP BY customer_state
+"""

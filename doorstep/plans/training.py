@@ -80,6 +80,11 @@ def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.quarterly_backtest(point_in_time_features(read_feature_tables(spark, data_dir)), Logistic())
 
 
+def history_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the logistic model's test metrics owe to customer history that was not yet known at purchase."""
+    return validation.history_leakage(read_feature_tables(spark, data_dir), Logistic())
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced logistic regression's coefficients, which show what drives lateness."""
     return inspection.logistic_coefficients(_training_set(read_feature_tables(spark, data_dir)))
@@ -116,7 +121,9 @@ def _training_set(tables: Tables) -> TrainingSet:
     return training_set(materialize(training_orders(split_frame(tables))))
 
 
-def _train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, classifier: Classifier) -> DataFrame:
+def _train_evaluate(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, classifier: Classifier
+) -> DataFrame:
     scored = validation.holdout_scores(split_frame(read_feature_tables(spark, data_dir)), {name: classifier})
     write_evaluation(scored, ReportFolder(spark, out_dir or new_folder(spark, "reports")))
     return scored.drop("model")

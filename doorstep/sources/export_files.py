@@ -63,7 +63,8 @@ def validate_export_files(files: DataFrame) -> DataFrame:
         )
     )
     originals = checked.groupBy("identity").agg(F.min("file_id").alias("resent_of"))
-    return lookup(checked, originals, "identity").withColumn("resent_of", F.nullif("resent_of", "file_id")).drop("identity")
+    traced = lookup(checked, originals, "identity").drop("identity")
+    return traced.withColumn("resent_of", F.nullif("resent_of", "file_id"))
 
 
 def infer_export_types(files: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +43,11 @@ class SharedPath:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path, target._path, options)
 
-    def remove(self) -> None:
-        """Delete this path. The library calls it only on staging folders that it has just made."""
-        self._fs.delete(self._path, True)
+    @contextmanager
+    def staging_folder(self) -> Iterator["SharedPath"]:
+        """A new hidden folder in this one. Whatever is still in it after the ``with`` block is removed."""
+        staging = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield staging
+        finally:
+            self._fs.delete(staging._path, True)

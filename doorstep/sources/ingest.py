@@ -26,6 +26,10 @@ class Layout:
         """The columns with their types."""
         return {name: EXPORT_SCHEMAS[self.source_table][name] for name in self.columns}
 
+    def own_files(self, files: DataFrame) -> DataFrame:
+        """The ``files`` of this layout's source table."""
+        return files.where(F.col("source_table") == self.source_table)
+
 
 ORDER_FILES = Layout("shop_orders", ("order_id", "customer_id", *ORDER_TIMES))
 REVIEW_FILES = Layout(
@@ -48,11 +52,11 @@ class Ingest:
 
     def load(self, files: DataFrame, batch: int | None = None) -> None:
         """Load those ``files`` of the layout's source table whose ids have not been loaded before."""
-        self._append(self._own(files).join(self.loaded_files(), "file_id", "left_anti"), batch)
+        self._append(files.join(self.loaded_files(), "file_id", "left_anti"), batch)
 
     def load_distinct(self, files: DataFrame, batch: int | None = None) -> None:
         """Like :meth:`load`, but take each distinct content only once, however often and whenever it is sent."""
-        own = self._own(files)
+        own = self._layout.own_files(files)
         first_copies = own.groupBy(_digest().alias("digest")).agg(F.min("file_id").alias("file_id"))
         unseen = first_copies.join(self.loaded_files().select("digest"), "digest", "left_anti")
         self._append(lookup(own, unseen, "file_id", "left_semi"), batch)
@@ -71,20 +75,17 @@ class Ingest:
         """The ``file_id`` and content ``digest`` of every file that was accepted or refused."""
         return self._table.read().where(F.col("outcome").endswith("_file")).select("file_id", "digest")
 
-    def _own(self, files: DataFrame) -> DataFrame:
-        return files.where(F.col("source_table") == self._layout.source_table)
-
     def _append(self, files: DataFrame, batch: int | None) -> None:
         self._table.append(parse_files(files, self._layout), batch, partition_by="outcome")
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """One row per file, at ``line_no`` 0, and one per record of an accepted file, each with its ``outcome``.
+    """One row per file of the layout, at ``line_no`` 0, and per record of an accepted one, with its ``outcome``.
 
     A file is refused without a header or a required column. A record is bad if it is longer than
     the header, lacks its first column or has a value that does not parse.
     """
-    lines = _lines(files, layout).withColumn("fields", split_fields(F.col("line")))
+    lines = _lines(layout.own_files(files), layout).withColumn("fields", split_fields(F.col("line")))
     is_record = F.col("line_no") > 0
     raw = {name: F.get("fields", F.col("places")[index] - 1) for index, name in enumerate(layout.columns)}
     texts = lines.withColumns({name: F.when(is_record, unquote(field)) for name, field in raw.items()}).withColumns(
@@ -112,6 +113,15 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def quarantine_summary(files: DataFrame, layout: Layout) -> DataFrame:
+    """What a load of ``files`` would set aside, without loading: per reason, how many times and in how many files."""
+    rejected = parse_files(files, layout).groupBy("file_id", "outcome", "reason").agg(F.count("reason").alias("n"))
+    summary = rejected.where("n > 0").groupBy("outcome", "reason").agg(
+        F.sum("n").alias("n_rejected"), F.count("*").alias("n_files"), F.min("file_id").alias("first_file_id")
+    )
+    return summary.select(F.lit(layout.source_table).alias("source_table"), "*")
+
+
 def _lines(files: DataFrame, layout: Layout) -> DataFrame:
     """The header and records of accepted files with the columns' ``places``; a refused file is one line."""
     lacking = lacking_columns(layout.source_table)
@@ -127,7 +137,8 @@ def _lines(files: DataFrame, layout: Layout) -> DataFrame:
         }
     )
     lines = F.when(F.col("refusal").isNull(), F.col("lines")).otherwise(F.array("content"))
-    return checked.select("file_id", "digest", "refusal", "width", "places", F.posexplode(lines).alias("line_no", "line"))
+    numbered = F.posexplode(lines).alias("line_no", "line")
+    return checked.select("file_id", "digest", "refusal", "width", "places", numbered)
 
 
 def _record_fault(layout: Layout) -> Column:

@@ -6,7 +6,6 @@ makes a replayed micro-batch harmless. Published folders are never altered or de
 one writer at a time, on storage that can rename a folder atomically.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,16 +19,6 @@ from doorstep.workspace import shared_folder
 MAX_CHANGE_SETS = 32
 
 
-@contextmanager
-def staging_folder(parent: SharedPath) -> Iterator[SharedPath]:
-    """A new hidden folder in ``parent``. Whatever is still in it afterwards is removed."""
-    staging = parent / f"_staging-{uuid.uuid4().hex}"
-    try:
-        yield staging
-    finally:
-        staging.remove()
-
-
 @contextmanager
 def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` computed once into the shared folder, for the length of a ``with`` block.
@@ -37,7 +26,7 @@ def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     Unlike a checkpoint, Parquet tells the planner its true size. So a small set of changed keys is
     broadcast, and the large table that it narrows is never shuffled.
     """
-    with staging_folder(SharedPath(spark, shared_folder(spark))) as folder:
+    with SharedPath(spark, shared_folder(spark)).staging_folder() as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
@@ -68,7 +57,7 @@ class NumberedFolders:
 
         The write runs either way, since a stateful stream saves its state only for a batch that is read.
         """
-        with staging_folder(self._root) as staging:
+        with self._root.staging_folder() as staging:
             write(str(staging))
             target = self.folder(number)
             if not target.exists():

@@ -38,7 +38,8 @@ class OrderStore:
             "order_id", F.struct("last_changed_at", "last_update_id").alias("applied"), "change"
         )
         incoming = F.struct(F.col("changed_at").alias("last_changed_at"), F.col("update_id").alias("last_update_id"))
-        newer = winners.join(stored, "order_id", "left").where(F.col("applied").isNull() | (incoming > F.col("applied")))
+        is_newer = F.col("applied").isNull() | (incoming > F.col("applied"))
+        newer = winners.join(stored, "order_id", "left").where(is_newer)
         change = F.when(F.col("change").isin("kept", "updated"), "updated").otherwise("inserted")
         rows = newer.withColumn("applied", incoming).select(*_ORDER, "applied.*", change.alias("change"))
         self.table.merge(rows, version)

@@ -32,7 +32,9 @@ class LiveTable:
         self.query.stop()
 
 
-def start(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None) -> StreamingQuery:
+def start(
+    rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
     """Pass the new or changed ``rows`` of every micro-batch to ``apply``, with a version number.
 
     Versions count from 1, which leaves 0 for a table's initial content. A batch that is replayed

@@ -55,4 +55,5 @@ def maintain_model_quality(
             quality.replace(counts.where(metrics.n_scored() > 0).withColumn("f1", metrics.f1()), version)
 
     predictions = logged_predictions(scores).select("order_id", "model", "prediction")
-    return LiveTable(quality, start(predictions.unionByName(updates, allowMissingColumns=True), folder, apply, interval))
+    both = predictions.unionByName(updates, allowMissingColumns=True)
+    return LiveTable(quality, start(both, folder, apply, interval))

@@ -21,7 +21,12 @@ def maintain_delivery_labels(updates: DataFrame, folder: str, interval: str | No
     """Each order's label by its winning update, and its number of distinct updates, from the change feed."""
     states = latest_updates(updates.dropDuplicates(["update_id"]), n_updates=F.count("*"))
     labels = with_label(states).select(
-        "order_id", F.col("update_id").alias("last_update_id"), "n_updates", "order_status", "delivery_delay_days", LABEL
+        "order_id",
+        F.col("update_id").alias("last_update_id"),
+        "n_updates",
+        "order_status",
+        "delivery_delay_days",
+        LABEL,
     )
     return maintain(labels, "order_id", folder, interval)
 
@@ -31,7 +36,9 @@ def maintain_rolling_on_time(orders: DataFrame, folder: str, interval: str | Non
     return maintain(rolling_on_time(orders), "window_start", folder, interval)
 
 
-def maintain_overdue_orders(updates: DataFrame, orders: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
+def maintain_overdue_orders(
+    updates: DataFrame, orders: DataFrame, folder: str, interval: str | None = None
+) -> LiveTable:
     """The open orders that can no longer arrive on time, starting from ``orders`` and following the change feed.
 
     The clock is the latest change seen. Moving it ages orders that have no update of their own, so
@@ -66,11 +73,12 @@ def maintain_daily_punctuality(files: DataFrame, folder: str, interval: str | No
 
     def apply(batch: DataFrame, version: int) -> None:
         ingest.load_distinct(batch, version)
-        added = ingest.records(version).groupBy(F.col(PURCHASED).cast("date"))
-        counts = daily.read(version - 1).union(added.agg(F.count("*"), F.count(DELIVERED), F.count_if(on_time_label() == 1)))
+        by_day = ingest.records(version).groupBy(F.col(PURCHASED).cast("date"))
+        added = by_day.agg(F.count("*"), F.count(DELIVERED), F.count_if(on_time_label() == 1))
+        counts = daily.read(version - 1).union(added)
         daily.replace(counts.groupBy("purchase_date").sum().toDF(*counts.columns), version)
 
-    return LiveTable(daily, start(files.where(F.col("source_table") == ORDER_FILES.source_table), folder, apply, interval))
+    return LiveTable(daily, start(ORDER_FILES.own_files(files), folder, apply, interval))
 
 
 def _is_awaited() -> Column:

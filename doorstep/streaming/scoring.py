@@ -20,7 +20,11 @@ _SCORE_SCHEMA = "order_id string, update_id bigint, score double, prediction int
 
 
 def maintain_open_order_scores(
-    updates: DataFrame, tables: Tables, provide_model: Callable[[], PipelineModel], folder: str, interval: str | None = None
+    updates: DataFrame,
+    tables: Tables,
+    provide_model: Callable[[], PipelineModel],
+    folder: str,
+    interval: str | None = None,
 ) -> LiveTable:
     """The score of each order's latest undelivered state, from the change feed and the shop's standing ``tables``.
 

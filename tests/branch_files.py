@@ -51,7 +51,8 @@ REVIEWS = "\r\n".join(
 )
 TYPES = "whole,wide,real,flag,blank,spaced,mixed\n+007,1234567890123456789,.5,TRUE,NA, 1,1\n-1,1,5.e-3,false,,2,true\n"
 CONTENTS = [
-    *(("shop_orders", content) for content in (ORDERS, ORDERS, ORDERS + "\n", ORDER_HEADER, None, None, "", "\ufeff\r\n\n")),
+    *(("shop_orders", content) for content in (ORDERS, ORDERS, ORDERS + "\n", ORDER_HEADER)),
+    *(("shop_orders", content) for content in (None, None, "", "\ufeff\r\n\n")),
     ("shop_orders", ORDERS.replace("customer_id", "Customer_id").replace("order_id", " order_id")),
     ("order_reviews", REVIEWS),
     ("order_reviews", ORDERS),

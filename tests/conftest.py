@@ -1,5 +1,6 @@
 import os
 import re
+import shutil
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -56,12 +57,12 @@ def interrupt(monkeypatch) -> Callable[[str], None]:
     def failing_rename(path: SharedPath, target: SharedPath, replace: bool = False) -> None:
         if patterns and re.search(patterns[0], str(target)):
             patterns.pop(0)
+            # A killed job would not get to tidy up its staging folder.
+            shutil.copytree(str(path), f"{path}-left-behind")
             raise InterruptedError(f"interrupted before {target}")
         rename(path, target, replace)
 
     monkeypatch.setattr(SharedPath, "rename", failing_rename)
-    # A killed job would not get to tidy up either.
-    monkeypatch.setattr(SharedPath, "remove", lambda path: None)
     return patterns.append
 
 

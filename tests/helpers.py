@@ -115,7 +115,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list:
-        return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
+        return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 

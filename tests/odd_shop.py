@@ -54,7 +54,8 @@ def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _order(rng: random.Random, order_id: str) -> dict:
-    bought = rng.choice([at("2024-03-10 02:30:00"), *(at("2024-01-01") + rng.randrange(40) * 7 * DAY for _ in range(5))])
+    mondays = [at("2024-01-01") + rng.randrange(40) * 7 * DAY for _ in range(5)]
+    bought = rng.choice([at("2024-03-10 02:30:00"), *mondays])
     promised = bought.replace(hour=0, minute=0) + rng.choice([-7, 0, 7, 14, 21]) * DAY
     lateness = rng.choice([-9 * DAY, -3 * DAY, -DAY, -TICK, 0 * DAY, 0 * DAY, DAY - TICK, DAY, 7 * DAY])
     return {
@@ -83,7 +84,8 @@ def _updates(rng: random.Random) -> list[dict]:
 
 def _places(rng: random.Random) -> dict[str, list[dict]]:
     def party(role: str, party_id: str) -> dict:
-        return {f"{role}_id": party_id, f"{role}_zip_code_prefix": rng.choice(ZIPS), f"{role}_state": rng.choice(STATES)}
+        prefix, state = rng.choice(ZIPS), rng.choice(STATES)
+        return {f"{role}_id": party_id, f"{role}_zip_code_prefix": prefix, f"{role}_state": state}
 
     def point(prefix: int | None) -> dict:
         return {
@@ -164,5 +166,5 @@ def _scores(rng: random.Random) -> list[dict]:
         for model, draw in models.items()
         for _ in range(150)
     ]
-    lone = [{"order_id": ORDERS[i], "model": f"lone {i}", "score": 0.9, "scored_at": at("2024-01-01")} for i in range(4)]
+    lone = [rows[0] | {"order_id": ORDERS[number], "model": f"lone {number}", "score": 0.9} for number in range(4)]
     return _with_repeats(rng, rows) + lone

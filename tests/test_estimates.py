@@ -30,7 +30,8 @@ def data_dir(request):
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
     _, groups = run_sql(
         data_dir,
-        f"SELECT feature, list(value) FROM ({NUMERIC_VALUES_SQL}) WHERE split = 'train' AND value IS NOT NULL GROUP BY 1",
+        f"SELECT feature, list(value) FROM ({NUMERIC_VALUES_SQL}) "
+        "WHERE split = 'train' AND value IS NOT NULL GROUP BY feature",
     )
     rows = estimates.approx_feature_quantiles(spark, data_dir).collect()
 
@@ -47,7 +48,8 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 
 def test_monthly_areas_are_within_their_error(spark, data_dir):
     groups = defaultdict(list)
-    for model, scored_at, *pair in run_sql(data_dir, f"SELECT model, scored_at, on_time, score FROM ({SCORED_ORDERS_SQL})")[1]:
+    _, scored = run_sql(data_dir, f"SELECT model, scored_at, on_time, score FROM ({SCORED_ORDERS_SQL})")
+    for model, scored_at, *pair in scored:
         for period in (f"{scored_at:%Y-%m}", "all"):
             groups[model, period].append(pair)
 

@@ -9,6 +9,7 @@ from doorstep.plans import loading
 from doorstep.schemas import REQUIRED_COLUMNS
 from doorstep.sources.export_files import BRANCH_TABLES
 from doorstep.sources.ingest import ORDER_FILES, REVIEW_FILES, Ingest
+from doorstep.sources.parquet import read_table
 from tests.branch_files import branch_files, good_records, load_files, read_file, values_by_name
 from tests.helpers import assert_same_rows, read_rows, table
 
@@ -79,7 +80,20 @@ def test_every_record_is_loaded_or_quarantined_once(spark, data_dir, tmp_path, j
     for _ in range(2):
         assert_same_rows(job(spark, data_dir, str(tmp_path)), good_records(files, layout))
 
-    assert_same_rows(Ingest(spark, str(tmp_path), layout).quarantine().select("file_id", "line_no", "outcome"), rejected)
+    quarantine = Ingest(spark, str(tmp_path), layout).quarantine()
+    assert_same_rows(quarantine.select("file_id", "line_no", "outcome"), rejected)
+
+
+def test_the_quarantine_report_counts_what_a_load_sets_aside(spark, data_dir, tmp_path):
+    file_ids = defaultdict(list)
+    for layout in (ORDER_FILES, REVIEW_FILES):
+        ingest = Ingest(spark, str(tmp_path / layout.source_table), layout)
+        ingest.load(read_table(spark, data_dir, "export_files"))
+        for row in ingest.quarantine().collect():
+            file_ids[layout.source_table, row.outcome, row.reason].append(row.file_id)
+
+    expected = [(*group, len(ids), len(set(ids)), min(ids)) for group, ids in file_ids.items()]
+    assert_same_rows(loading.quarantine_report(spark, data_dir), expected)
 
 
 def test_the_quarantine_gives_a_reason_and_the_whole_text(spark, tmp_path):

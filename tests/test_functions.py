@@ -59,7 +59,8 @@ def test_great_circle_distances_take_longitude_first(spark):
 
 def test_volume_is_null_if_a_side_is_and_zips_become_plain_digits(spark):
     sides = [F.lit(2.0), F.lit(3.0)]
-    row = spark.range(1).select(volume_cm3(*sides, F.lit(4.0)), volume_cm3(*sides, F.lit(None)), zip_category(F.lit(1037)))
+    volumes = (volume_cm3(*sides, F.lit(third)) for third in (4.0, None))
+    row = spark.range(1).select(*volumes, zip_category(F.lit(1037)))
     assert tuple(row.first()) == (24.0, None, "1037")
 
 

@@ -31,6 +31,10 @@ def read_frame(data_dir):
     return pd.DataFrame(rows, columns=[name for name, _ in columns]).set_index("order_id").sort_index()
 
 
+def as_of_purchase(frame):
+    return frame.assign(customer_n_orders=frame.prior_n_orders, customer_avg_ticket=frame.prior_avg_ticket)
+
+
 def by_order(result):
     return result.toPandas().set_index("order_id").sort_index()
 
@@ -56,7 +60,8 @@ def test_coefficients_minimise_the_objective_with_a_penalised_intercept(spark, s
 
 @pytest.mark.parametrize("labels", [[1], [0, 0], [1, 1, 0]])
 def test_tiny_sets_with_constant_inputs_reach_the_optimum_too(spark, labels):
-    rows = model_rows(spark, [{"order_id": str(n), "n_items": n * n, "on_time": label} for n, label in enumerate(labels)])
+    orders = [{"order_id": str(n), "n_items": n * n, "on_time": label} for n, label in enumerate(labels)]
+    rows = model_rows(spark, orders)
     assert_reaches_optimum(logistic_coefficients(training_set(rows)), ExactLogistic(rows.toPandas()))
 
 
@@ -91,14 +96,14 @@ def test_the_penalty_search_finds_what_exact_fits_find(spark, small_dir):
 
     assert [(row.log10_c, row.n_valid) for row in rows] == [(exponent, len(train)) for exponent in (-2, -1, 0, 1)]
     for row in rows:
-        f1 = pd.Series(ExactLogistic(train[train.fold != k], 10**row.log10_c).f1(own) for k, own in train.groupby("fold"))
+        c = 10**row.log10_c
+        f1 = pd.Series(ExactLogistic(train[train.fold != fold], c).f1(own) for fold, own in train.groupby("fold"))
         assert (row.f1_mean, row.f1_std) == pytest.approx((f1.mean(), f1.std(ddof=0)), abs=0.005)
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.f1_mean)]
 
 
 def test_the_backtest_trains_on_what_was_known_when_each_quarter_began(spark, odd_dir):
-    frame = read_frame(odd_dir).dropna(subset="bought")
-    frame = frame.assign(customer_n_orders=frame.prior_n_orders, customer_avg_ticket=frame.prior_avg_ticket)
+    frame = as_of_purchase(read_frame(odd_dir)).dropna(subset="bought")
     expected = {}
     for quarter, test in frame.groupby(frame.bought.dt.to_period("Q")):
         train = frame[(frame.bought < quarter.start_time) & (frame.delivered < quarter.start_time)]
@@ -113,6 +118,18 @@ def test_the_backtest_trains_on_what_was_known_when_each_quarter_began(spark, od
     assert found == {quarter: pytest.approx(figures, abs=0.005) for quarter, figures in expected.items()}
 
 
+def test_the_leakage_audit_measures_both_histories_on_the_same_test_orders(spark, odd_dir):
+    frame = read_frame(odd_dir)
+    expected = {}
+    for history, rows in {"all_orders": frame, "as_of_purchase": as_of_purchase(frame)}.items():
+        exact, test = ExactLogistic(rows.query("split == 'train'")), rows.query("split == 'test'")
+        expected[history] = pytest.approx((exact.f1(test), pairwise_auc(test.on_time, exact.scores(test))), abs=0.005)
+
+    audit = training.history_leakage_audit(spark, odd_dir).collect()
+
+    assert {row.history: (row.f1, row.roc_auc) for row in audit} == expected
+
+
 def test_without_orders_no_quarter_can_be_tested(spark, empty_dir):
     assert training.quarterly_backtest(spark, empty_dir).isEmpty()
 

@@ -61,7 +61,8 @@ def test_inputs_are_the_usable_numbers_and_then_the_vocabulary(frame, encoding):
     assert encoding.input_names() == ["total_payment", "n_items", *indicators]
 
     slots = {f"{row.feature}={row.category}": row.slot for row in one_hot_vocabulary(frame).collect()}
-    assert slots == {name: slot for slot, name in enumerate(indicators)} | {"payment_type=z": None, f"{ZIP}=missing": None}
+    only_in_test = {"payment_type=z": None, f"{ZIP}=missing": None}
+    assert slots == {name: slot for slot, name in enumerate(indicators)} | only_in_test
 
 
 def test_the_linear_vector_holds_the_listed_entries_and_a_constant(frame, encoding):

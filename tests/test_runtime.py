@@ -58,7 +58,10 @@ def test_a_failing_job_fails_the_call(spark):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [("punctuality.on_time_by_payment_type", ON_TIME_BY_PAYMENT_TYPE_SQL), ("loading.upsert_orders", MERGED_ORDERS_SQL)],
+    [
+        ("punctuality.on_time_by_payment_type", ON_TIME_BY_PAYMENT_TYPE_SQL),
+        ("loading.upsert_orders", MERGED_ORDERS_SQL),
+    ],
     ids=["report", "stored table"],
 )
 def test_the_job_command_stores_and_prints_its_result(spark, small_dir, tmp_path, capsys, job, statement):
@@ -72,7 +75,8 @@ def test_the_job_command_stores_and_prints_its_result(spark, small_dir, tmp_path
 def test_the_experiment_command_passes_its_options_on(spark, monkeypatch):
     monkeypatch.setattr(cli, "run_experiment", Mock())
 
-    cli.main("experiment in out --test-share 0.3 --seed 7 --fallback-dir old --file sellers=s.csv --resume".split(), spark)
+    options = "--test-share 0.3 --seed 7 --fallback-dir old --file sellers=s.csv --resume"
+    cli.main(["experiment", "in", "out", *options.split()], spark)
 
     cli.run_experiment.assert_called_once_with(
         spark, "in", "out", 0.3, 7, fallback_dir="old", file_names={"sellers": "s.csv"}, resume=True

@@ -43,10 +43,11 @@ def skewed_shop(spark, hot_table, hot_column):
             number = F.when(number % 3 > 0, number).otherwise(0)
         if kind == "timestamp_ntz":
             return F.timestamp_seconds(number).cast(kind)
-        return F.md5(number.cast("string")) if kind == "string" else F.sin(number) if kind == "double" else number.cast(kind)
+        return {"string": F.md5(number.cast("string")), "double": F.sin(number)}.get(kind, number.cast(kind))
 
+    numbers = spark.range(ROWS, numPartitions=4)
     return {
-        table: spark.range(ROWS, numPartitions=4).select(*(value(table, *field).alias(field[0]) for field in schema.items()))
+        table: numbers.select(*(value(table, column, kind).alias(column) for column, kind in schema.items()))
         for table, schema in SCHEMAS.items()
     }
 

@@ -51,6 +51,7 @@ STATEMENTS = {
     punctuality.category_delivery_report: punctuality.CATEGORY_DELIVERY_REPORT_SQL,
     punctuality.review_score_by_delay: punctuality.REVIEW_SCORE_BY_DELAY_SQL,
     punctuality.delivery_stage_times: punctuality.DELIVERY_STAGE_TIMES_SQL,
+    punctuality.lead_time_by_state: punctuality.LEAD_TIME_BY_STATE_SQL,
     loading.join_key_audit: loading.JOIN_KEY_AUDIT_SQL,
     loading.upsert_orders: loading.MERGED_ORDERS_SQL,
     loading.refresh_order_features: loading.REFRESHED_FEATURES_SQL,
