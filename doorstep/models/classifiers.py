@@ -81,7 +81,7 @@ class Forest:
             featureSubsetStrategy=f"{share_tried:.12f}",
             seed=self.seed,
         )
-        return _fit_trees(estimator, train, self.balanced, fewest_rows=1_000)
+        return _fit_trees(estimator, train, self.balanced, fewest_rows=2_000)
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class Boosting:
         estimator = BoostingEstimator(
             maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth, lossType="logistic", seed=self.seed
         )
-        return _fit_trees(estimator, train, balanced=False, fewest_rows=3_000)
+        return _fit_trees(estimator, train, balanced=False, fewest_rows=7_000)
 
 
 def standard_classifiers(seed: int = SEED) -> dict[str, Classifier]:

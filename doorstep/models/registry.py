@@ -25,4 +25,4 @@ class ModelFolder:
         """The newest version."""
         if self.is_empty():
             raise FileNotFoundError(f"No model has been saved in {self._path}")
-        return PipelineModel.load(str(self._versions.folder(self._versions.numbers()[-1])))
+        return PipelineModel.load(self._versions.path(self._versions.numbers()[-1]))

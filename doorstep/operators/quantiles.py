@@ -17,6 +17,9 @@ def ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``running_values`` is the number of the group's non-null values up to this one, ``total_values``
     the number of them all, and ``group_mean`` their mean.
+
+    Store ``rows`` first if the values are sums or means. They serve as shuffle keys here, and a task
+    that is run again after an executor is lost could add them up differently in the last bit.
     """
     counts = slice_by_range(rows.groupBy(*by, "value").count(), by, ["value"])
     amounts = {

@@ -159,7 +159,7 @@ def _last_training_slices(slice_counts: DataFrame, test_share: float) -> DataFra
 
 
 def _exact(share: float) -> Fraction:
-    """The simple fraction that a share stands for. In doubles, a fifth of 35 would exceed 7."""
+    """The simple fraction that a share stands for. In doubles, 29 percent of 100 would fall short of 29."""
     return Fraction(share).limit_denominator(1_000_000)
 
 

@@ -25,7 +25,8 @@ FROM ({SPLIT_FRAME_SQL})
 
 def numeric_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's exact training median, and its mean and scale once gaps are filled with it."""
-    return preprocessing.numeric_fit_stats(sampling.training_orders(split_frame(read_feature_tables(spark, data_dir))))
+    train = sampling.training_orders(split_frame(read_feature_tables(spark, data_dir)))
+    return preprocessing.numeric_fit_stats(materialize(train.select(*NUMERIC_FEATURES)))
 
 
 NUMERIC_FIT_STATS_SQL = f"""
@@ -42,7 +43,8 @@ GROUP BY feature, position
 
 def fold_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics for each cross-validation fold, from the training orders outside it."""
-    return preprocessing.fold_fit_stats(folded_frame(read_feature_tables(spark, data_dir)))
+    folded = folded_frame(read_feature_tables(spark, data_dir))
+    return preprocessing.fold_fit_stats(materialize(folded.select("fold", *NUMERIC_FEATURES)))
 
 
 FOLD_FIT_STATS_SQL = f"""

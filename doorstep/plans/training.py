@@ -59,8 +59,7 @@ def resume_experiment(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_folder(spark, "experiment")
     for max_fits in (FITS_IN_FIRST_INSTALMENT, None):
-        experiment = Experiment(spark, out_dir)
-        experiment.resume(read_feature_tables(spark, data_dir))
+        experiment = Experiment.resume(spark, out_dir, read_feature_tables(spark, data_dir))
         experiment.fit(max_fits)
     return experiment.progress()
 

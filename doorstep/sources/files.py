@@ -13,8 +13,10 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def __str__(self) -> str:
         return self._text
@@ -36,18 +38,25 @@ class SharedPath:
 
     def rename(self, target: "SharedPath", replace: bool = False) -> None:
         """Move this path to ``target`` in one step. An existing target is an error unless ``replace`` is set."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        modes = getattr(hadoop, "Options$Rename")
+        modes = getattr(self._hadoop, "Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(modes, 1)
         options[0] = modes.OVERWRITE if replace else modes.NONE
-        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path, target._path, options)
+        target._is_own = self._is_own
 
     @contextmanager
     def staging_folder(self) -> Iterator["SharedPath"]:
         """A new hidden folder in this one. Whatever is still in it after the ``with`` block is removed."""
         staging = self / f"_staging-{uuid.uuid4().hex}"
+        staging._is_own = True
         try:
             yield staging
         finally:
-            self._fs.delete(staging._path, True)
+            staging.discard()
+
+    def discard(self) -> None:
+        """Delete a folder that this very object was made to hold. Any other path is refused."""
+        if not self._is_own:
+            raise PermissionError(f"{self} was not made by this run")
+        self._fs.delete(self._path, True)

@@ -2,8 +2,11 @@
 
 Every write goes to a hidden staging folder, which is then renamed to a numbered one such as
 ``changes=7``. Readers therefore see whole writes only, and repeating a number changes nothing, which
-makes a replayed micro-batch harmless. Published folders are never altered or deleted. A table has
-one writer at a time, on storage that can rename a folder atomically.
+makes a replayed micro-batch harmless. A table has one writer at a time, on storage that can rename
+a folder atomically.
+
+Published folders never change. A long-running job discards those that it wrote itself once they are
+``history`` versions out of date; what earlier runs wrote is left alone.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 from doorstep.sources.files import SharedPath
 from doorstep.workspace import shared_folder
 
+HISTORY = 32
 MAX_CHANGE_SETS = 32
 
 
@@ -37,6 +41,7 @@ class NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, kind: str):
         self._root = SharedPath(spark, path)
         self._kind = kind
+        self._own: dict[int, SharedPath] = {}
 
     def numbers(self, through: int | None = None) -> list[int]:
         """The published numbers in ascending order, optionally only up to ``through``."""
@@ -48,9 +53,9 @@ class NumberedFolders:
         """The number after the highest one published, starting at 0."""
         return max(self.numbers(), default=-1) + 1
 
-    def folder(self, number: int) -> SharedPath:
+    def path(self, number: int) -> str:
         """Where a number is, or will be, published."""
-        return self._root / f"{self._kind}={number}"
+        return f"{self._root}/{self._kind}={number}"
 
     def publish(self, number: int, write: Callable[[str], None]) -> None:
         """Publish what ``write`` puts at the path it is given, unless the number is taken.
@@ -59,9 +64,15 @@ class NumberedFolders:
         """
         with self._root.staging_folder() as staging:
             write(str(staging))
-            target = self.folder(number)
+            target = SharedPath(self._root.spark, self.path(number))
             if not target.exists():
                 staging.rename(target)
+                self._own[number] = target
+
+    def discard_own(self, below: int) -> None:
+        """Delete the folders with a lower number that were published through this object."""
+        for number in [number for number in self._own if number < below]:
+            self._own.pop(number).discard()
 
     def read(self, numbers: list[int], schema: StructType | None = None) -> DataFrame:
         """The Parquet rows of these folders, with their number in a column named after the kind."""
@@ -71,16 +82,16 @@ class NumberedFolders:
                 raise FileNotFoundError(f"Nothing has been written to {self._root}")
             return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.option("basePath", str(self._root)).parquet(*(str(self.folder(number)) for number in numbers))
+        return reader.option("basePath", str(self._root)).parquet(*map(self.path, numbers))
 
 
 class BatchTable:
     """A table that only grows, one numbered batch at a time. Any Parquet reader can read its folder."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path = spark, path
         self._batches = NumberedFolders(spark, path, "batch")
-        self._schema = _as_struct(schema)
+        self._schema = StructType.fromDDL(f"{schema}, batch bigint")
 
     def append(self, rows: DataFrame, batch: int | None = None, partition_by: str | None = None) -> None:
         """Add ``rows`` as the given batch, by default the next."""
@@ -89,23 +100,28 @@ class BatchTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to ``through``."""
-        return self._batches.read(self._batches.numbers(through), self._schema).drop("batch")
+        if not SharedPath(self._spark, self._path).exists():
+            return self._batches.read([], self._schema).drop("batch")
+        rows = self._spark.read.schema(self._schema).parquet(self._path)
+        return (rows if through is None else rows.where(F.col("batch") <= through)).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch."""
         return self._batches.read([batch], self._schema).drop("batch")
 
     def stream(self) -> DataFrame:
-        """The rows of all batches, present and future, as a stream. The table's schema must be known."""
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._path}/batch=*")
+        """The rows of all batches, present and future, as a stream."""
+        columns = StructType(self._schema.fields[:-1])
+        return self._spark.readStream.schema(columns).parquet(f"{self._path}/batch=*")
 
 
 class VersionedTable:
     """A table that is replaced as a whole. Until a new version is complete, readers get the one before."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, history: int = HISTORY):
         self._snapshots = NumberedFolders(spark, path, "version")
         self._schema = _as_struct(schema)
+        self._history = history
 
     def version(self) -> int:
         """The number of the newest version, -1 if nothing has been written."""
@@ -113,12 +129,18 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content as of the given version, by default the next."""
-        self._snapshots.publish(self.version() + 1 if version is None else version, rows.write.parquet)
+        number = self.version() + 1 if version is None else version
+        self._snapshots.publish(number, rows.write.parquet)
+        if number > self._history:
+            self._discard_before(max(self._snapshots.numbers(number - self._history), default=0))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of ``version``. Before the first write it is empty if its schema is known."""
         return self._snapshots.read(self._snapshots.numbers(version)[-1:], self._schema).drop("version")
 
+    def _discard_before(self, oldest_needed: int) -> None:
+        self._snapshots.discard_own(oldest_needed)
+
 
 class KeyedTable(VersionedTable):
     """A table with one row per non-null ``key``, whose rows can be inserted, replaced and deleted.
@@ -133,9 +155,10 @@ class KeyedTable(VersionedTable):
         path: str,
         key: str,
         schema: StructType | str | None = None,
+        history: int = HISTORY,
         max_change_sets: int = MAX_CHANGE_SETS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, history)
         self._changes = NumberedFolders(spark, path, "changes")
         self._key = key
         self._max_change_sets = max_change_sets
@@ -173,6 +196,10 @@ class KeyedTable(VersionedTable):
         later = [number for number in self._changes.numbers() if number > version]
         return self._read_changes(later).select(self._key).distinct()
 
+    def _discard_before(self, oldest_needed: int) -> None:
+        super()._discard_before(oldest_needed)
+        self._changes.discard_own(oldest_needed)
+
     def _change_sets_in(self, version: int | None) -> list[int]:
         """The merges up to ``version`` that no full version contains yet."""
         full = max(self._snapshots.numbers(version), default=-1)

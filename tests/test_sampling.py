@@ -20,6 +20,7 @@ def labelled(spark, late, on_time):
     [
         (10, 90, 0.2, (2, 18)),
         (5, 30, 0.2, (1, 6)),
+        (0, 100, 0.07, (0, 7)),
         (3, 8, 0.2, (1, 2)),
         (2, 2, 0.2, (0, 1)),
         (1, 40, 0.9, (1, 36)),

@@ -34,8 +34,24 @@ def test_a_keyed_table_behaves_like_a_dictionary_at_every_version(spark, tmp_pat
     assert sorted(folder.name for folder in tmp_path.glob("version=*")) == ["version=2", "version=5"]
 
 
+def test_a_job_discards_its_own_outdated_versions_and_no_others(spark, tmp_path):
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), "id", SCHEMA, history=2, max_change_sets=2)
+
+    open_table().replace(small_table(spark, [(0, 0)], SCHEMA))
+    stored = open_table()
+    for number in range(1, 7):
+        stored.merge(small_table(spark, [(number, number)], SCHEMA))
+
+    kept = {folder.name for folder in tmp_path.iterdir()}
+    assert kept == {"version=0", "version=4", "version=6", "changes=4", "changes=5", "changes=6"}
+    assert [stored.read(version).count() for version in (4, 5, 6)] == [5, 6, 7]
+    with pytest.raises(PermissionError):
+        SharedPath(spark, str(tmp_path / "version=0")).discard()
+
+
 def test_a_repeated_batch_is_not_added_again(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path))
+    stored = BatchTable(spark, str(tmp_path), SCHEMA)
     for batch in (0, 1, 1):
         stored.append(small_table(spark, [(batch, 7)], SCHEMA), batch)
 
