@@ -159,7 +159,7 @@ SELECT model, count(*)::INT AS n_folds, avg(f1) AS f1_mean, stddev_pop(f1) AS f1
        min(f1) AS f1_min, max(f1) AS f1_max
 FROM (
     SELECT model, {_F1} AS f1
-    FROM ({SCORED_ORDERS_SQL}) JOIN ({STRATIFIED_FOLDS_SQL}) USING (order_id, on_time)
+    FROM ({SCORED_ORDERS_SQL}) JOIN (SELECT order_id, fold FROM ({STRATIFIED_FOLDS_SQL})) USING (order_id)
     GROUP BY model, fold
 )
 GROUP BY model

@@ -13,7 +13,9 @@ from doorstep.schemas import FEATURES, NUMERIC_FEATURES
 from doorstep.sources.parquet import read_feature_tables, read_tables
 from doorstep.workspace import materialize
 
-SPLIT_FRAME_SQL = f"SELECT * FROM ({MODEL_FRAME_SQL}) JOIN ({STRATIFIED_SPLIT_SQL}) USING (order_id, on_time)"
+SPLIT_FRAME_SQL = f"""
+SELECT * FROM ({MODEL_FRAME_SQL}) JOIN (SELECT order_id, split FROM ({STRATIFIED_SPLIT_SQL})) USING (order_id)
+"""
 
 NUMERIC_VALUES_SQL = f"""
 SELECT order_id, on_time, split, unnest({list(NUMERIC_FEATURES)}) AS feature,
@@ -54,7 +56,7 @@ SELECT left_out::INT AS fold, feature, count(*) AS n_fit, count(*) - count(value
 FROM (
     SELECT *, median(value) OVER (PARTITION BY left_out, feature) AS middle, coalesce(value, middle) AS filled
     FROM ({NUMERIC_VALUES_SQL})
-    JOIN ({STRATIFIED_FOLDS_SQL}) USING (order_id, on_time)
+    JOIN (SELECT order_id, fold FROM ({STRATIFIED_FOLDS_SQL})) USING (order_id)
     JOIN range(5) folds(left_out) ON left_out <> fold
 )
 GROUP BY left_out, feature
