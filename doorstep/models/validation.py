@@ -1,4 +1,4 @@
-"""Judging classifiers on orders that they have not seen: across folds, by amount of data and over time."""
+"""Measuring classifiers on orders that they have not seen: across folds, by amount of data and over time."""
 
 import datetime
 from collections.abc import Mapping, Sequence

@@ -1,4 +1,4 @@
-"""Judging predictions against outcomes.
+"""Measuring predictions against outcomes.
 
 A *scored* table has the columns ``model``, ``on_time``, ``score`` and ``prediction``. It can come
 from the score log or from a model trained here.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.values import nan_as_null, total, volume_cm3
 from doorstep.operators.joins import lookup
 
+ITEM_KEYS = ("order_id", "order_item_id", "product_id", "seller_id")
 BASKET_FEATURES = (
     "n_items",
     "n_sellers",
@@ -34,7 +35,7 @@ def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
         nan_as_null("product_weight_g").alias("product_weight_g"),
         volume_cm3(*sides).alias("volume_cm3"),
     )
-    return lookup(items.select("order_id", "order_item_id", "product_id", "seller_id"), measures, "product_id")
+    return lookup(items.select(*ITEM_KEYS), measures, "product_id")
 
 
 def basket_totals() -> list[Column]:

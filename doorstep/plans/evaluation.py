@@ -1,4 +1,4 @@
-"""How the models in the score log did, judged by the orders that have since been delivered."""
+"""How the models in the score log did, measured on the orders that have since been delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     # Joins leave it to adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows of one key compress well, so a hot partition stands out less in bytes than in rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -93,7 +93,7 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     )
     values = {name: _PARSERS[kind](F.col(name)) for name, kind in layout.schema.items()}
     parsed = texts.withColumn("typed", F.struct(*(value.alias(name) for name, value in values.items())))
-    judged = parsed.withColumn("reason", F.when(is_record, _record_fault(layout)).otherwise(F.col("refusal")))
+    checked = parsed.withColumn("reason", F.when(is_record, _record_fault(layout)).otherwise(F.col("refusal")))
 
     is_rejected = F.col("reason").isNotNull()
     outcome = (
@@ -102,7 +102,7 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
         .when(is_rejected, "refused_file")
         .otherwise("accepted_file")
     )
-    return judged.select(
+    return checked.select(
         "file_id",
         "line_no",
         "typed.*",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.geography import item_distances, locate, zip_centroids
-from doorstep.operators.items import BASKET_FEATURES, DISTINCT_COUNTS, basket_totals, items_with_products
+from doorstep.operators.items import BASKET_FEATURES, DISTINCT_COUNTS, ITEM_KEYS, basket_totals, items_with_products
 from doorstep.operators.joins import matching
 from doorstep.operators.orders import delivered_orders
 from doorstep.operators.payments import payment_profile
@@ -44,19 +44,21 @@ def maintain_basket_features(items: DataFrame, tables: Tables, folder: str, inte
     """
     spark = items.sparkSession
     centroids = materialize(zip_centroids(tables["geolocation"]))
+    delivered = delivered_orders(tables["shop_orders"]).select("order_id", "customer_id")
     parts = BatchTable(spark, f"{folder}/parts", _PARTS_SCHEMA)
 
     def enrich(batch: DataFrame, version: int) -> None:
-        with scratch_table(spark, batch) as arrived:
-            delivered = delivered_orders(tables["shop_orders"]).select("order_id", "customer_id")
-            with scratch_table(spark, matching(delivered, arrived, "order_id")) as orders:
-                customers = matching(tables["shop_customers"], orders, "customer_id")
-                locations = locate({**tables, "shop_customers": customers}, centroids)
-                measured = item_distances(items_with_products(arrived, tables["products"]), orders, locations)
-                sightings = _distinct_values(items_with_products(arrived, tables["products"]))
-                parts.append(measured.select(*_MEASURES).unionByName(sightings, allowMissingColumns=True), version)
-
-    enriching = start(items, f"{folder}/enrichment", enrich, interval)
+        with (
+            scratch_table(spark, batch) as arrived,
+            scratch_table(spark, matching(delivered, arrived, "order_id")) as orders,
+        ):
+            described = items_with_products(arrived, tables["products"])
+            customers = matching(tables["shop_customers"], orders, "customer_id")
+            locations = locate({**tables, "shop_customers": customers}, centroids)
+            measured = item_distances(described, orders, locations).select(*_MEASURES)
+            parts.append(measured.unionByName(_distinct_values(described), allowMissingColumns=True), version)
+
+    enriching = start(items.select(*ITEM_KEYS), f"{folder}/enrichment", enrich, interval)
     if interval is None:
         enriching.awaitTermination()
     return replace(maintain(_running_baskets(parts.stream()), "order_id", folder, interval), upstream=enriching)

@@ -35,9 +35,9 @@ def maintain_model_quality(
 
     def contribution(touched: DataFrame, version: int, sign: int) -> DataFrame:
         labels = delivery_labels(matching(outcomes.read(version), touched, "order_id"))
-        judged = matching(tallies.read(version), touched, "order_id").join(labels, "order_id")
+        labelled = matching(tallies.read(version), touched, "order_id").join(labels, "order_id")
         cells = (F.when(metrics.in_cell(cell), sign * F.col("count")).otherwise(0) for cell in metrics.CELLS)
-        return judged.select("model", month_start(F.col(DELIVERED)), *cells)
+        return labelled.select("model", month_start(F.col(DELIVERED)), *cells)
 
     def apply(batch: DataFrame, version: int) -> None:
         with scratch_table(spark, batch) as events:

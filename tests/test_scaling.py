@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from doorstep.operators import features, punctuality, sketches
 from doorstep.operators.evaluation import scored_orders
 from doorstep.operators.geography import locate
-from doorstep.operators.joins import lookup
+from doorstep.operators.joins import lookup, matching
 from doorstep.plans import features as feature_jobs
 from doorstep.plans import sampling as sampling_jobs
 from doorstep.schemas import SCHEMAS
+from doorstep.sources.stored import scratch_table
 
 ROWS = 9000
 # Nothing is small enough to broadcast, and a few kilobytes already make a partition hot.
@@ -19,7 +20,6 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": 16,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
 }
 
@@ -108,6 +108,15 @@ def test_the_feature_table_stays_in_the_jvm_and_reads_only_what_it_needs(spark,
     assert "PushedFilters: [IsNotNull(order_delivered_customer_date)" in plan
 
 
+def test_a_few_changed_keys_narrow_a_table_without_shuffling_it(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+    orders = skewed_shop(spark, "shop_orders", "customer_id")["shop_orders"]
+    with scratch_table(spark, orders.select("customer_id").limit(3)) as changed:
+        plan = final_plan(matching(orders, changed, "customer_id"))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange" not in plan.split("Range")[0]
+
+
 def test_the_split_assigns_orders_without_shuffling_them(spark, small_dir):
     plan = final_plan(sampling_jobs.stratified_split(spark, small_dir))
     assert "Exchange" not in plan.split("FileScan")[0]

@@ -1,9 +1,11 @@
 """Every job that SQL can state gives what its statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from doorstep.plans import evaluation, features, loading, preprocessing, punctuality, sampling, streams
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_same_rows, run_sql
 
 STATEMENTS = {
     features.delivery_labels: features.DELIVERY_LABELS_SQL,
@@ -73,13 +75,32 @@ FIXED_ROW_COUNTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__, scope="class")
-class TestJob:
-    def test_on_the_sample_shop(self, spark, small_dir, job):
-        assert_matches_sql(job(spark, small_dir), small_dir, STATEMENTS[job])
+@pytest.fixture(scope="module", params=STATEMENTS, ids=lambda job: job.__name__)
+def job(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def runs(spark, job, small_dir, odd_dir, empty_dir):
+    """The job's column types and rows on each shop, as futures. Tiny runs mostly wait, so they go side by side."""
+
+    def run(data_dir):
+        result = job(spark, data_dir)
+        return result.dtypes, result.collect()
+
+    with ThreadPoolExecutor() as pool:
+        return {data_dir: pool.submit(run, data_dir) for data_dir in (small_dir, odd_dir, empty_dir)}
+
+
+@pytest.mark.parametrize("shop", ["small_dir", "odd_dir"])
+def test_a_job_matches_its_statement(request, job, runs, shop):
+    data_dir = request.getfixturevalue(shop)
+    columns, rows = runs[data_dir].result()
+    expected_columns, expected_rows = run_sql(data_dir, STATEMENTS[job])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
-    def test_on_odd_rows(self, spark, odd_dir, job):
-        assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
 
-    def test_on_empty_tables(self, spark, empty_dir, job):
-        assert len(job(spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(job, 0)
+def test_a_job_copes_with_empty_tables(job, runs, empty_dir):
+    _, rows = runs[empty_dir].result()
+    assert len(rows) == FIXED_ROW_COUNTS.get(job, 0)
