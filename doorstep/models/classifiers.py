@@ -35,11 +35,13 @@ class Logistic:
     """Class-balanced logistic regression.
 
     It minimises half the squared coefficients, the intercept included, plus ``c`` times the weighted
-    sum of the log losses.
+    sum of the log losses. Each iteration is a pass over the orders, and the fit stops once the
+    objective per order has settled to within ``tolerance``.
     """
 
     c: float = 1.0
     max_iterations: int = 1000
+    tolerance: float = 1e-5
 
     def fit(self, train: TrainingSet) -> PipelineModel:
         """Fit on the set. The last coefficient is the intercept."""
@@ -55,6 +57,7 @@ class Logistic:
             fitIntercept=False,
             family="binomial",
             maxIter=self.max_iterations,
+            tol=self.tolerance,
         )
         return PipelineModel([*stages, estimator.fit(materialize(_half_mirrored(vectors, train)))])
 
