@@ -20,8 +20,10 @@ from doorstep.workspace import materialize
 _SENTENCE_ENDS = [ord(mark) for mark in "\n.!?。！？"]
 _STEM_LETTERS = 5
 _SENTENCE_BIAS = -10.0
-# The likelihood-ratio statistic that one term in a thousand reaches by chance.
-_MIN_EVIDENCE = 10.83
+# The likelihood-ratio statistics that one term in a thousand, and one in a million, reaches by chance.
+_SOME_EVIDENCE, _CLEAR_EVIDENCE = 10.83, 23.93
+# What a unit of weight costs such terms, in nats. No single document can pay more than 1.
+_SOME_PENALTY, _CLEAR_PENALTY = 1.5, 0.05
 _STEPS, _STEP_SIZE = 400, 0.2
 
 
@@ -35,19 +37,14 @@ class SentenceModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 20_000,
-    max_bytes: int = 64 * 2**20,
-    max_terms: int = 5_000,
-    penalty: float = 0.3,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 64 * 2**20, max_terms: int = 5_000
 ) -> SentenceModel:
     """Learn sentence scores from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     The fit takes at most ``max_rows`` labelled documents, up to half from each class, and ``max_bytes`` of
     text, chosen by hash; weights restore the true class shares. Spark picks the ``max_terms`` terms most
-    over-represented in toxic documents, and only their occurrences are collected for the fit. ``penalty``
-    is the price of a unit of weight, which clears the terms that others explain away.
+    over-represented in toxic documents, and only their occurrences are collected for the fit. There, a
+    term whose evidence chance could have produced keeps a weight only if it explains documents that no other does.
 
     Null labels and labels without a document are ignored. Without both classes there are no terms, and
     every text scores the smoothed share of toxic labels, which is 0.1 if there are none.
@@ -60,14 +57,15 @@ def fit_toxicity(
         return SentenceModel(np.zeros(0, np.int64), np.zeros(0), (n_toxic + 0.1) / (n_clean + n_toxic + 1))
 
     telling = _telling_terms(sample, n_clean, n_toxic).limit(max_terms).collect()
-    terms, in_clean, in_toxic = np.array(sorted(telling), np.int64).reshape(-1, 3).T
+    terms, in_clean, in_toxic, is_clear = np.array(sorted(telling), np.int64).reshape(-1, 4).T
     occurrences = per_text(lambda texts: _Sentences(texts).occurrences(terms), "array<bigint>")
     bags = sample.select("doc_id", "toxic", occurrences("text").alias("held")).toArrow().sort_by("doc_id")
 
     clean_weight = (all_clean / n_clean) / (all_toxic / n_toxic)
     excess = np.maximum(in_toxic - in_clean * n_toxic / n_clean, 1)
     guess = np.log(excess / (clean_weight * in_clean + 1)) - _SENTENCE_BIAS
-    weights, leak = _maximise(_Bags(bags["held"].to_numpy(), bags["toxic"].to_numpy(), clean_weight), guess, penalty)
+    penalties = np.where(is_clear, _CLEAR_PENALTY, _SOME_PENALTY)
+    weights, leak = _maximise(_Bags(bags["held"].to_numpy(), bags["toxic"].to_numpy(), clean_weight), guess, penalties)
     return SentenceModel(terms[weights > 0], weights[weights > 0], leak)
 
 
@@ -118,7 +116,8 @@ def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
         surprise(held, size * rate) + surprise(size - held, size * (1 - rate))
         for held, size in ((clean, n_clean), (toxic, n_toxic))
     )
-    return counts.where((toxic > n_toxic * rate) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
+    telling = counts.where((toxic > n_toxic * rate) & (evidence >= _SOME_EVIDENCE))
+    return telling.withColumn("is_clear", evidence >= _CLEAR_EVIDENCE).orderBy(evidence.desc(), "term")
 
 
 class _Sentences:
@@ -183,13 +182,13 @@ class _Bags:
         return np.append(by_weight, by_total.sum() * chance + 1 - 2 * chance)
 
 
-def _maximise(bags: _Bags, guess: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def _maximise(bags: _Bags, guess: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """The term weights and the leak, by Adam steps of shrinking size that keep the weights from going negative."""
     parameters = np.append(np.maximum(guess, 0), -3.0)
     mean = square = np.zeros(len(parameters))
     for step in range(1, _STEPS + 1):
         gradient = bags.gradient(parameters)
-        gradient[:-1] -= penalty
+        gradient[:-1] -= penalties
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         parameters += _STEP_SIZE * (1 - step / _STEPS) * direction
