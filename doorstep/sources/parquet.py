@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.schemas import FEATURE_TABLES, SCHEMAS, Tables, ddl
 
 MICRO_BATCH_BYTES_PER_CORE = 256 * 2**20
+# By default a file stream silently skips a file dated a week before the newest, which is what a backfill looks like.
+FILES_OF_ANY_AGE = {"maxFileAge": "1000000d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,4 +32,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     batch_bytes = batch_bytes or MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(**FILES_OF_ANY_AGE, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(pattern)

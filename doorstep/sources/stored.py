@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.sources.files import SharedPath
+from doorstep.sources.parquet import FILES_OF_ANY_AGE
 from doorstep.workspace import shared_folder
 
 HISTORY = 32
@@ -112,7 +113,7 @@ class BatchTable:
     def stream(self) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
         columns = StructType(self._schema.fields[:-1])
-        return self._spark.readStream.schema(columns).parquet(f"{self._path}/batch=*")
+        return self._spark.readStream.schema(columns).options(**FILES_OF_ANY_AGE).parquet(f"{self._path}/batch=*")
 
 
 class VersionedTable:
@@ -192,8 +193,13 @@ class KeyedTable(VersionedTable):
         return base.join(changes.select(self._key), self._key, "left_anti").unionByName(live).select(*base.columns)
 
     def keys_merged_after(self, version: int) -> DataFrame:
-        """The distinct keys that merges have touched since ``version``; there must be such a merge."""
+        """The distinct keys that merges have touched since ``version``.
+
+        Every later version must be a merge that is still stored, or the answer would miss keys.
+        """
         later = [number for number in self._changes.numbers() if number > version]
+        if len(later) != self.version() - version:
+            raise LookupError(f"Not all changes since version {version} are known any more; rebuild from the table")
         return self._read_changes(later).select(self._key).distinct()
 
     def _discard_before(self, oldest_needed: int) -> None:

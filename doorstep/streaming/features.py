@@ -12,7 +12,7 @@ from doorstep.operators.orders import delivered_orders
 from doorstep.operators.payments import payment_profile
 from doorstep.schemas import Tables, ddl
 from doorstep.sources.stored import BatchTable, scratch_table
-from doorstep.streaming.live import LiveTable, maintain, start
+from doorstep.streaming.live import LiveTable, maintain, staged
 from doorstep.workspace import materialize
 
 _MEASURES = {
@@ -58,10 +58,8 @@ def maintain_basket_features(items: DataFrame, tables: Tables, folder: str, inte
             measured = item_distances(described, orders, locations).select(*_MEASURES)
             parts.append(measured.unionByName(_distinct_values(described), allowMissingColumns=True), version)
 
-    enriching = start(items.select(*ITEM_KEYS), f"{folder}/enrichment", enrich, interval)
-    if interval is None:
-        enriching.awaitTermination()
-    return replace(maintain(_running_baskets(parts.stream()), "order_id", folder, interval), upstream=enriching)
+    enriched, enriching = staged(items.select(*ITEM_KEYS), parts, f"{folder}/enrichment", enrich, interval)
+    return replace(maintain(_running_baskets(enriched), "order_id", folder, interval), upstream=enriching)
 
 
 def _distinct_values(described_items: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.sources.stored import KeyedTable, VersionedTable
+from doorstep.sources.stored import BatchTable, KeyedTable, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -54,3 +54,16 @@ def maintain(rows: DataFrame, key: str, folder: str, interval: str | None) -> Li
     """Upsert the changed rows of a streaming aggregation into a table keyed like the aggregation."""
     table = KeyedTable(rows.sparkSession, f"{folder}/table", key, rows.schema)
     return LiveTable(table, start(rows, folder, table.merge, interval))
+
+
+def staged(
+    rows: DataFrame, table: BatchTable, folder: str, append: Callable[[DataFrame, int], None], interval: str | None
+) -> tuple[DataFrame, StreamingQuery]:
+    """Start a query that passes ``rows`` through a batch job into ``table``. Returns the table's stream and that query.
+
+    It puts work that only a batch job can do ahead of a stateful stream.
+    """
+    query = start(rows, folder, append, interval)
+    if interval is None:
+        query.awaitTermination()
+    return table.stream(), query

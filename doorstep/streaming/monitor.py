@@ -1,19 +1,19 @@
 """Each model's monthly quality, kept current from a stream of scores and a stream of outcomes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import metrics
+from doorstep.functions.delivery import on_time_label
 from doorstep.functions.times import month_start
 from doorstep.operators.evaluation import logged_predictions
-from doorstep.operators.joins import matching
-from doorstep.operators.orders import delivery_labels
-from doorstep.schemas import DELIVERED
-from doorstep.sources.stored import BatchTable, VersionedTable, scratch_table
-from doorstep.stores.orders import OrderStore
+from doorstep.schemas import DELIVERED, LABEL
+from doorstep.sources.stored import KeyedTable, VersionedTable, scratch_table
 from doorstep.streaming.live import LiveTable, start
 
-_TALLY_SCHEMA = "order_id string, model string, prediction int, count bigint"
+# Outcomes compare by the update that set them, and one that no update has touched comes first.
+_OUTCOME = f"struct<changed_at: timestamp_ntz, update_id: bigint, delivery_month: date, {LABEL}: int>"
+_TALLIES = "map<struct<model: string, prediction: int>, bigint>"
 _QUALITY_SCHEMA = "model string, delivery_month date, tp bigint, fp bigint, fn bigint, tn bigint, f1 double"
 
 
@@ -23,37 +23,64 @@ def maintain_model_quality(
     """Confusion counts and F1 per model and month of delivery, starting from ``orders``.
 
     A score may come before or after its outcome, and a correction may move or withdraw an outcome
-    that has been counted, which a join of the two streams could not take back. So both sides are
-    stored, and for the orders that a batch touches, what they used to contribute is subtracted and
-    what they contribute now is added.
+    that has been counted, which a join of the two streams could not take back. So each order has
+    one stored row with its outcome and a count per model and prediction, however often it is scored.
+    A batch reads the rows that it touches once, subtracts what they contributed and adds what they
+    contribute now.
     """
     spark = orders.sparkSession
-    outcomes = OrderStore(spark, f"{folder}/orders")
-    tallies = BatchTable(spark, f"{folder}/predictions", _TALLY_SCHEMA)
+    ledger = KeyedTable(spark, f"{folder}/ledger", "order_id", f"order_id string, outcome {_OUTCOME}, tallies {_TALLIES}")
     quality = VersionedTable(spark, f"{folder}/table", _QUALITY_SCHEMA)
-    outcomes.initialize(orders)
-
-    def contribution(touched: DataFrame, version: int, sign: int) -> DataFrame:
-        labels = delivery_labels(matching(outcomes.read(version), touched, "order_id"))
-        labelled = matching(tallies.read(version), touched, "order_id").join(labels, "order_id")
-        cells = (F.when(metrics.in_cell(cell), sign * F.col("count")).otherwise(0) for cell in metrics.CELLS)
-        return labelled.select("model", month_start(F.col(DELIVERED)), *cells)
+    if ledger.version() < 0:
+        outcome = _outcome(F.lit(None), F.lit(None)).alias("outcome")
+        ledger.replace(orders.select("order_id", outcome, F.create_map().cast(_TALLIES).alias("tallies")))
 
     def apply(batch: DataFrame, version: int) -> None:
-        with scratch_table(spark, batch) as events:
-            is_score = F.col("model").isNotNull()
-            tallies.append(events.where(is_score).groupBy("order_id", "model", "prediction").count(), version)
-            outcomes.merge(events.where(~is_score).select(*updates.columns), version)
+        with (
+            scratch_table(spark, _per_order(batch)) as arrived,
+            scratch_table(spark, _before_and_after(ledger.read(version - 1), arrived)) as touched,
+        ):
+            ledger.merge(touched.select("order_id", "after.*"), version)
             counts = (
                 quality.read(version - 1)
                 .drop("f1")
-                .union(contribution(events, version - 1, sign=-1))
-                .union(contribution(events, version, sign=1))
+                .union(_contribution(touched.select("before.*"), sign=-1))
+                .union(_contribution(touched.select("after.*"), sign=1))
                 .groupBy("model", "delivery_month")
                 .agg(*(F.sum(cell).alias(cell) for cell in metrics.CELLS))
             )
             quality.replace(counts.where(metrics.n_scored() > 0).withColumn("f1", metrics.f1()), version)
 
-    predictions = logged_predictions(scores).select("order_id", "model", "prediction")
-    both = predictions.unionByName(updates, allowMissingColumns=True)
-    return LiveTable(quality, start(both, folder, apply, interval))
+    guesses = logged_predictions(scores).select("order_id", F.struct("model", "prediction").alias("guess"))
+    outcomes = updates.select("order_id", _outcome(F.col("changed_at"), F.col("update_id")).alias("outcome"))
+    return LiveTable(quality, start(guesses.unionByName(outcomes, allowMissingColumns=True), folder, apply, interval))
+
+
+def _outcome(changed_at: Column, update_id: Column) -> Column:
+    return F.struct(changed_at, update_id, month_start(F.col(DELIVERED)), on_time_label()).cast(_OUTCOME)
+
+
+def _per_order(events: DataFrame) -> DataFrame:
+    """A batch's latest outcome and tallies for each order, combined before the shuffle."""
+    guesses = events.groupBy("order_id", "guess").agg(F.count("*").alias("n"), F.max("outcome").alias("outcome"))
+    tally = F.when(F.col("guess").isNotNull(), F.struct("guess", "n"))
+    return guesses.groupBy("order_id").agg(
+        F.max("outcome").alias("outcome"), F.map_from_entries(F.collect_list(tally)).alias("tallies")
+    )
+
+
+def _before_and_after(ledger: DataFrame, arrived: DataFrame) -> DataFrame:
+    # Narrowing the ledger first means that only the touched orders are shuffled.
+    known = ledger.join(arrived.select("order_id"), "order_id", "left_semi")
+    added = F.map_zip_with("before.tallies", "tallies", lambda _, old, new: F.zeroifnull(old) + F.zeroifnull(new))
+    after = F.struct(
+        F.greatest("before.outcome", "outcome").alias("outcome"), F.coalesce(added, "tallies").alias("tallies")
+    )
+    before = known.select("order_id", F.struct("outcome", "tallies").alias("before"))
+    return arrived.join(before, "order_id", "left").select("order_id", "before", after.alias("after"))
+
+
+def _contribution(entries: DataFrame, sign: int) -> DataFrame:
+    counted = entries.select("outcome.*", F.explode("tallies").alias("guess", "n")).select("*", "guess.*")
+    cells = (F.when(metrics.in_cell(cell), sign * F.col("n")).otherwise(0) for cell in metrics.CELLS)
+    return counted.where(F.col(LABEL).isNotNull()).select("model", "delivery_month", *cells)

@@ -1,5 +1,7 @@
 """Labels, overdue orders and punctuality kept current as orders and their changes arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,27 @@ from doorstep.functions.times import whole_days_between
 from doorstep.operators.changes import latest_updates
 from doorstep.operators.orders import with_label
 from doorstep.operators.punctuality import rolling_on_time
-from doorstep.schemas import DELIVERED, ESTIMATED, LABEL, PURCHASED
+from doorstep.schemas import DELIVERED, ESTIMATED, LABEL, PURCHASED, ddl
 from doorstep.sources.ingest import ORDER_FILES, Ingest
-from doorstep.sources.stored import KeyedTable, VersionedTable, scratch_table
-from doorstep.streaming.live import LiveTable, maintain, start
+from doorstep.sources.stored import BatchTable, KeyedTable, VersionedTable, scratch_table
+from doorstep.streaming.live import LiveTable, maintain, staged, start
 
 _LISTED = ("order_id", "customer_id", "order_status", ESTIMATED)
 _DAILY_SCHEMA = "purchase_date date, n_records bigint, n_delivered bigint, n_on_time bigint"
 
 
 def maintain_delivery_labels(updates: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Each order's label by its winning update, and its number of distinct updates, from the change feed."""
-    states = latest_updates(updates.dropDuplicates(["update_id"]), n_updates=F.count("*"))
+    """Each order's label by its winning update, and its number of distinct updates, from the change feed.
+
+    A stream drops repeats only after the shuffle, so all copies of an update would meet in one task. They
+    are first combined batch by batch, where Spark does so before the shuffle.
+    """
+    needed = updates.select("update_id", "changed_at", "order_id", "order_status", ESTIMATED, DELIVERED)
+    table = BatchTable(updates.sparkSession, f"{folder}/updates", ddl(dict(needed.dtypes)))
+    combined, combining = staged(
+        needed, table, f"{folder}/combining", lambda batch, version: table.append(batch.distinct(), version), interval
+    )
+    states = latest_updates(combined.dropDuplicates(["update_id"]), n_updates=F.count("*"))
     labels = with_label(states).select(
         "order_id",
         F.col("update_id").alias("last_update_id"),
@@ -28,7 +39,7 @@ def maintain_delivery_labels(updates: DataFrame, folder: str, interval: str | No
         "delivery_delay_days",
         LABEL,
     )
-    return maintain(labels, "order_id", folder, interval)
+    return replace(maintain(labels, "order_id", folder, interval), upstream=combining)
 
 
 def maintain_rolling_on_time(orders: DataFrame, folder: str, interval: str | None = None) -> LiveTable:

@@ -127,3 +127,12 @@ def test_reassigning_an_order_rewrites_the_orders_of_both_customers_and_no_other
 
     affected = [(order["order_id"],) for order in delivered if order["customer_id"] in ("c0", "c1")]
     assert_same_rows(store.features.keys_merged_after(0), affected)
+
+
+def test_changed_keys_are_not_guessed_once_their_merges_are_gone(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id", "id bigint", history=1, max_change_sets=1)
+    for key in range(4):
+        keyed.merge(spark.range(key, key + 1))
+    assert_same_rows(keyed.keys_merged_after(1), [(2,), (3,)])
+    with pytest.raises(LookupError, match="since version 0"):
+        keyed.keys_merged_after(0)
