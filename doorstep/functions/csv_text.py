@@ -54,7 +54,8 @@ def split_records(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """A record's fields as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -87,6 +88,11 @@ def parse_digits(text: Column) -> Column:
     return F.when(matches(text, r"\d{1,9}"), text.try_cast("int"))
 
 
+def parse_as(text: Column, kind: str) -> Column:
+    """The text as a number or a truth value if it is spelt as one, otherwise null. A cast alone would take ``1d``."""
+    return F.when(matches(text, TYPE_PATTERNS["bigint" if kind == "int" else kind]), text.try_cast(kind))
+
+
 def inferred_type(text: Column) -> Column:
     """An aggregate: the first type that fits all non-null texts, ``empty`` if there are none."""
     choice = F.when(F.count(text) == 0, "empty")

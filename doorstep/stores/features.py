@@ -1,5 +1,7 @@
 """Stored features: built whole from a CSV export, or refreshed only where order changes reach."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,17 @@ from doorstep.stores.orders import OrderStore
 from doorstep.workspace import materialize
 
 
-def csv_to_model_frame(spark: SparkSession, data_dir: str, out_dir: str, fallback_dir: str | None = None) -> DataFrame:
+def csv_to_model_frame(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    fallback_dir: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Build the training table from a CSV export, store it as ``<out_dir>/model_frame`` and read it back."""
+    tables = load_catalog(spark, data_dir, fallback_dir, FEATURE_TABLES, file_names).tables
     table = VersionedTable(spark, f"{out_dir}/model_frame")
-    table.replace(model_frame(order_features(load_catalog(spark, data_dir, fallback_dir, FEATURE_TABLES).tables)))
+    table.replace(model_frame(order_features(tables)))
     return table.read()
 
 
