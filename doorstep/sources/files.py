@@ -42,6 +42,7 @@ class SharedPath:
         options = self.spark.sparkContext._gateway.new_array(modes, 1)
         options[0] = modes.OVERWRITE if replace else modes.NONE
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        self._fs.mkdirs(target._path.getParent())
         context.rename(self._path, target._path, options)
         target._is_own = self._is_own
 

@@ -62,7 +62,7 @@ def test_a_published_evaluation_replaces_the_one_before(spark, tmp_path):
     folder = ReportFolder(spark, str(tmp_path))
     (tmp_path / "notes.txt").write_text("mine")
 
-    publishing.write_evaluation(scored_rows(spark, retired=MIXED), folder)
+    publishing.write_evaluation(scored_rows(spark, retired=MIXED, mixed=[(0, 0.9)]), folder)
     publishing.write_evaluation(scored_rows(spark, mixed=MIXED, lucky=[(1, 0.9)]), folder)
 
     assert (tmp_path / "metrics_summary.csv").read_text().splitlines() == [
@@ -70,8 +70,10 @@ def test_a_published_evaluation_replaces_the_one_before(spark, tmp_path):
         "lucky,1.0,1.0,1.0,1.0,",
         f"mixed,0.625,0.75,0.6,{2 / 3},{11 / 15}",
     ]
-    (report,) = tmp_path.glob("classification_reports/version=1/model=mixed/part-*.txt")
-    assert report.read_text() == REPORT
+    reports = tmp_path / "classification_reports"
+    assert sorted(reports.rglob("*.txt")) == [reports / f"model={name}/report.txt" for name in ("lucky", "mixed", "retired")]
+    assert (reports / "model=mixed/report.txt").read_text() == REPORT
+    assert (reports / "index.csv").read_text().split() == ["folder", "model=lucky", "model=mixed"]
     for current in (publishing.read_classification_reports(folder), folder.table("roc_points").read()):
         assert {row.model for row in current.collect()} == {"mixed", "lucky"}
     assert (tmp_path / "notes.txt").read_text() == "mine"
