@@ -39,15 +39,16 @@ def join_key_audit(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per column of ``table``: the number of rows, of nulls and of distinct values."""
+    """Per column of ``table``: the number of rows, of nulls, of distinct values and, for text, of characters."""
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
             F.count_if(F.col(name).isNull()).alias("n_null"),
             F.count_distinct(name).alias("n_distinct"),
+            (total(F.length(name)) if kind == "string" else F.lit(None)).cast("bigint").alias("n_chars"),
         )
-        for name in table.columns
+        for name, kind in table.dtypes
     )
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

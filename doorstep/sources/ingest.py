@@ -1,17 +1,27 @@
 """Loading the branch shops' CSV files into typed tables, setting aside what cannot be loaded."""
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.csv_text import missing_as_null, parse_digits, parse_time, split_fields, unquote
-from doorstep.operators.joins import lookup
-from doorstep.schemas import EXPORT_SCHEMAS, ORDER_TIMES, Schema, ddl
+from doorstep.functions.csv_text import missing_as_null, parse_as, parse_digits, parse_time, split_fields, unquote
+from doorstep.schemas import EXPORT_SCHEMAS, ORDER_TIMES, REQUIRED_COLUMNS, Schema, ddl
 from doorstep.sources.export_files import content_digest, lacking_columns, with_header
-from doorstep.sources.stored import BatchTable
+from doorstep.sources.stored import BatchTable, scratch_table
 
-_PARSERS = {"string": lambda text: text, "int": parse_digits, "timestamp_ntz": parse_time}
+# How many file ids a load broadcasts at once.
+FILES_PER_INSTALMENT = 2_000_000
+
+_PARSERS = {
+    "string": lambda text: text,
+    "int": parse_digits,
+    "bigint": partial(parse_as, kind="bigint"),
+    "double": partial(parse_as, kind="double"),
+    "timestamp_ntz": parse_time,
+}
 
 
 @dataclass(frozen=True)
@@ -32,6 +42,8 @@ class Layout:
 
 
 ORDER_FILES = Layout("shop_orders", ("order_id", "customer_id", *ORDER_TIMES))
+CUSTOMER_FILES = Layout("shop_customers", REQUIRED_COLUMNS["shop_customers"])
+PAYMENT_FILES = Layout("order_payments", REQUIRED_COLUMNS["order_payments"])
 REVIEW_FILES = Layout(
     "order_reviews",
     ("review_id", "order_id", "review_score", "review_comment_title", "review_comment_message", "review_creation_date"),
@@ -47,19 +59,20 @@ class Ingest:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         schema = f"file_id bigint, line_no int, {ddl(layout.schema)}, digest string, reason string, text string"
-        self._table = BatchTable(spark, path, f"{schema}, outcome string")
+        self._table = BatchTable(spark, path, f"{schema}, file_name string, outcome string")
         self._layout = layout
 
     def load(self, files: DataFrame, batch: int | None = None) -> None:
         """Load those ``files`` of the layout's source table whose ids have not been loaded before."""
-        self._append(files.join(self.loaded_files(), "file_id", "left_anti"), batch)
+        ids = self._layout.own_files(files).select("file_id")
+        self._append(files, ids.join(self.loaded_files(), "file_id", "left_anti"), batch)
 
     def load_distinct(self, files: DataFrame, batch: int | None = None) -> None:
         """Like :meth:`load`, but take each distinct content only once, however often and whenever it is sent."""
         own = self._layout.own_files(files)
         first_copies = own.groupBy(_digest().alias("digest")).agg(F.min("file_id").alias("file_id"))
         unseen = first_copies.join(self.loaded_files().select("digest"), "digest", "left_anti")
-        self._append(lookup(own, unseen, "file_id", "left_semi"), batch)
+        self._append(files, unseen.select("file_id"), batch)
 
     def records(self, batch: int | None = None) -> DataFrame:
         """The good records with their ``file_id``: all of them, or those of one load."""
@@ -67,16 +80,26 @@ class Ingest:
         return rows.where(F.col("outcome") == "good_record").select("file_id", *self._layout.columns)
 
     def quarantine(self) -> DataFrame:
-        """The bad records and the refused files, each with its ``reason`` and its whole ``text``."""
+        """The bad records and the refused files, each with its ``reason``, its whole ``text`` and any ``file_name``."""
         rejected = self._table.read().where(F.col("outcome").isin("bad_record", "refused_file"))
-        return rejected.select("file_id", "line_no", "outcome", "reason", "text")
+        return rejected.select("file_id", "line_no", "outcome", "reason", "text", "file_name")
 
     def loaded_files(self) -> DataFrame:
         """The ``file_id`` and content ``digest`` of every file that was accepted or refused."""
         return self._table.read().where(F.col("outcome").endswith("_file")).select("file_id", "digest")
 
-    def _append(self, files: DataFrame, batch: int | None) -> None:
-        self._table.append(parse_files(files, self._layout), batch, partition_by="outcome")
+    def _append(self, files: DataFrame, ids: DataFrame, batch: int | None) -> None:
+        """Load the files with these ``ids``. The ids are broadcast in instalments, so that no content is shuffled.
+
+        A numbered batch has to land as one, and leaves the join to Spark if it has too many files.
+        """
+        with scratch_table(files.sparkSession, ids) as stored:
+            instalments = math.ceil(stored.count() / FILES_PER_INSTALMENT) or 1
+            number = F.pmod(F.xxhash64("file_id"), F.lit(instalments))
+            parts = [F.broadcast(stored.where(number == instalment)) for instalment in range(instalments)]
+            for part in parts if batch is None or instalments == 1 else [stored]:
+                rows = parse_files(files.join(part, "file_id", "left_semi"), self._layout)
+                self._table.append(rows, batch, partition_by="outcome")
 
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -109,6 +132,7 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
         F.when(~is_record, F.col("digest")).alias("digest"),
         "reason",
         F.when(is_rejected, F.col("line")).alias("text"),
+        F.when(is_rejected, F.col("file_name")).alias("file_name"),
         outcome.alias("outcome"),
     )
 
@@ -130,6 +154,7 @@ def _lines(files: DataFrame, layout: Layout) -> DataFrame:
     )
     checked = with_header(files).withColumns(
         {
+            "file_name": F.col("file_name") if "file_name" in files.columns else F.lit(None).cast("string"),
             "digest": _digest(),
             "refusal": refusal,
             "width": F.size("header"),
@@ -138,7 +163,7 @@ def _lines(files: DataFrame, layout: Layout) -> DataFrame:
     )
     lines = F.when(F.col("refusal").isNull(), F.col("lines")).otherwise(F.array("content"))
     numbered = F.posexplode(lines).alias("line_no", "line")
-    return checked.select("file_id", "digest", "refusal", "width", "places", numbered)
+    return checked.select("file_id", "file_name", "digest", "refusal", "width", "places", numbered)
 
 
 def _record_fault(layout: Layout) -> Column:

@@ -116,6 +116,10 @@ def _parse(text: str | None, kind: str):
         return text
     if kind == "int" and re.fullmatch("[0-9]{1,9}", text):
         return int(text)
+    if kind == "bigint" and re.fullmatch("[+-]?[0-9]{1,18}", text):
+        return int(text)
+    if kind == "double" and re.fullmatch("[-+.0-9eE]+", text):
+        return float(text)
     if kind == "timestamp_ntz" and str(at(text)) in (text, f"{text} {datetime.time()}"):
         return at(text)
     raise ValueError(text)

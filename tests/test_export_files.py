@@ -7,6 +7,7 @@ import pytest
 
 from doorstep.plans import loading
 from doorstep.schemas import REQUIRED_COLUMNS
+from doorstep.sources.branch_folder import BRANCH_LAYOUTS, import_branch_folder
 from doorstep.sources.export_files import BRANCH_TABLES
 from doorstep.sources.ingest import ORDER_FILES, REVIEW_FILES, Ingest
 from doorstep.sources.parquet import read_table
@@ -124,3 +125,44 @@ def test_an_interrupted_load_adds_nothing_and_can_be_run_again(spark, tmp_path,
 
     ingest.load(table(spark, "export_files", files))
     assert_same_rows(ingest.records(), good_records(files, ORDER_FILES))
+
+
+def test_a_load_of_many_files_goes_in_instalments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("doorstep.sources.ingest.FILES_PER_INSTALMENT", 4)
+    ingest = Ingest(spark, str(tmp_path), ORDER_FILES)
+    ingest.load(table(spark, "export_files", branch_files()))
+    assert len(list(tmp_path.glob("batch=*"))) == 3
+    assert_same_rows(ingest.records(), good_records(branch_files(), ORDER_FILES))
+
+
+def test_a_branch_folder_is_imported_once_with_its_faults_set_aside_by_name(spark, data_dir, tmp_path):
+    customers = "customer_state,customer_id,customer_zip_code_prefix\n😀,a,007\nN,b,7.0\nN,,7\nN,c, 7"
+    payments = "order_id,payment_type,payment_value\na,card,1e2\nb,card,1d\nc,,100.0\nd"
+    files = [file for file in read_rows(data_dir, "export_files") if file["content"] is not None] + [
+        {"file_id": "é 1+1", "source_table": "shop_customers", "content": customers},
+        {"file_id": "100%", "source_table": "order_payments", "content": payments},
+        {"file_id": "no bytes", "source_table": "order_payments", "content": ""},
+    ]
+    inbox, out_dir = tmp_path / "in box", str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="branch folder"):
+        import_branch_folder(spark, str(inbox), out_dir)
+    inbox.mkdir()
+    (inbox / "shop_customers_1.csv").write_text(customers + "\nN,unwanted,1")
+    for file in files:
+        (inbox / f"my-{file['source_table']}_{file['file_id']}.txt").write_bytes(file["content"].encode())
+
+    profiles = [import_branch_folder(spark, str(inbox), out_dir, "my-", ".txt").collect() for _ in range(2)]
+
+    distinct, expected = {(file["source_table"], file["content"]): file for file in files}.values(), []
+    for layout in BRANCH_LAYOUTS:
+        records = good_records(distinct, layout)
+        for place, (name, kind) in enumerate(layout.schema.items(), start=1):
+            values = [record[place] for record in records if record[place] is not None]
+            n_chars = sum(map(len, values)) if kind == "string" else None
+            counts = len(records), len(records) - len(values), len(set(values)), n_chars
+            expected.append((layout.source_table, name, *counts))
+        quarantine = Ingest(spark, f"{out_dir}/{layout.source_table}", layout).quarantine().collect()
+        assert len(quarantine) == len(list(load_files(distinct, layout))) - len(records)
+        assert all(row.reason and (inbox / row.file_name).exists() for row in quarantine)
+    for profile in profiles:
+        assert_same_rows(profile, expected)
