@@ -1,56 +1,73 @@
-"""The exact way through buckets that are too crowded to compare their members two by two."""
+"""The exact way through buckets that are too crowded to compare their members two by two.
 
-from pyspark.sql import DataFrame, Window
+Put all shingles of the crowd in order of rarity. Two sets then overlap in no more than their rarest common
+shingle and those after it, so only a set's first few shingles, its *heads*, can start a link. Documents that
+merely share a passage, or are edited too far from their original, have no heads that fit anyone.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import lookup
-from doorstep.workspace import materialize
 
+_PIVOTS_PER_NODE = 2
 
-def possible_links(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``node``, ``other``) that include every two ``members`` of different groups at ``percent`` similarity.
 
-    ``members`` has ``node``, ``shingles`` and ``group``, which is equal for nodes known to be connected.
-    Two sets overlap in no more than their rarest common shingle and those that are commoner still. So
-    they are paired only on a shingle that leaves both enough to reach the threshold: documents that
-    merely share a passage are never paired, and neither are the members of a shingle's largest group.
-    """
-    heads = materialize(_rare_shingles(members, percent))
-    per_group = heads.groupBy("shingle", "group").count()
-    largest = per_group.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    heads = lookup(heads, largest, "shingle", "inner").withColumn("inside", F.col("group") == F.col("largest"))
+def crowd_heads(sets: DataFrame, percent: int) -> DataFrame:
+    """A row per ``node`` of ``sets`` and ``shingle`` that could be the rarest one it shares with a linked node.
 
-    smaller = heads.where(F.col("reach") >= F.col("size")).alias("smaller")
-    # Joining on this key keeps two members of the largest group from even meeting.
-    may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
-    larger = heads.withColumn("inside", F.explode(may_meet)).alias("larger")
+    ``reach`` is the size of the largest set that the node could then be linked with. ``centrality`` is in
+    proportion to the cosine between the node's set and the whole crowd, so an original outranks its edited copies.
+    """
+    held = sets.select("node", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        smaller.join(larger, ["shingle", "inside"])
-        .where(F.col("smaller.group") != F.col("larger.group"))
-        .where(F.struct("smaller.size", "smaller.node") < F.struct("larger.size", "larger.node"))
-        .where((F.col("larger.size") <= F.col("smaller.reach")) & (F.col("smaller.size") <= F.col("larger.reach")))
-        .select(F.least("smaller.node", "larger.node"), F.greatest("smaller.node", "larger.node"))
-        .toDF("node", "other")
+        lookup(held, shared, "shingle", "inner")
+        .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
+        .withColumn("centrality", F.sum("holders").over(whole_set) / F.sqrt("size"))
+        .where(100 * F.col("overlap") >= percent * F.col("size"))
+        .withColumn("reach", F.floor((100 + percent) * F.col("overlap") / percent) - F.col("size"))
+        .select("shingle", "node", "size", "reach", "centrality")
     )
 
 
-def _rare_shingles(members: DataFrame, percent: int) -> DataFrame:
-    """The shingles that could be the rarest one a node has in common with a partner from another group.
+def pivot_pairs(heads: DataFrame) -> DataFrame:
+    """Each node with its most promising partners: the most central holders of its heads."""
+    holder = F.struct("centrality", "node", "size", "reach")
+    pivots = heads.groupBy("shingle").agg(F.max(holder).alias("pivot"))
+    most_central_first = Window.partitionBy("node").orderBy(F.desc("centrality"), "other")
+    return (
+        lookup(heads, pivots, "shingle", "inner")
+        .where((F.col("node") != F.col("pivot.node")) & _within_reach(holder, F.col("pivot")))
+        .select("node", F.col("pivot.node").alias("other"), "pivot.centrality")
+        .distinct()
+        .withColumn("choice", F.row_number().over(most_central_first))
+        .where(F.col("choice") <= _PIVOTS_PER_NODE)
+        .select("node", "other")
+    )
 
-    ``reach`` is the size of the largest set that the node could then be linked with.
-    """
-    held = members.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    spread = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("group") != F.max("group")).alias("crosses"))
-        .where("crosses")
+
+def open_pairs(heads: DataFrame) -> DataFrame:
+    """Every pair that could be linked and whose ``group``, a further column of ``heads``, differs."""
+    per_group = heads.groupBy("shingle", "group").count()
+    largest = per_group.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    holders = lookup(heads, largest, "shingle", "inner").select(
+        "shingle", (F.col("group") == F.col("largest")).alias("inside"), F.struct("size", "node", "reach", "group")
     )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    overlap = F.row_number().over(commonest_first).cast("bigint")
+    smaller, larger = F.col("smaller"), F.col("larger")
+    # Joining on this key keeps two members of a shingle's largest group from even meeting.
+    may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
+    partners = holders.toDF("shingle", "inside", "larger").withColumn("inside", F.explode(may_meet))
     return (
-        lookup(held, spread, "shingle", "inner")
-        .withColumn("overlap", overlap)
-        .where(100 * F.col("overlap") >= percent * F.col("size").cast("bigint"))
-        .withColumn("reach", F.floor((100 + percent) * F.col("overlap") / percent) - F.col("size"))
-        .select("shingle", "node", "group", "size", "reach")
+        holders.toDF("shingle", "inside", "smaller")
+        .where(smaller.reach >= smaller.size)
+        .join(partners, ["shingle", "inside"])
+        .where((smaller.group != larger.group) & (smaller < larger) & _within_reach(smaller, larger))
+        .select(smaller.node.alias("node"), larger.node.alias("other"))
     )
+
+
+def _within_reach(one: Column, other: Column) -> Column:
+    return (one.size <= other.reach) & (other.size <= one.reach)

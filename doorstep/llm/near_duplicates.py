@@ -6,19 +6,17 @@ instead of 720. Documents that share a table key are candidates, and are confirm
 
 1. Documents with equal sets become one node, so exact copies cost nothing further.
 2. Halves that no other node has are dropped before pairing. Most nodes end here.
-3. Each node is compared with one pivot: the most central node in any of its buckets. That settles
-   a group of near copies with one comparison per member.
-4. Where a bucket still holds nodes not known to be connected, those are compared directly if the
-   bucket is small, and go through the exact filter of ``crowds`` if it is not. No bucket is skipped.
+3. Each candidate is compared with a pivot or two, which settles a group of near copies at a cost in
+   proportion to its size.
+4. Candidates that are still not known to be connected are compared with each other. In crowded buckets
+   the exact filter of ``crowds`` says which of them can be linked at all. No bucket is skipped.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm import minhash
+from doorstep.llm import crowds, minhash
 from doorstep.llm.components import connected_components
-from doorstep.llm.crowds import possible_links
-from doorstep.llm.expressions import uniform
 from doorstep.operators.joins import lookup, matching
 from doorstep.workspace import materialize
 
@@ -78,26 +76,21 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """A row per node and table key that it shares, with the bucket's size and its pivot.
-
-    A node ranks higher the more nodes hold its halves, so an original outranks its edited copies.
-    """
-    halves = nodes.select("node", "n_shingles", uniform("digest").alias("lot"), F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    """A row per node and table key that it shares, with the ``size`` of that bucket."""
+    halves = nodes.select("node", "n_shingles", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").count().where(F.col("count") > 1)
     held = materialize(
         lookup(halves, shared, "half", "inner")
         .groupBy("node", "n_shingles")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"), (F.sum("holders") + F.max("lot")).alias("rank"))
+        .agg(F.sort_array(F.collect_list("half")).alias("halves"))
     )
     keys = (
         held.select("*", F.posexplode("halves").alias("place", "first"))
         .withColumn("second", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))))
-        .select("node", "n_shingles", "rank", F.xxhash64("first", "second").alias("bucket"))
-    )
-    summary = keys.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.max_by("node", "rank").alias("pivot"), F.max("rank").alias("pivot_rank")
+        .select("node", "n_shingles", F.xxhash64("first", "second").alias("bucket"))
     )
-    return lookup(keys.drop("rank"), summary.where(F.col("size") > 1), "bucket", "inner")
+    sizes = keys.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return lookup(keys, sizes, "bucket", "inner")
 
 
 def _shingle_sets(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -112,39 +105,43 @@ def _shingle_sets(candidates: DataFrame, texts: DataFrame, width: int) -> DataFr
 
 
 def _links(buckets: DataFrame, sets: DataFrame, percent: int, small_bucket: int) -> DataFrame:
-    """Confirmed links that connect whatever comparing all candidates would connect."""
-    pivots = buckets.groupBy("node").agg(F.max_by("pivot", "pivot_rank").alias("other"))
-    tried = materialize(_compare(pivots.where(F.col("node") != F.col("other")), sets, percent))
-    members = materialize(
-        buckets.join(tried, "node", "left").select(
-            *("bucket", "size", "node", "n_shingles"),
-            F.coalesce("other", "node").alias("tried"),
-            F.when(F.col("linked"), F.col("other")).otherwise(F.col("node")).alias("group"),
-        )
-    )
+    """Pairs of nodes that connect whatever comparing all candidates would connect."""
     is_small = F.col("size") <= small_bucket
-    crowded = members.where(~is_small)
-    unsettled = crowded.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    crowd = matching(crowded, unsettled, "bucket").select("node", "group").distinct().join(sets, "node")
-    remaining = _open_pairs(members.where(is_small), percent).union(possible_links(crowd, percent)).distinct()
-    return tried.union(_compare(remaining, sets, percent)).where("linked").drop("linked")
+    mates = materialize(_bucket_mates(buckets.where(is_small), percent))
+    heads = materialize(crowds.crowd_heads(matching(sets, buckets.where(~is_small), "node"), percent))
+
+    pivots = mates.groupBy("node").agg(F.min("other").alias("other")).union(crowds.pivot_pairs(heads))
+    tried = materialize(_compare(_one_way(pivots).distinct(), sets, percent))
+    groups = materialize(connected_components(tried.where("linked")))
 
+    def grouped(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return lookup(rows, groups.toDF(key, name), key).withColumn(name, F.coalesce(name, key))
 
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """In small buckets, the pairs that are not connected, were not compared, and are close enough in size."""
+    apart = grouped(grouped(mates, "node", "group"), "other", "its_group").where("group != its_group")
+    remaining = apart.select("node", "other").union(crowds.open_pairs(materialize(grouped(heads, "node", "group"))))
+    confirmed = _compare(_one_way(remaining).distinct().join(tried, ["node", "other"], "left_anti"), sets, percent)
+    return confirmed.where("linked").drop("linked").union(groups)
+
+
+def _bucket_mates(members: DataFrame, percent: int) -> DataFrame:
+    """The nodes that share a small bucket and are close enough in size, the higher number first."""
     a, b = F.col("a"), F.col("b")
     return (
         members.groupBy("bucket")
-        .agg(F.collect_list(F.struct("node", "n_shingles", "tried", "group")).alias("members"))
-        .where(F.array_min("members.group") != F.array_max("members.group"))
+        .agg(F.collect_list(F.struct("node", "n_shingles")).alias("members"))
         .select("members", F.explode("members").alias("a"))
         .select("a", F.explode("members").alias("b"))
-        .where((a.node < b.node) & (a.group != b.group) & (a.tried != b.node) & (b.tried != a.node))
+        .where(a.node > b.node)
         .where(100 * F.least(a.n_shingles, b.n_shingles) >= percent * F.greatest(a.n_shingles, b.n_shingles))
         .select(a.node.alias("node"), b.node.alias("other"))
+        .distinct()
     )
 
 
+def _one_way(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Whether each pair is ``linked``, decided on the two full sets in whole numbers."""
     both = lookup(lookup(pairs, sets, "node", "inner"), sets.toDF("other", "other_shingles"), "other", "inner")
