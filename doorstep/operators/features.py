@@ -11,6 +11,7 @@ from doorstep.operators.joins import lookup, matching
 from doorstep.operators.orders import TIME_FEATURES, delivered_orders, delivery_labels, open_orders, with_time_features
 from doorstep.operators.payments import PAYMENT_FEATURES, orders_with_payment, payment_profile
 from doorstep.schemas import FEATURES, LABEL, Tables
+from doorstep.workspace import materialize
 
 ZIP = "customer_zip_code_prefix"
 DERIVED_COLUMNS = (
@@ -27,18 +28,14 @@ def describe_orders(orders: DataFrame, tables: Tables, locations: Locations, his
     """Add the twenty derived columns to any ``orders``, delivered or not.
 
     Payments and items are each reduced to one row per order before they meet, so neither multiplies
-    the other, and the last joins reuse the partitioning of those reductions. An order without
-    payments or items keeps its row, with nulls.
+    the other. An order without payments or items keeps its row, with nulls.
     """
-    items = item_distances(items_with_products(tables["order_items"], tables["products"]), orders, locations)
-    baskets = item_rollup(items, avg_seller_customer_km=F.avg("dist_km"))
-    customers = tables["shop_customers"].select("customer_id", ZIP).join(history, "customer_id", "full")
-    described = (
-        lookup(orders, customers, "customer_id")
-        .join(payment_profile(tables["order_payments"]), "order_id", "left")
-        .join(baskets, "order_id", "left")
-    )
-    return with_time_features(described).select(*orders.columns, *DERIVED_COLUMNS)
+    return _describe_paid(with_payment_features(orders, tables), orders, tables, locations, history)
+
+
+def with_payment_features(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Add each order's payment total, count, mean and type."""
+    return orders.join(payment_profile(tables["order_payments"]), "order_id", "left")
 
 
 def delivered_history(tables: Tables) -> DataFrame:
@@ -66,14 +63,19 @@ def describe_few_orders(
 
 
 def order_features(tables: Tables) -> DataFrame:
-    """The 28 columns of every delivered order: its label, payments, basket, distance, customer and timing."""
-    return describe_orders(delivery_labels(tables["shop_orders"]), tables, locate(tables), delivered_history(tables))
+    """The 28 columns of every delivered order: its label, payments, basket, distance, customer and timing.
+
+    The orders are stored with their payment features first. The history, the items and the result all
+    start from there, so orders and payments are each read and reduced only once.
+    """
+    paid = materialize(with_payment_features(delivery_labels(tables["shop_orders"]), tables))
+    return _describe_paid(paid, paid.drop(*PAYMENT_FEATURES), tables, locate(tables), customer_history(paid))
 
 
 def order_categories(tables: Tables) -> DataFrame:
     """Just the label and the two categorical features of every delivered order, which need only three tables."""
     placed = lookup(delivery_labels(tables["shop_orders"]), tables["shop_customers"], "customer_id")
-    paid = placed.join(payment_profile(tables["order_payments"]), "order_id", "left")
+    paid = with_payment_features(placed, tables)
     return paid.select("order_id", LABEL, "payment_type", zip_category(F.col(ZIP)).alias(ZIP))
 
 
@@ -98,3 +100,14 @@ def model_inputs(features: DataFrame, *kept: str) -> DataFrame:
 def model_frame(features: DataFrame) -> DataFrame:
     """The training table: the model inputs and the label of every labelled order."""
     return model_inputs(features, LABEL).where(F.col(LABEL).isNotNull())
+
+
+def _describe_paid(
+    paid: DataFrame, orders: DataFrame, tables: Tables, locations: Locations, history: DataFrame
+) -> DataFrame:
+    """:func:`describe_orders`, given the same ``orders`` with their payment features as ``paid``."""
+    items = item_distances(items_with_products(tables["order_items"], tables["products"]), orders, locations)
+    baskets = item_rollup(items, avg_seller_customer_km=F.avg("dist_km"))
+    customers = tables["shop_customers"].select("customer_id", ZIP).join(history, "customer_id", "full")
+    described = lookup(paid, customers, "customer_id").join(baskets, "order_id", "left")
+    return with_time_features(described).select(*orders.columns, *DERIVED_COLUMNS)

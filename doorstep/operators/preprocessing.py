@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.values import total
-from doorstep.operators.quantiles import quantile, ranked_values
+from doorstep.operators.quantiles import quantile, ranked_values, ranked_values_per_set
 from doorstep.operators.running import running_totals, slice_by_range
 from doorstep.operators.sampling import FOLDS
 from doorstep.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -51,7 +51,8 @@ def numeric_fit_stats(train: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     The scale is the population deviation after filling, or 1 for a constant feature. All three are
     null for a feature without values.
     """
-    stats = _fit_stats(numeric_values(train, features=features), feature_positions(train.sparkSession, features))
+    ranked = ranked_values(numeric_values(train, features=features), ["position"])
+    stats = _fit_stats(ranked, feature_positions(train.sparkSession, features))
     return stats.select(feature_name(features), "position", "n_missing", "median", "mean", "scale")
 
 
@@ -62,9 +63,11 @@ def fit_stats_per_set(
 
     ``training_set`` number *i* is the orders that meet the *i*-th condition.
     """
-    values = numeric_values(with_training_set(frame, conditions), ["training_set"], features)
+    members = frame.withColumn("is_member", F.array(*conditions)).where(F.array_contains("is_member", True))
+    memberships = [F.col("is_member")[number] for number in range(len(conditions))]
+    ranked = ranked_values_per_set(numeric_values(members, ["is_member"], features), ["position"], memberships)
     set_numbers = F.explode(F.sequence(F.lit(0), F.lit(len(conditions) - 1)))
-    stats = _fit_stats(values, feature_positions(frame.sparkSession, features).withColumn("training_set", set_numbers))
+    stats = _fit_stats(ranked, feature_positions(frame.sparkSession, features).withColumn("training_set", set_numbers))
     return stats.select("training_set", feature_name(features), "n_fit", "n_missing", "median", "mean", "scale")
 
 
@@ -103,14 +106,14 @@ def one_hot_vocabulary(split: DataFrame, features: Sequence[str] = CATEGORICAL_F
     return numbered.select(feature_name(features), "category", slot.alias("slot"), "n_train", "n_test")
 
 
-def _fit_stats(values: DataFrame, groups: DataFrame) -> DataFrame:
-    """The statistics of each of the ``groups``, also of one without rows.
+def _fit_stats(ranked: DataFrame, groups: DataFrame) -> DataFrame:
+    """The statistics of each of the ``groups``, also of one without ``ranked`` values.
 
     Filling the gaps adds a block of equal values, whose effect on the mean and the variance has a
     closed form, so the values are read only once.
     """
-    ranked = ranked_values(values, groups.columns).unionByName(groups, allowMissingColumns=True)
-    known = ranked.groupBy(*groups.columns).agg(
+    every_group = ranked.unionByName(groups, allowMissingColumns=True)
+    known = every_group.groupBy(*groups.columns).agg(
         total("count").alias("n_fit"),
         total(F.when(F.col("value").isNull(), F.col("count"))).alias("n_missing"),
         quantile(0.5).alias("median"),

@@ -31,6 +31,24 @@ def ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def ranked_values_per_set(rows: DataFrame, by: Sequence[str], memberships: Sequence[Column]) -> DataFrame:
+    """:func:`ranked_values` within each of many sets of rows, which may overlap, numbered in ``training_set``.
+
+    A value carries a count per set through the shuffles, so it is sorted once however many sets hold it.
+    """
+    value, numbers = F.col("value"), range(len(memberships))
+    counts = rows.groupBy(*by, "value").agg(*(F.count_if(memberships[n]).alias(f"count_{n}") for n in numbers))
+    amounts = {f"values_{n}": F.when(value.isNotNull(), F.col(f"count_{n}")).otherwise(0) for n in numbers}
+    amounts |= {f"sum_{n}": F.when(F.col(f"count_{n}") > 0, value * F.col(f"count_{n}")) for n in numbers}
+    sets = (
+        f"struct({n} AS training_set, count_{n} AS count, running_values_{n} AS running_values, "
+        f"total_values_{n} AS total_values, try_divide(total_sum_{n}, total_values_{n}) AS group_mean)"
+        for n in numbers
+    )
+    ranked = running_totals(slice_by_range(counts, by, ["value"]), by, ["value"], amounts)
+    return ranked.selectExpr(*by, "value", f"inline(array({', '.join(sets)}))").where(F.col("count") > 0)
+
+
 def quantile(share: float) -> Column:
     """An aggregate over :func:`ranked_values`: the quantile, interpolated linearly; null without values."""
     position = (F.col("total_values") - 1) * share

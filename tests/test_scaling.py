@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.operators import features, punctuality, sketches
+from doorstep.operators import features, preprocessing, punctuality, running, sketches
 from doorstep.operators.evaluation import scored_orders
 from doorstep.operators.geography import locate
 from doorstep.operators.joins import lookup, matching
@@ -13,6 +13,7 @@ from doorstep.plans import features as feature_jobs
 from doorstep.plans import sampling as sampling_jobs
 from doorstep.schemas import SCHEMAS
 from doorstep.sources.stored import scratch_table
+from doorstep.workspace import materialize
 
 ROWS = 9000
 # Nothing is small enough to broadcast, and a few kilobytes already make a partition hot.
@@ -99,13 +100,25 @@ def test_an_order_scored_over_and_over_is_split(spark, configure):
     assert split_keys(scored_orders(shop["score_log"], shop["shop_orders"])) == ["order_id"]
 
 
-def test_the_feature_table_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small_dir, configure):
+def test_the_feature_table_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small_dir, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000})
-    plan = final_plan(feature_jobs.order_features(spark, small_dir))
+    stored = []
+    monkeypatch.setattr(features, "materialize", lambda rows: stored.append(final_plan(rows)) or materialize(rows))
+    plan = final_plan(feature_jobs.order_features(spark, small_dir)) + "".join(stored)
 
     assert not re.search("Python|Cartesian|Broadcast|SinglePartition|Window", plan)
     assert not re.search("_city|_state|price|order_status|installments", plan)
     assert "PushedFilters: [IsNotNull(order_delivered_customer_date)" in plan
+    assert plan.count("order_payments.parquet") == plan.count("shop_orders.parquet") == plan.count("partial_mode") == 1
+
+
+def test_fit_statistics_sort_each_value_once_however_many_sets_hold_it(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(running, "materialize", lambda rows: sizes.append(rows.count()) or materialize(rows))
+    sets = [F.col("id") >= start for start in range(0, 50, 10)]
+    stats = preprocessing.fit_stats_per_set(spark.range(101), sets, ["id"])
+    assert [row.median for row in sorted(stats.collect())] == [50, 55, 60, 65, 70]
+    assert sizes == [101]
 
 
 def test_a_few_changed_keys_narrow_a_table_without_shuffling_it(spark, configure):
