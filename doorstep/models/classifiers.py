@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 from typing import Protocol
 
 from pyspark.ml import PipelineModel
@@ -18,8 +19,17 @@ from doorstep.operators.sampling import SEED
 from doorstep.schemas import LABEL
 from doorstep.workspace import materialize
 
-# MLlib's trees hold four bytes per row and column; this keeps a partition within 256 MB.
-_TREE_CELLS_PER_TASK = 2**26
+# The deepest that MLlib grows a tree.
+FULL_DEPTH = 30
+# Into how many ranges the trees cut each numeric feature.
+TREE_BINS = 64
+# MLlib's trees hold four bytes per order and input. At 15,000 zip prefixes, a fit on this many orders takes 12 GB
+# across the cluster, and a task 210 MB.
+MAX_TREE_ROWS = 200_000
+_TREE_ROWS_PER_TASK = 3_500
+PARALLEL_TREE_FITS = 6
+
+_tree_fits = BoundedSemaphore(PARALLEL_TREE_FITS)
 _FEW_ORDERS = 100
 
 
@@ -46,7 +56,7 @@ class Logistic:
     def fit(self, train: TrainingSet) -> PipelineModel:
         """Fit on the set. The last coefficient is the intercept."""
         stages = train.encoding.linear_stages()
-        rows = train.spread(fewest_rows=100_000, most_rows=1_000_000)
+        rows = train.spread(rows_per_task=250_000)
         vectors = labelled_vectors(rows, stages, "order_id", train.balanced_weight().alias("weight"))
         # MLlib divides the loss by the total weight, which balanced weights make the number of orders.
         estimator = LogisticRegression(
@@ -64,65 +74,77 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest on bootstrap samples with Gini impurity, trying the square root of the inputs per split."""
+    """A random forest on bootstrap samples with Gini impurity, trying the square root of the inputs per split.
+
+    The trees learn from at most ``max_rows`` orders; preprocessing learns from all.
+    """
 
     trees: int = 200
-    depth: int = 10
+    depth: int = FULL_DEPTH
     balanced: bool = True
     seed: int = SEED
+    max_rows: int = MAX_TREE_ROWS
 
     def fit(self, train: TrainingSet) -> PipelineModel:
         """Fit on the set."""
-        # Given as a share of the columns, because a column can hold two inputs.
-        share_tried = 1 / math.sqrt(len(train.encoding.input_names()))
         estimator = ForestEstimator(
             numTrees=self.trees,
             maxDepth=self.depth,
             impurity="gini",
             bootstrap=True,
             cacheNodeIds=True,
-            featureSubsetStrategy=f"{share_tried:.12f}",
+            featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        return _fit_trees(estimator, train, self.balanced, fewest_rows=2_000)
+        return _fit_trees(estimator, train.sample(self.max_rows, self.seed), self.balanced)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with log loss and no class weights."""
+    """Gradient-boosted trees with log loss and no class weights.
+
+    The trees learn from at most ``max_rows`` orders; preprocessing learns from all.
+    """
 
     trees: int = 200
     learning_rate: float = 0.1
     depth: int = 3
     seed: int = SEED
+    max_rows: int = MAX_TREE_ROWS
 
     def fit(self, train: TrainingSet) -> PipelineModel:
         """Fit on the set."""
         estimator = BoostingEstimator(
             maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth, lossType="logistic", seed=self.seed
         )
-        return _fit_trees(estimator, train, balanced=False, fewest_rows=7_000)
+        return _fit_trees(estimator, train.sample(self.max_rows, self.seed), balanced=False)
 
 
-def standard_classifiers(seed: int = SEED) -> dict[str, Classifier]:
+def standard_classifiers(seed: int = SEED, forest_depth: int = FULL_DEPTH) -> dict[str, Classifier]:
     """The classifiers that are compared, by name, the slowest first so that it starts first."""
-    return {"boosting": Boosting(seed=seed), "forest": Forest(seed=seed), "logistic": Logistic()}
+    return {"boosting": Boosting(seed=seed), "forest": Forest(depth=forest_depth, seed=seed), "logistic": Logistic()}
 
 
-def _fit_trees(
-    estimator: ForestEstimator | BoostingEstimator, train: TrainingSet, balanced: bool, fewest_rows: int
-) -> PipelineModel:
+def _fit_trees(estimator: ForestEstimator | BoostingEstimator, train: TrainingSet, balanced: bool) -> PipelineModel:
     stages = train.encoding.tree_stages()
-    columns = sum(train.encoding.tree_widths().values())
-    rows = train.spread(fewest_rows, most_rows=_TREE_CELLS_PER_TASK // columns)
-    # MLlib finds its thresholds in a sample of bins**2 rows; ten rows per column let rare zips show up in it.
-    bins = max(32, math.isqrt(10 * columns))
-    estimator.setParams(labelCol=LABEL, maxBins=bins)
-    vectors = labelled_vectors(rows, stages)
+    estimator.setParams(labelCol=LABEL, maxBins=TREE_BINS)
+    vectors = labelled_vectors(train.spread(_TREE_ROWS_PER_TASK), stages)
     if balanced:
         estimator.setWeightCol("weight")
         vectors = vectors.withColumn("weight", train.balanced_weight())
-    return PipelineModel([*stages, estimator.fit(materialize(vectors))])
+    described = materialize(vectors).withMetadata(VECTOR, _binary_indicators(train))
+    with _tree_fits:
+        return PipelineModel([*stages, estimator.fit(described)])
+
+
+def _binary_indicators(train: TrainingSet) -> dict:
+    """Tell MLlib which inputs are 0 or 1. It would else seek their thresholds in a sample, which misses rare zips.
+
+    It refuses this for a single order, which leaves nothing to split anyway.
+    """
+    n_inputs = len(train.encoding.input_names())
+    binary = [{"idx": index} for index in range(len(train.encoding.scalings), n_inputs) if train.size > 1]
+    return {"ml_attr": {"attrs": {"binary": binary}, "num_attrs": n_inputs} if binary else {}}
 
 
 def _half_mirrored(vectors: DataFrame, train: TrainingSet) -> DataFrame:

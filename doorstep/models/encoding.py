@@ -10,14 +10,7 @@ from itertools import chain
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import (
-    Interaction,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,10 +72,6 @@ class Encoding:
         """How many inputs each feature gives, in order."""
         return dict.fromkeys(self.scalings, 1) | {name: len(names) for name, names in self.indicators.items()}
 
-    def tree_widths(self) -> dict[str, int]:
-        """How many columns each feature has in the vector of :meth:`tree_stages`, in order."""
-        return {name: (count + 1) // 2 for name, count in self.input_counts().items()}
-
     def entries(self, frame: DataFrame, *kept: str) -> DataFrame:
         """Each order's inputs as rows of ``position``, ``feature`` and ``value``, without indicators that are 0."""
         entries = [f"struct({position}, '{name}', {name}_scaled)" for position, name in enumerate(self.scalings)]
@@ -97,36 +86,19 @@ class Encoding:
 
     def linear_stages(self) -> list[Transformer]:
         """Stages that build a sparse vector of the inputs and a final 1, whose coefficient is the intercept."""
-        sizes = {f"{name}_index": len(names) for name, names in self.indicators.items()}
-        return [
-            *self._index_stages("1.0D AS constant"),
-            self._one_hot(sizes),
-            self._assembler(*(f"{index}_hot" for index in sizes), "constant"),
-        ]
+        return self._vector_stages({"constant": "1.0D"})
 
     def tree_stages(self) -> list[Transformer]:
-        """Stages that build a vector of the same inputs in which two indicators share a column, as +1 and -1.
-
-        MLlib's trees store and scan every column of every row, so width is their main cost. A
-        feature's indicators exclude each other, and a threshold on the shared column can only split
-        off one category or the other: the very splits of two separate columns, at half the width.
-        """
-        widths = self.tree_widths()
-        pairs = [
-            f"IF({name}_index < {len(names)}, floor({name}_index / 2), {widths[name]}) AS {name}_pair"
-            for name, names in self.indicators.items()
-        ]
-        signs = [f"1 - 2 * ({name}_index % 2) AS {name}_sign" for name in self.indicators]
-        signed = [
-            Interaction(inputCols=[f"{name}_sign", f"{name}_pair_hot"], outputCol=f"{name}_signed")
-            for name in self.indicators
-        ]
+        """Stages that build a sparse vector of just the inputs."""
+        return self._vector_stages({})
+
+    def _vector_stages(self, further: Mapping[str, str]) -> list[Transformer]:
+        sizes = {f"{name}_index": len(names) for name, names in self.indicators.items()}
+        columns = [*(f"{name}_scaled" for name in self.scalings), *(f"{index}_hot" for index in sizes), *further]
         return [
-            *self._index_stages(),
-            _adding(*pairs, *signs),
-            self._one_hot({f"{name}_pair": widths[name] for name in self.indicators}),
-            *signed,
-            self._assembler(*(stage.getOutputCol() for stage in signed)),
+            *self._index_stages(*(f"{value} AS {name}" for name, value in further.items())),
+            self._one_hot(sizes),
+            VectorAssembler(inputCols=columns, outputCol=VECTOR),
         ]
 
     def _index_stages(self, *further: str) -> list[Transformer]:
@@ -143,10 +115,6 @@ class Encoding:
         encoder = OneHotEncoder(inputCols=list(sizes), outputCols=[f"{name}_hot" for name in sizes], dropLast=True)
         return encoder.fit(self.spark.range(0).select(*described))
 
-    def _assembler(self, *after_numbers: str) -> VectorAssembler:
-        numbers = (f"{name}_scaled" for name in self.scalings)
-        return VectorAssembler(inputCols=[*numbers, *after_numbers], outputCol=VECTOR)
-
 
 def _indicator_sql(name: str) -> str:
     """The name of the indicator that an order sets. Unlike a bare category it is never empty, which MLlib forbids."""

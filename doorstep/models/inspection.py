@@ -24,9 +24,9 @@ def forest_feature_importance(train: TrainingSet, classifier: Forest = Forest())
     ``n_inputs`` is the number of model inputs behind the feature. This measure favours features with
     many inputs, so read the zip prefix's share with that number in mind.
     """
-    per_column = iter(classifier.fit(train).stages[-1].featureImportances.toArray().tolist())
-    importance = {name: sum(islice(per_column, width)) for name, width in train.encoding.tree_widths().items()}
+    per_input = iter(classifier.fit(train).stages[-1].featureImportances.toArray().tolist())
     n_inputs = train.encoding.input_counts()
+    importance = {name: sum(islice(per_input, count)) for name, count in n_inputs.items()}
     ranked = sorted(FEATURES, key=lambda name: (-importance.get(name, 0.0), name))
     rows = [(name, importance.get(name, 0.0), rank, n_inputs.get(name, 0)) for rank, name in enumerate(ranked, start=1)]
     return small_table(train.rows.sparkSession, rows, "feature string, importance double, rank int, n_inputs int")

@@ -13,6 +13,7 @@ from doorstep.concurrency import side_by_side
 from doorstep.functions.metrics import predicted_class
 from doorstep.models.encoding import VECTOR, Encoding
 from doorstep.operators.preprocessing import fit_stats_per_set, with_training_set
+from doorstep.operators.sampling import stratified_sample
 from doorstep.schemas import CATEGORICAL_FEATURES, LABEL
 from doorstep.workspace import materialize
 
@@ -38,15 +39,24 @@ class TrainingSet:
         class_total = self.size / len(self.class_sizes)
         return F.coalesce(*(F.when(F.col(LABEL) == label, class_total / n) for label, n in self.class_sizes.items()))
 
-    def spread(self, fewest_rows: int, most_rows: int) -> DataFrame:
-        """The rows in evenly sized partitions, one per core as far as the limits on their size allow.
+    def sample(self, max_rows: int, seed: int) -> "TrainingSet":
+        """At most ``max_rows`` of the orders, by seeded hash and in the same class shares, with the same preprocessing.
 
-        An iterative fit pays for every task in every pass, so small sets get few partitions. The
-        fixed row order makes bootstrap samples repeatable, also when a lost partition is rebuilt.
+        Every class keeps an order, however rare it is.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(cores, math.ceil(self.size / fewest_rows)), math.ceil(self.size / most_rows))
-        return self.rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")
+        if self.size <= max_rows:
+            return self
+        spare, others = max_rows - len(self.class_sizes), self.size - len(self.class_sizes)
+        sizes = {label: 1 + spare * (n - 1) // others for label, n in self.class_sizes.items()}
+        return TrainingSet(stratified_sample(self.rows, self.class_sizes, sizes, seed), sizes, self.encoding)
+
+    def spread(self, rows_per_task: int) -> DataFrame:
+        """The rows in partitions of about that size.
+
+        Their number and order follow from the data alone. So bootstrap samples, which MLlib draws per
+        partition, are the same on any cluster, and also when a lost partition is rebuilt.
+        """
+        return self.rows.repartition(math.ceil(self.size / rows_per_task), "order_id").sortWithinPartitions("order_id")
 
 
 def training_set(rows: DataFrame) -> TrainingSet:

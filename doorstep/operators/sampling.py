@@ -5,8 +5,9 @@ their leading digits cut each class into even, ordered slices, and no class is r
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,6 +103,23 @@ def training_subsets(
     return entries.where(F.col("first_step").isNotNull()).select("fold", "order_id", "first_step", size)
 
 
+def stratified_sample(
+    orders: DataFrame, class_sizes: Mapping[int, int], wanted: Mapping[int, int], seed: int = SEED
+) -> DataFrame:
+    """The first ``wanted`` orders of each class in shuffled order.
+
+    Digests are uniform, so all but a few more than wanted are dropped where they lie, before any sort.
+    """
+    digest = _digest(seed, "sample")
+    position = F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint") / 16**13
+
+    def of_class(label: int) -> DataFrame:
+        ample = (wanted[label] + 8 * math.sqrt(wanted[label]) + 40) / class_sizes[label]
+        return orders.where((F.col(LABEL) == label) & (position < ample)).orderBy(digest).limit(wanted[label])
+
+    return reduce(DataFrame.union, map(of_class, wanted))
+
+
 def balanced_weights(orders: DataFrame) -> DataFrame:
     """Add the ``weight`` under which every class has the same total and all orders sum to their number."""
     classes = Window.partitionBy()

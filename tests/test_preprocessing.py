@@ -75,16 +75,9 @@ def test_the_linear_vector_holds_the_listed_entries_and_a_constant(frame, encodi
     assert all(built[order_id] == pytest.approx(listed[order_id]) for order_id in built)
 
 
-def test_shared_columns_offer_trees_exactly_the_splits_of_separate_indicators(frame, encoding):
-    def splits(stages):
-        matrix = np.array([vector for _, vector in sorted(vectors(frame, stages).items())])
-        sides = (column <= threshold for column in matrix.T for threshold in np.unique(column)[:-1])
-        return matrix.shape[1], {tuple(side == side[0]) for side in sides}
-
-    width, offered = splits(encoding.tree_stages())
-
-    assert width == sum(encoding.tree_widths().values()) == 5
-    assert offered == splits(encoding.linear_stages())[1]
+def test_the_tree_vector_holds_the_same_inputs_without_the_constant(frame, encoding):
+    linear, tree = vectors(frame, encoding.linear_stages()), vectors(frame, encoding.tree_stages())
+    assert all(np.array_equal(tree[order_id], vector[:-1]) for order_id, vector in linear.items())
 
 
 def test_each_of_many_training_sets_learns_from_its_own_rows_alone(frame, encoding):
