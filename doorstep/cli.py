@@ -1,4 +1,4 @@
-"""The command line: run the whole experiment from CSV files, or any one job on Parquet tables."""
+"""The command line: run the whole experiment from CSV files, import branch files, or run one job on Parquet tables."""
 
 import argparse
 import importlib
@@ -8,9 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.models.classifiers import FULL_DEPTH, standard_classifiers
 from doorstep.models.experiment import run_experiment
 from doorstep.operators.sampling import SEED, TEST_SHARE
 from doorstep.session import build_session
+from doorstep.sources.branch_folder import import_branch_folder
+from doorstep.sources.csv_catalog import names_between
 from doorstep.sources.stored import VersionedTable
 
 
@@ -30,14 +33,19 @@ def _experiment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.test_share,
         args.seed,
         fallback_dir=args.fallback_dir,
-        file_names=dict(args.file),
+        file_names=names_between(args.prefix, args.suffix) | dict(args.file),
+        classifiers=standard_classifiers(args.seed, args.forest_depth),
         resume=args.resume,
     )
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return import_branch_folder(spark, args.folder, args.out_dir, args.prefix, args.suffix)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    stores_more = "out_dir" in inspect.signature(args.job).parameters
-    rows = args.job(spark, args.data_dir, args.out_dir) if stores_more else args.job(spark, args.data_dir)
+    taken = inspect.signature(args.job).parameters.keys() & {"out_dir", "forest_depth"}
+    rows = args.job(spark, args.data_dir, **{name: getattr(args, name) for name in taken})
     result = VersionedTable(spark, f"{args.out_dir}/result")
     result.replace(rows)
     return result.read()
@@ -66,6 +74,17 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", type=_find_job, help="a module and function in doorstep.plans: features.order_features")
     job.add_argument("data_dir", help="the folder with the Parquet tables")
     job.add_argument("out_dir", help="the folder for the result and whatever else the job stores")
+
+    branches = commands.add_parser("import", help="load a folder of the branch shops' CSV files into typed tables")
+    branches.set_defaults(command=_import)
+    branches.add_argument("folder", help="the folder with the files")
+    branches.add_argument("out_dir", help="the folder for the tables and their quarantine")
+
+    for command in (experiment, branches):
+        command.add_argument("--prefix", default="", help="what the file names have before the table's name")
+        command.add_argument("--suffix", default=".csv", help="what the file names end in")
+    for command in (experiment, job):
+        command.add_argument("--forest-depth", type=int, default=FULL_DEPTH, help="how deep a random forest may grow")
     return parser
 
 

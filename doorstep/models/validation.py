@@ -2,25 +2,28 @@
 
 import datetime
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.concurrency import side_by_side
 from doorstep.functions import metrics
-from doorstep.models.classifiers import Classifier, Logistic
-from doorstep.models.training import predict, training_sets
+from doorstep.models.classifiers import FULL_DEPTH, Classifier, Forest, Logistic
+from doorstep.models.training import predict, training_set, training_sets
 from doorstep.models.trials import MEASUREMENT, FittedTrial, Trial, curve_trials, cv_trials, holdout_trials, run_trials
 from doorstep.operators.evaluation import f1_summary
 from doorstep.operators.features import model_frame, model_inputs, order_features, point_in_time_features
 from doorstep.operators.orders import delivery_labels
 from doorstep.operators.roc import model_comparison, roc_summary
-from doorstep.operators.sampling import stratified_split
+from doorstep.operators.sampling import stratified_split, training_orders
 from doorstep.schemas import DELIVERED, LABEL, PURCHASED, Tables
 from doorstep.workspace import materialize, small_table
 
 PENALTY_EXPONENTS = (-2, -1, 0, 1)
+DEPTH_LIMITS = (10, 20, FULL_DEPTH)
 
 
 def holdout_scores(frame: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
@@ -68,6 +71,38 @@ def learning_curve_table(measurements: DataFrame) -> DataFrame:
     )
 
 
+def depth_curve(frame: DataFrame, depths: Sequence[int] = DEPTH_LIMITS, forest: Forest = Forest()) -> DataFrame:
+    """The forest's size and its figures on each side of a split frame, with and without class weights, at each depth.
+
+    ``growth`` is ``full`` for ``FULL_DEPTH`` and ``depth_<n>`` otherwise.
+    """
+    frame = materialize(frame)
+    train = training_set(training_orders(frame))
+
+    def score(classifier: Forest) -> DataFrame:
+        model = classifier.fit(train)
+        trees = model.stages[-1]
+        names = {
+            "weighting": F.lit("balanced" if classifier.balanced else "none"),
+            "growth": F.lit("full" if classifier.depth == FULL_DEPTH else f"depth_{classifier.depth}"),
+            "deepest": F.lit(max(tree.depth for tree in trees.trees)),
+            "n_leaves": F.lit((trees.totalNumNodes + classifier.trees) // 2).cast("bigint"),
+        }
+        return materialize(predict(model, frame, "split", LABEL)).withColumns(names)
+
+    grid = product(sorted(depths, reverse=True), (True, False))
+    forests = [replace(forest, depth=depth, balanced=balanced) for depth, balanced in grid]
+    by = ["weighting", "growth", "split", "deepest", "n_leaves"]
+    return roc_summary(reduce(DataFrame.union, side_by_side(frame.sparkSession, score, forests)), by).select(
+        *by,
+        metrics.n_scored().alias("n_orders"),
+        metrics.support(0).alias("n_late"),
+        metrics.f1().alias("f1"),
+        metrics.recall(0).alias("late_recall"),
+        "roc_auc",
+    )
+
+
 def out_of_fold_scores(folded: DataFrame, classifier: Classifier) -> DataFrame:
     """Score every order of the frame with the fit that left its ``fold`` out."""
     scores = run_trials(materialize(folded), cv_trials({"candidate": classifier}), FittedTrial.scores)

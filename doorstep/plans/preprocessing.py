@@ -1,16 +1,18 @@
 """The features on their way into a model: what is learnt from the training orders, and what it does."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from doorstep.functions.times import month_start
 from doorstep.models.encoding import Encoding
 from doorstep.models.frames import folded_frame, split_frame
-from doorstep.operators import preprocessing, profiling, sampling
-from doorstep.operators.features import order_categories
+from doorstep.operators import drift, preprocessing, profiling, sampling
+from doorstep.operators.features import model_inputs, order_categories
 from doorstep.operators.orders import delivery_labels
 from doorstep.plans.features import MODEL_FRAME_SQL, order_features
 from doorstep.plans.sampling import STRATIFIED_FOLDS_SQL, STRATIFIED_SPLIT_SQL
-from doorstep.schemas import FEATURES, NUMERIC_FEATURES
-from doorstep.sources.parquet import read_feature_tables, read_tables
+from doorstep.schemas import FEATURES, NUMERIC_FEATURES, PURCHASED
+from doorstep.sources.parquet import read_feature_tables, read_table, read_tables
 from doorstep.workspace import materialize
 
 SPLIT_FRAME_SQL = f"""
@@ -159,3 +161,47 @@ SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value)
 FROM cells a JOIN cells b ON a.order_id = b.order_id AND a.feature < b.feature
 GROUP BY a.feature, b.feature
 """
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each purchase month has drifted from the training orders in every feature, to see when to retrain."""
+    labels = delivery_labels(read_table(spark, data_dir, "shop_orders"))
+    split = sampling.stratified_split(order_features(spark, data_dir), labels=labels)
+    dated = split.withColumn("purchase_month", month_start(F.col(PURCHASED)))
+    return drift.feature_drift(materialize(model_inputs(dated, "split", "purchase_month")))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH numbers AS MATERIALIZED ({NUMERIC_VALUES_SQL}),
+frame AS MATERIALIZED ({SPLIT_FRAME_SQL}),
+sorted AS (
+    SELECT feature, list(value ORDER BY value) AS known FROM numbers
+    WHERE split = 'train' AND value IS NOT NULL GROUP BY feature
+),
+binned AS MATERIALIZED (
+    SELECT feature, split, bin, date_trunc('month', order_purchase_timestamp)::DATE AS purchase_month
+    FROM (
+        SELECT order_id, feature, split, CASE WHEN value IS NOT NULL THEN len(list_filter(
+            range(1, 10), lambda k: value - known[(k * len(known) + 9) // 10] > 0.000001
+        )) END::VARCHAR AS bin
+        FROM numbers LEFT JOIN sorted USING (feature)
+        UNION ALL SELECT order_id, 'payment_type', split, payment_type FROM frame
+        UNION ALL SELECT order_id, 'customer_zip_code_prefix', split, customer_zip_code_prefix FROM frame
+    ) JOIN shop_orders USING (order_id)
+),
+months AS (
+    SELECT feature, purchase_month, count(*) AS n_orders, count(*) - count(bin) AS n_missing FROM binned GROUP BY ALL
+),
+bins AS (
+    SELECT feature, bin, count(*) FILTER (split = 'train') / (SELECT count(*) FROM frame WHERE split = 'train') AS share
+    FROM binned GROUP BY feature, bin
+),
+cells AS (SELECT feature, purchase_month, bin, count(*) AS n FROM binned GROUP BY ALL)
+SELECT feature, purchase_month, n_orders, n_missing, sum((p - q) * ln(p / q)) AS psi
+FROM (
+    SELECT m.*, greatest(coalesce(n, 0) / n_orders, 0.0001) AS p, greatest(share, 0.0001) AS q
+    FROM months m JOIN bins b USING (feature) LEFT JOIN cells c ON c.feature = m.feature
+        AND c.bin IS NOT DISTINCT FROM b.bin AND c.purchase_month IS NOT DISTINCT FROM m.purchase_month
+)
+GROUP BY ALL
+"""

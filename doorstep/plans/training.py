@@ -3,22 +3,26 @@
 Jobs that store something do so in ``out_dir``, by default a new folder in the shared one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.models import inspection, validation
-from doorstep.models.classifiers import Boosting, Classifier, Forest, Logistic, standard_classifiers
+from doorstep.models.classifiers import FULL_DEPTH, Boosting, Classifier, Forest, Logistic, standard_classifiers
 from doorstep.models.experiment import Experiment
 from doorstep.models.frames import curve_frame, folded_frame, split_frame
+from doorstep.models.promotion import ServingModel
 from doorstep.models.publishing import write_evaluation
 from doorstep.models.registry import ModelFolder
 from doorstep.models.training import TrainingSet, predict, training_set
-from doorstep.operators.features import model_inputs, open_order_features, point_in_time_features
-from doorstep.operators.sampling import held_out_orders, training_orders
+from doorstep.operators.features import model_frame, model_inputs, open_order_features, point_in_time_features
+from doorstep.operators.sampling import held_out_orders, stratified_split, training_orders
 from doorstep.schemas import Tables
-from doorstep.sources.parquet import read_feature_tables
+from doorstep.sources.parquet import read_feature_tables, read_table
 from doorstep.sources.reports import ReportFolder
 from doorstep.sources.stored import VersionedTable
+from doorstep.stores.features import FeatureStore
 from doorstep.workspace import materialize, new_folder
 
 FITS_IN_FIRST_INSTALMENT = 30
@@ -29,9 +33,11 @@ def train_evaluate_logistic(spark: SparkSession, data_dir: str, out_dir: str | N
     return _train_evaluate(spark, data_dir, out_dir, "logistic", Logistic())
 
 
-def train_evaluate_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_evaluate_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest_depth: int = FULL_DEPTH
+) -> DataFrame:
     """Train the balanced random forest, publish its evaluation and return the scored test orders."""
-    return _train_evaluate(spark, data_dir, out_dir, "forest", Forest())
+    return _train_evaluate(spark, data_dir, out_dir, "forest", Forest(depth=forest_depth))
 
 
 def train_evaluate_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,17 +45,26 @@ def train_evaluate_boosting(spark: SparkSession, data_dir: str, out_dir: str | N
     return _train_evaluate(spark, data_dir, out_dir, "boosting", Boosting())
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_models(spark: SparkSession, data_dir: str, forest_depth: int = FULL_DEPTH) -> DataFrame:
     """Five-fold cross-validated F1 of the three classifiers on the training orders."""
-    return validation.cross_validate(folded_frame(read_feature_tables(spark, data_dir)), standard_classifiers())
+    folded = folded_frame(read_feature_tables(spark, data_dir))
+    return validation.cross_validate(folded, standard_classifiers(forest_depth=forest_depth))
 
 
-def forest_learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forest_learning_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest_depth: int = FULL_DEPTH
+) -> DataFrame:
     """The unweighted forest's training and validation F1 at five amounts of training data, as published."""
-    curve = validation.learning_curve(curve_frame(read_feature_tables(spark, data_dir)), Forest(balanced=False))
-    folder = ReportFolder(spark, out_dir or new_folder(spark, "reports"))
-    folder.write_csv("learning_curve", curve)
-    return folder.read_csv("learning_curve", curve.schema)
+    frame, forest = curve_frame(read_feature_tables(spark, data_dir)), Forest(depth=forest_depth, balanced=False)
+    return _published("learning_curve", validation.learning_curve(frame, forest), out_dir)
+
+
+def forest_depth_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, depths: Sequence[int] = validation.DEPTH_LIMITS
+) -> DataFrame:
+    """What a depth limit costs the balanced and the unweighted forest on training and test orders, as published."""
+    frame = split_frame(read_feature_tables(spark, data_dir))
+    return _published("depth_curve", validation.depth_curve(frame, depths), out_dir)
 
 
 def resume_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,9 +104,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.logistic_coefficients(_training_set(read_feature_tables(spark, data_dir)))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, forest_depth: int = FULL_DEPTH) -> DataFrame:
     """The nineteen features ranked by their weight in the balanced random forest."""
-    return inspection.forest_feature_importance(_training_set(read_feature_tables(spark, data_dir)))
+    train = _training_set(read_feature_tables(spark, data_dir))
+    return inspection.forest_feature_importance(train, Forest(depth=forest_depth))
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +127,36 @@ def score_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scores.read()
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the logistic model as version 1, retrain it after the change feed as version 2, and serve the better.
+
+    Both are judged on the first split's test orders, with their refreshed features and labels. Version 2
+    learns from all other orders, the newly delivered ones included. Returns the stored comparison.
+    """
+    out_dir = out_dir or new_folder(spark, "promotion")
+    store = FeatureStore(spark, f"{out_dir}/features", read_feature_tables(spark, data_dir))
+    store.initialize()
+    original = materialize(stratified_split(model_frame(store.features.read(version=0))))
+    serving = ServingModel(spark, out_dir)
+    serving.propose(1, Logistic(), training_orders(original), held_out_orders(original))
+
+    store.refresh(read_table(spark, data_dir, "order_updates"))
+    sides = original.select("order_id", "split")
+    current = materialize(model_frame(store.read()).join(sides, "order_id", "left").fillna("train", ["split"]))
+    return serving.propose(2, Logistic(), training_orders(current), held_out_orders(current))
+
+
 def fit_scoring_model(tables: Tables) -> PipelineModel:
     """The model that scores open orders: the logistic regression, fitted on the training orders."""
     return Logistic().fit(_training_set(tables))
 
 
+def _published(name: str, table: DataFrame, out_dir: str | None) -> DataFrame:
+    folder = ReportFolder(table.sparkSession, out_dir or new_folder(table.sparkSession, "reports"))
+    folder.write_csv(name, table)
+    return folder.read_csv(name, table.schema)
+
+
 def _training_set(tables: Tables) -> TrainingSet:
     return training_set(materialize(training_orders(split_frame(tables))))
 

@@ -80,9 +80,9 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     counted = running_totals(lines.withColumn("split", F.col(SLICE)), ["file"], ["place"], amounts)
     before = F.col("running_hinges") - hinge
     record = F.when((before % 2 == 1) | (hinge == 1), -F.floor(before / 2)).otherwise(F.col("running_lines"))
-    in_order = F.sort_array(F.collect_list(F.struct("running_lines", "line")))["line"]
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("running_lines", "line")))["line"], "\n")
     return (
         counted.groupBy("file", record.alias("record"))
-        .agg(F.min("split").alias(SLICE), F.min("running_lines").alias("place"), F.array_join(in_order, "\n").alias("line"))
+        .agg(F.min("split").alias(SLICE), F.min("running_lines").alias("place"), whole.alias("line"))
         .drop("record")
     )

@@ -14,6 +14,7 @@ from doorstep.streaming.live import LiveTable, start
 # Outcomes compare by the update that set them, and one that no update has touched comes first.
 _OUTCOME = f"struct<changed_at: timestamp_ntz, update_id: bigint, delivery_month: date, {LABEL}: int>"
 _TALLIES = "map<struct<model: string, prediction: int>, bigint>"
+_LEDGER_SCHEMA = f"order_id string, outcome {_OUTCOME}, tallies {_TALLIES}"
 _QUALITY_SCHEMA = "model string, delivery_month date, tp bigint, fp bigint, fn bigint, tn bigint, f1 double"
 
 
@@ -29,7 +30,7 @@ def maintain_model_quality(
     contribute now.
     """
     spark = orders.sparkSession
-    ledger = KeyedTable(spark, f"{folder}/ledger", "order_id", f"order_id string, outcome {_OUTCOME}, tallies {_TALLIES}")
+    ledger = KeyedTable(spark, f"{folder}/ledger", "order_id", _LEDGER_SCHEMA)
     quality = VersionedTable(spark, f"{folder}/table", _QUALITY_SCHEMA)
     if ledger.version() < 0:
         outcome = _outcome(F.lit(None), F.lit(None)).alias("outcome")

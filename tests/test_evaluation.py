@@ -71,7 +71,8 @@ def test_a_published_evaluation_replaces_the_one_before(spark, tmp_path):
         f"mixed,0.625,0.75,0.6,{2 / 3},{11 / 15}",
     ]
     reports = tmp_path / "classification_reports"
-    assert sorted(reports.rglob("*.txt")) == [reports / f"model={name}/report.txt" for name in ("lucky", "mixed", "retired")]
+    models = ("lucky", "mixed", "retired")
+    assert sorted(reports.rglob("*.txt")) == [reports / f"model={name}/report.txt" for name in models]
     assert (reports / "model=mixed/report.txt").read_text() == REPORT
     assert (reports / "index.csv").read_text().split() == ["folder", "model=lucky", "model=mixed"]
     for current in (publishing.read_classification_reports(folder), folder.table("roc_points").read()):

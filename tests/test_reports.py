@@ -38,7 +38,11 @@ SHOP = {
         "customer_id customer_zip_code_prefix customer_state", ("ann", 1, "N"), ("bob", 3, None), ("idle", 9, "n")
     ),
     "sellers": rows_of(
-        "seller_id seller_zip_code_prefix seller_state", ("s1", 0, "N"), ("s2", 1, "N"), ("s3", 0, "N"), ("s4", None, None)
+        "seller_id seller_zip_code_prefix seller_state",
+        ("s1", 0, "N"),
+        ("s2", 1, "N"),
+        ("s3", 0, "N"),
+        ("s4", None, None),
     ),
     "geolocation": rows_of(
         "geolocation_zip_code_prefix geolocation_lat geolocation_lng", (0, 0, 0), (1, 0, 1), (3, 0, 2), (3, 0, 4)

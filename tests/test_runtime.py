@@ -6,8 +6,10 @@ import pytest
 
 from doorstep import cli
 from doorstep.concurrency import side_by_side
+from doorstep.models.classifiers import Forest, standard_classifiers
 from doorstep.plans.loading import MERGED_ORDERS_SQL
 from doorstep.plans.punctuality import ON_TIME_BY_PAYMENT_TYPE_SQL
+from doorstep.schemas import EXPORT_SCHEMAS
 from doorstep.sources.stored import VersionedTable
 from doorstep.workspace import new_folder, shared_folder
 from tests.helpers import assert_matches_sql
@@ -75,14 +77,21 @@ def test_the_job_command_stores_and_prints_its_result(spark, small_dir, tmp_path
 def test_the_experiment_command_passes_its_options_on(spark, monkeypatch):
     monkeypatch.setattr(cli, "run_experiment", Mock())
 
-    options = "--test-share 0.3 --seed 7 --fallback-dir old --file sellers=s.csv --resume"
-    cli.main(["experiment", "in", "out", *options.split()], spark)
+    options = "--test-share 0.3 --seed 7 --fallback-dir old --prefix my_ --file sellers=s.csv --forest-depth 12"
+    cli.main(["experiment", "in", "out", "--resume", *options.split()], spark)
 
+    names = {table: f"my_{table}.csv" for table in EXPORT_SCHEMAS} | {"sellers": "s.csv"}
+    classifiers = standard_classifiers(7) | {"forest": Forest(depth=12, seed=7)}
     cli.run_experiment.assert_called_once_with(
-        spark, "in", "out", 0.3, 7, fallback_dir="old", file_names={"sellers": "s.csv"}, resume=True
+        spark, "in", "out", 0.3, 7, fallback_dir="old", file_names=names, classifiers=classifiers, resume=True
     )
 
 
+def test_the_job_command_passes_the_forest_depth_on(spark, small_dir, tmp_path):
+    cli.main(["job", "training.forest_feature_importance", small_dir, str(tmp_path), "--forest-depth", "0"], spark)
+    assert {row.importance for row in VersionedTable(spark, str(tmp_path / "result")).read().collect()} == {0}
+
+
 def test_an_unknown_job_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["job", "features.nothing", "in", "out"])

@@ -34,6 +34,7 @@ STATEMENTS = {
     preprocessing.feature_vectors: preprocessing.FEATURE_VECTORS_SQL,
     preprocessing.feature_profile_by_label: preprocessing.FEATURE_PROFILE_BY_LABEL_SQL,
     preprocessing.feature_correlations: preprocessing.FEATURE_CORRELATIONS_SQL,
+    preprocessing.feature_drift_report: preprocessing.FEATURE_DRIFT_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
     evaluation.classification_report: evaluation.CLASSIFICATION_REPORT_SQL,
     evaluation.roc_auc: evaluation.ROC_AUC_SQL,

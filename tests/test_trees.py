@@ -1,9 +1,10 @@
-"""The forest and the boosted trees. These tests grow fewer trees than the standard ones, which take minutes."""
+"""The forest and the boosted trees. Most tests grow fewer trees than the standard ones, to save time."""
 
 import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from doorstep.models import inspection
 from doorstep.models.classifiers import Boosting, Forest, Logistic, standard_classifiers
@@ -11,6 +12,7 @@ from doorstep.models.frames import split_frame
 from doorstep.models.registry import ModelFolder
 from doorstep.models.training import predict, training_set
 from doorstep.operators.sampling import held_out_orders, training_orders
+from doorstep.plans import training
 from doorstep.schemas import FEATURES
 from doorstep.sources.parquet import read_feature_tables
 from doorstep.workspace import materialize
@@ -31,17 +33,27 @@ def train(frame):
 
 @pytest.fixture(scope="module")
 def late_zips(spark):
-    """Orders that are late exactly in two zip prefixes, one of each sign in the shared columns."""
+    """Orders that are late exactly in two zip prefixes."""
     rows = [
         {"order_id": str(n), ZIP: str(n % 7), "n_items": n % 2, "on_time": int(n % 7 not in (2, 5))} for n in range(140)
     ]
     return training_set(model_rows(spark, rows))
 
 
+@pytest.fixture(scope="module")
+def many_orders(spark):
+    """Too many orders for MLlib to look at all when it seeks thresholds. Twelve late ones have a zip to themselves."""
+    rows = [
+        {"order_id": str(n), ZIP: str(n % 101), "n_items": n % 10, "on_time": int(n % 10 > 0)} for n in range(25_000)
+    ]
+    rows += [{"order_id": f"r{n}", ZIP: f"rare{n}", "n_items": 5, "on_time": 0} for n in range(12)]
+    return training_set(materialize(model_rows(spark, rows)))
+
+
 def test_the_standard_settings():
     assert standard_classifiers(7) == {
         "logistic": Logistic(c=1, max_iterations=1000),
-        "forest": Forest(trees=200, depth=10, balanced=True, seed=7),
+        "forest": Forest(trees=200, depth=30, balanced=True, seed=7),
         "boosting": Boosting(trees=200, learning_rate=0.1, depth=3, seed=7),
     }
 
@@ -83,10 +95,53 @@ def test_trees_can_single_out_any_category_and_survive_storage(spark, late_zips,
     assert all(0 <= row.score <= 1 for row in predict(model, strange).collect())
 
 
-def test_the_forest_does_not_depend_on_the_layout_of_its_rows(late_zips):
-    reshuffled = training_set(late_zips.rows.orderBy(ZIP).repartition(5))
-    first, second = (predict(Forest(trees=5).fit(train), late_zips.rows) for train in (late_zips, reshuffled))
-    assert_same_rows(first, second)
+def test_every_rare_zip_of_a_large_set_can_be_split_off(many_orders):
+    rare = many_orders.rows.where(f"{ZIP} LIKE 'rare%'")
+    scored = predict(Boosting(trees=1, depth=13).fit(many_orders), rare).collect()
+    assert [row.prediction for row in scored] == [0] * 12
+
+
+def test_the_forest_depends_on_neither_the_cores_nor_the_layout_of_its_rows(many_orders, monkeypatch):
+    scores = []
+    for cores, rows in ((1, many_orders.rows), (16, many_orders.rows.orderBy(ZIP).repartition(5))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(predict(Forest(trees=5, depth=4).fit(training_set(rows)), many_orders.rows).collect())
+    assert_same_rows(*scores)
+
+
+def test_a_bound_on_the_rows_keeps_the_class_shares_and_every_order_is_still_scored(frame, train):
+    sample = train.sample(500, seed=1)
+    assert dict(sample.rows.groupBy("on_time").count().collect()) == sample.class_sizes
+    assert sample.size in (499, 500)
+    assert sample.class_sizes[0] / sample.size == pytest.approx(train.class_sizes[0] / train.size, abs=0.003)
+    assert not sample.rows.exceptAll(train.sample(500, seed=2).rows).isEmpty()
+
+    model = Forest(trees=30, depth=8, seed=1, max_rows=500).fit(train)
+    scored = predict(model, frame, "on_time").toPandas()
+    assert model.stages[-1].summary.predictions.count() == sample.size
+    assert len(scored) == frame.count()
+    assert pairwise_auc(scored.on_time, scored.score) > 0.7
+
+
+def test_the_depth_curve_job_grows_ever_larger_forests_that_catch_late_orders(spark, medium_dir, train, tmp_path):
+    curve = training.forest_depth_curve(spark, medium_dir, str(tmp_path)).toPandas().sort_values("growth")
+    assert len(curve) == 12
+    assert (curve.roc_auc > 0.7).all()
+    for _, rows in curve.query("split == 'train'").groupby("weighting"):
+        assert list(rows.growth) == ["depth_10", "depth_20", "full"]
+        assert list(rows.deepest) == [10, 20, 30]
+        assert set(zip(rows.n_orders, rows.n_late)) == {(train.size, train.class_sizes[0])}
+        assert (rows[["n_leaves", "late_recall"]].diff().dropna() >= [1, 0]).all(axis=None)
+        assert rows.roc_auc.iloc[2] > rows.roc_auc.iloc[0]
+        assert rows.late_recall.iloc[2] > max(rows.late_recall.iloc[0], 0.4)
+
+
+def test_the_learning_curve_job_shows_a_forest_that_learns_its_training_orders(spark, small_dir):
+    curve = training.forest_learning_curve(spark, small_dir).toPandas()
+    assert list(curve.step) == [1, 2, 3, 4, 5]
+    # Calling every order on time scores about 0.95 on both sides.
+    assert (curve.train_f1 > 0.99).all()
+    assert curve.valid_f1.between(0.9, 0.98).all()
 
 
 @pytest.mark.parametrize("label", [0, 1])
