@@ -4,6 +4,7 @@ Everything here is made of Spark's own functions, and only the n-gram counts are
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -110,16 +111,31 @@ def _mean_log_ratio(text: Column, log_ratios: list[int]) -> Column:
 
 
 def _repeated_words(held: Column) -> Column:
-    """Sorting brings equal runs of three words together, so a long text costs n log n and not n squared."""
+    """Sorting brings equal runs of three words together, so a long text costs n log n and not n squared.
 
-    def window(last: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(held[start], held[start + 1], last).alias("run"), start.alias("start"))
+    Numbers sort much faster than structs. So all runs are sorted as a short hash packed with their start,
+    and only the few that then have a twin are compared word for word.
+    """
+
+    def packed(last: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(held[start], held[start + 1], last).cast("bigint"), 32).bitwiseOR(start)
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(held, start + 1, 3), " ").alias("run"), start.alias("start"))
+
+    suspects = _twins(F.transform(F.slice(held, 3, F.size(held)), packed), lambda number: F.shiftright(number, 32))
+    repeats = _twins(F.transform(suspects, spelt_out), lambda item: item.run)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda item: F.sequence(item.start, item.start + 2)))))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``items`` that share their ``key`` with another. They must sort by that key first."""
 
-    def covered(ordered: Column) -> Column:
+    def in_order(ordered: Column) -> Column:
         def has_twin(item: Column, place: Column) -> Column:
-            return (item.run == F.get(ordered, place - 1).run) | (item.run == F.get(ordered, place + 1).run)
+            return key(item).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
 
-        places = F.transform(F.filter(ordered, has_twin), lambda item: F.sequence(item.start, item.start + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(F.transform(F.slice(held, 3, F.size(held)), window)), covered)
+    return let(F.sort_array(items), in_order)
