@@ -152,7 +152,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted_log_ratios(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000) -> list[int]:
     """Compare all of ``docs`` with at most ``max_trusted`` of those labelled as good, chosen by hash."""
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    good = labels.where(F.col("quality") == 1).select("doc_id")
     return fit_log_ratios(docs, with_texts(at_most(good, max_trusted), docs))
 
 

@@ -60,8 +60,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
     every document gets the smoothed share of good labels, which is a half if there are none.
     """
     known = labels.select("doc_id", "quality").where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    measured = with_texts(at_most(known.distinct(), max_rows), docs).withColumn("text", text_statistics("text"))
-    sample = materialize(at_most(measured.toDF("doc_id", "statistics", "label").distinct(), max_rows))
+    measured = with_texts(at_most(known, max_rows), docs).withColumn("text", text_statistics("text"))
+    sample = materialize(at_most(materialize(measured.toDF("doc_id", "statistics", "label").distinct()), max_rows))
     n_good, n_bad = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
     prior = math.log((n_good + 0.5) / (n_bad + 0.5))
     if not n_good or not n_bad:

@@ -1,14 +1,18 @@
 """Bounded, repeatable samples of labelled rows, to fit classifiers on."""
 
+import math
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.llm.expressions import uniform
+
 
 def at_most(rows: DataFrame, max_rows: int, key: str = "doc_id") -> DataFrame:
-    """The ``max_rows`` rows whose ``key`` has the lowest hash, in that order, however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(key), *rows.columns).limit(max_rows)
+    """Up to ``max_rows`` distinct rows whose ``key`` has the lowest hash, in that order, whatever the partitioning."""
+    rank = uniform(key)
+    return _thinned(rows, rank, max_rows).distinct().orderBy(rank, *rows.columns).limit(max_rows)
 
 
 def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
@@ -19,13 +23,18 @@ def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
 def within_budget(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Rows in the order of their hashes, for as long as their number and their bytes of ``text`` stay in bounds.
 
-    A text that would take over a tenth of ``max_bytes`` is passed over, so that it cannot end the sample early.
+    A repeated row counts once, and a text that would take over a tenth of ``max_bytes`` is passed over, so
+    that neither can end the sample early.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
-    rank = F.xxhash64(*rows.columns)
-    rows = rows.where(size <= max_bytes // 10)
-    head = rows.select(rank.alias("rank"), size.alias("size")).orderBy("rank").limit(max_rows + 1).collect()
+    size, rank = F.coalesce(F.octet_length("text"), F.lit(0)), uniform(*rows.columns)
+    rows = _thinned(rows, rank, max_rows).where(size <= max_bytes // 10)
+    head = rows.select(rank.alias("rank"), size.alias("size")).distinct().orderBy("rank").limit(max_rows + 1).collect()
     for taken, total in enumerate(accumulate(row.size for row in head)):
         if taken == max_rows or total > max_bytes:
-            return rows.where(rank < head[taken].rank)
-    return rows
+            return rows.where(rank < head[taken].rank).distinct()
+    return rows.distinct()
+
+
+def _thinned(rows: DataFrame, rank: Column, max_rows: int) -> DataFrame:
+    """A few more than the ``max_rows`` lowest. A bare limit would gather that many from every partition in one place."""
+    return rows.where(rank < (max_rows + 6 * math.sqrt(max_rows) + 20) / max(rows.count(), 1))

@@ -45,7 +45,7 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, rounds: int = 30,
     A training URL gets its suffix statistics from the other folds, so that it never sees its own label.
     Rows with a null are ignored. With one class the model gives that class, and with no rows it allows.
     """
-    usable = labelled.select("url", F.col("blocked").cast("int")).dropna().distinct()
+    usable = labelled.select("url", F.col("blocked").cast("int")).dropna()
     sample = materialize(at_most(usable, max_rows, "url").withColumn("fold", F.pmod(F.hash("url"), F.lit(_FOLDS))))
     base_rate = sample.agg(F.avg("blocked")).first()[0] or 0.0
     per_fold = (
