@@ -24,6 +24,8 @@ _SENTENCE_BIAS = -10.0
 _SOME_EVIDENCE, _CLEAR_EVIDENCE = 10.83, 23.93
 # What a unit of weight costs such terms, in nats. No single document can pay more than 1.
 _SOME_PENALTY, _CLEAR_PENALTY = 1.5, 0.05
+# How many times as often toxic documents must hold a term. Common words differ significantly too, but not by this much.
+_MIN_LIFT = 3
 _STEPS, _STEP_SIZE = 400, 0.2
 
 
@@ -49,9 +51,10 @@ def fit_toxicity(
     Null labels and labels without a document are ignored. Without both classes there are no terms, and
     every text scores the smoothed share of toxic labels, which is 0.1 if there are none.
     """
-    known = labels.select("doc_id", "toxic").where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).distinct()
+    known = labels.select("doc_id", "toxic").where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     clean, toxic = (at_most(known.where(F.col("toxic") == label), max_rows // 2) for label in (0, 1))
-    sample = within_budget(materialize(with_texts(clean.union(toxic), docs).distinct()), max_rows, max_bytes)
+    chosen = materialize(with_texts(clean.union(toxic), docs).distinct())
+    sample = materialize(within_budget(chosen, max_rows, max_bytes))
     (all_clean, all_toxic), (n_clean, n_toxic) = _class_sizes(known), _class_sizes(sample)
     if not n_clean or not n_toxic:
         return SentenceModel(np.zeros(0, np.int64), np.zeros(0), (n_toxic + 0.1) / (n_clean + n_toxic + 1))
@@ -116,7 +119,7 @@ def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
         surprise(held, size * rate) + surprise(size - held, size * (1 - rate))
         for held, size in ((clean, n_clean), (toxic, n_toxic))
     )
-    telling = counts.where((toxic > n_toxic * rate) & (evidence >= _SOME_EVIDENCE))
+    telling = counts.where((toxic / n_toxic >= _MIN_LIFT * clean / n_clean) & (evidence >= _SOME_EVIDENCE))
     return telling.withColumn("is_clear", evidence >= _CLEAR_EVIDENCE).orderBy(evidence.desc(), "term")
 
 
