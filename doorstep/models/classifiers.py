@@ -21,11 +21,12 @@ from doorstep.workspace import materialize
 
 # The deepest that MLlib grows a tree.
 FULL_DEPTH = 30
-# Into how many ranges the trees cut each numeric feature.
-TREE_BINS = 64
-# MLlib's trees hold four bytes per order and input. At 15,000 zip prefixes, a fit on this many orders takes 12 GB
-# across the cluster, and a task 210 MB.
-MAX_TREE_ROWS = 200_000
+# Into how many ranges the trees cut each input.
+TREE_BINS = 512
+# MLlib seeks its thresholds in a sample of bins squared orders, and a zip that is not in it could never be split off.
+# Up to this many orders it samples nothing. It holds four bytes per order and input, so at 15,000 zip prefixes such a
+# fit takes 16 GB across the cluster, and a task 210 MB.
+MAX_TREE_ROWS = TREE_BINS**2
 _TREE_ROWS_PER_TASK = 3_500
 PARALLEL_TREE_FITS = 6
 
@@ -96,7 +97,7 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        return _fit_trees(estimator, train.sample(self.max_rows, self.seed), self.balanced)
+        return _fit_trees(estimator, train, self.max_rows, self.balanced)
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ class Boosting:
         estimator = BoostingEstimator(
             maxIter=self.trees, stepSize=self.learning_rate, maxDepth=self.depth, lossType="logistic", seed=self.seed
         )
-        return _fit_trees(estimator, train.sample(self.max_rows, self.seed), balanced=False)
+        return _fit_trees(estimator, train, self.max_rows, balanced=False)
 
 
 def standard_classifiers(seed: int = SEED, forest_depth: int = FULL_DEPTH) -> dict[str, Classifier]:
@@ -125,26 +126,18 @@ def standard_classifiers(seed: int = SEED, forest_depth: int = FULL_DEPTH) -> di
     return {"boosting": Boosting(seed=seed), "forest": Forest(depth=forest_depth, seed=seed), "logistic": Logistic()}
 
 
-def _fit_trees(estimator: ForestEstimator | BoostingEstimator, train: TrainingSet, balanced: bool) -> PipelineModel:
-    stages = train.encoding.tree_stages()
-    estimator.setParams(labelCol=LABEL, maxBins=TREE_BINS)
-    vectors = labelled_vectors(train.spread(_TREE_ROWS_PER_TASK), stages)
+def _fit_trees(
+    estimator: ForestEstimator | BoostingEstimator, train: TrainingSet, max_rows: int, balanced: bool
+) -> PipelineModel:
+    stages, sample = train.encoding.tree_stages(), train.sample(max_rows, estimator.getSeed())
+    estimator.setParams(labelCol=LABEL, maxBins=max(TREE_BINS, math.ceil(math.sqrt(max_rows))))
+    vectors = labelled_vectors(sample.spread(_TREE_ROWS_PER_TASK), stages)
     if balanced:
         estimator.setWeightCol("weight")
-        vectors = vectors.withColumn("weight", train.balanced_weight())
-    described = materialize(vectors).withMetadata(VECTOR, _binary_indicators(train))
+        vectors = vectors.withColumn("weight", sample.balanced_weight())
+    vectors = materialize(vectors)
     with _tree_fits:
-        return PipelineModel([*stages, estimator.fit(described)])
-
-
-def _binary_indicators(train: TrainingSet) -> dict:
-    """Tell MLlib which inputs are 0 or 1. It would else seek their thresholds in a sample, which misses rare zips.
-
-    It refuses this for a single order, which leaves nothing to split anyway.
-    """
-    n_inputs = len(train.encoding.input_names())
-    binary = [{"idx": index} for index in range(len(train.encoding.scalings), n_inputs) if train.size > 1]
-    return {"ml_attr": {"attrs": {"binary": binary}, "num_attrs": n_inputs} if binary else {}}
+        return PipelineModel([*stages, estimator.fit(vectors)])
 
 
 def _half_mirrored(vectors: DataFrame, train: TrainingSet) -> DataFrame:

@@ -34,13 +34,13 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    files = _survey(lines)
+    files = _file_summaries(lines)
     for file in files:
         if file.n_hinges % 2:
             raise ValueError(f"{file.file} has a quote that is never closed")
     if any(file.n_hinges for file in files):
         lines = materialize(_rejoined(lines))
-        files = _survey(lines)
+        files = _file_summaries(lines)
     return CsvRecords(_records(lines).select("file", "record"), files)
 
 
@@ -57,7 +57,7 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(~line.isin("", "\r")).withColumn("record", record)
 
 
-def _survey(lines: DataFrame) -> list[Row]:
+def _file_summaries(lines: DataFrame) -> list[Row]:
     """A row per file, which is no more than Spark's own listing of them holds."""
     files = (
         _records(lines)

@@ -42,7 +42,7 @@ def late_zips(spark):
 
 @pytest.fixture(scope="module")
 def many_orders(spark):
-    """Too many orders for MLlib to look at all when it seeks thresholds. Twelve late ones have a zip to themselves."""
+    """More orders than MLlib looks at for its thresholds by default. Twelve late ones have a zip to themselves."""
     rows = [
         {"order_id": str(n), ZIP: str(n % 101), "n_items": n % 10, "on_time": int(n % 10 > 0)} for n in range(25_000)
     ]
@@ -123,6 +123,20 @@ def test_a_bound_on_the_rows_keeps_the_class_shares_and_every_order_is_still_sco
     assert pairwise_auc(scored.on_time, scored.score) > 0.7
 
 
+def test_a_fitted_ensemble_wraps_its_trees_only_on_demand(late_zips):
+    forest = Forest(trees=3).fit(late_zips).stages[-1]
+    assert "trees" not in vars(forest)
+    assert len(forest.trees) == 3
+
+
+def test_the_forest_job_scores_every_test_order_and_publishes_its_report(spark, medium_dir, frame, tmp_path):
+    scored = training.train_evaluate_forest(spark, medium_dir, str(tmp_path)).toPandas()
+    assert sorted(scored.order_id) == sorted(row.order_id for row in held_out_orders(frame).collect())
+    assert pairwise_auc(scored.on_time, scored.score) > 0.8
+    assert set(scored.prediction) == {0, 1}
+    assert (tmp_path / "classification_reports/model=forest/report.txt").exists()
+
+
 def test_the_depth_curve_job_grows_ever_larger_forests_that_catch_late_orders(spark, medium_dir, train, tmp_path):
     curve = training.forest_depth_curve(spark, medium_dir, str(tmp_path)).toPandas().sort_values("growth")
     assert len(curve) == 12
