@@ -1,9 +1,12 @@
 """Connected components of a graph that is given as a table of links."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import lookup
+from doorstep.sources.stored import scratch_table
 from doorstep.workspace import materialize
 
 
@@ -15,19 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrink by a factor per step, and a star of any size is gone after two. No task sees a whole
     component or all neighbours of a node.
     """
-    edges, steps = _both_ways(links), []
-    while not edges.isEmpty():
-        around = edges.select("node", F.explode(F.array("node", "other")).alias("near"))
-        leaders = materialize(around.groupBy("node").agg(F.min_by("near", F.xxhash64("near")).alias("component")))
-        steps.append(leaders)
-        one_way = edges.where(F.col("node") < F.col("other"))
-        edges = _both_ways(_merge_and_turn(_merge_and_turn(one_way, leaders), leaders))
-
-    components = steps.pop() if steps else edges.toDF("node", "component")
-    for leaders in reversed(steps):
-        merged = lookup(leaders, components.toDF("component", "merged"), "component")
-        components = merged.select("node", F.coalesce("merged", "component").alias("component"))
-    return components
+    with ExitStack() as tables:
+        # A checkpoint inherits its plan's size estimate, which each step's joins would cube until planning stalls.
+        def stored(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(scratch_table(links.sparkSession, rows))
+
+        edges, steps = stored(_both_ways(links)), []
+        while not edges.isEmpty():
+            around = edges.select("node", F.explode(F.array("node", "other")).alias("near"))
+            leaders = stored(around.groupBy("node").agg(F.min_by("near", F.xxhash64("near")).alias("component")))
+            steps.append(leaders)
+            one_way = edges.where(F.col("node") < F.col("other"))
+            edges = stored(_both_ways(_merge_and_turn(_merge_and_turn(one_way, leaders), leaders)))
+
+        components = steps.pop() if steps else edges.toDF("node", "component")
+        for leaders in reversed(steps):
+            merged = lookup(leaders, components.toDF("component", "merged"), "component")
+            components = merged.select("node", F.coalesce("merged", "component").alias("component"))
+        return materialize(components)
 
 
 def _merge_and_turn(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -36,4 +44,4 @@ def _merge_and_turn(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _both_ways(links: DataFrame) -> DataFrame:
     forth, back = F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return materialize(links.where(F.col("node") != F.col("other")).select(F.inline(F.array(forth, back))).distinct())
+    return links.where(F.col("node") != F.col("other")).select(F.inline(F.array(forth, back))).distinct()

@@ -20,11 +20,12 @@ from doorstep.llm.components import connected_components
 from doorstep.operators.joins import lookup, matching
 from doorstep.workspace import materialize
 
+MISS_RATE = 1e-5
 SMALL_BUCKET = 8
 
 
 def near_duplicate_groups(
-    docs: DataFrame, percent: int = 80, width: int = 5, miss_rate: float = 1e-5, small_bucket: int = SMALL_BUCKET
+    docs: DataFrame, percent: int = 80, width: int = 5, miss_rate: float = MISS_RATE, small_bucket: int = SMALL_BUCKET
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -38,6 +39,21 @@ def near_duplicate_groups(
     kept and has a null ``component_id``. Rows that repeat a ``doc_id`` each get their own result row.
     Texts are read whole, other columns are ignored, and an empty table gives an empty result.
     """
+    return _groups(docs, percent, width, miss_rate, small_bucket).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Of the rows that repeat both id and text, one stays. They are combined before the shuffle.
+    """
+    key = ["doc_id", "text_hash"]
+    dropped = _groups(docs, percent, width, MISS_RATE, SMALL_BUCKET).where(~F.col("kept"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(key).join(dropped.select(key).distinct(), key, "left_anti").select("row.*")
+
+
+def _groups(docs: DataFrame, percent: int, width: int, miss_rate: float, small_bucket: int) -> DataFrame:
     if not 0 < percent <= 100 or not 0 < miss_rate < 1:
         raise ValueError("percent must be from 1 to 100, and miss_rate between 0 and 1")
     texts = docs.select("doc_id", "text")
@@ -62,17 +78,9 @@ def near_duplicate_groups(
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     named = lookup(linked, smallest, "component").select("digest", "smallest")
     names = nodes.join(named, "digest", "left").select("digest", F.coalesce("smallest", "doc_id").alias("name"))
-    component_id = F.coalesce("name", "doc_id")
-    return lookup(sketches, names, "digest").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is kept, with all their columns. A repeated row stays once."""
-    groups = near_duplicate_groups(docs, percent, width)
-    dropped = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    grouped = lookup(sketches, names, "digest").withColumn("component_id", F.coalesce("name", "doc_id"))
+    kept = F.equal_null("doc_id", "component_id").alias("kept")
+    return grouped.select("doc_id", "n_shingles", "component_id", kept, "text_hash")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -94,7 +102,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The candidates' full sets. Making them again is cheaper than storing every document's, which outweigh the text."""
+    """The candidates' full sets. Making them again is cheaper than storing all sets, which outweigh the texts."""
     return (
         lookup(texts, candidates.select("doc_id", "text_hash", "node"), "doc_id", "inner")
         .where(F.xxhash64("text") == F.col("text_hash"))
@@ -112,7 +120,7 @@ def _links(buckets: DataFrame, sets: DataFrame, percent: int, small_bucket: int)
 
     pivots = mates.groupBy("node").agg(F.min("other").alias("other")).union(crowds.pivot_pairs(heads))
     tried = materialize(_compare(_one_way(pivots).distinct(), sets, percent))
-    groups = materialize(connected_components(tried.where("linked")))
+    groups = connected_components(tried.where("linked"))
 
     def grouped(rows: DataFrame, key: str, name: str) -> DataFrame:
         return lookup(rows, groups.toDF(key, name), key).withColumn(name, F.coalesce(name, key))
