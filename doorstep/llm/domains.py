@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.expressions import constant, let, words
 from doorstep.llm.samples import within_budget
-from doorstep.workspace import materialize
 
 UNLABELLED = "unlabelled"
-_SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
@@ -24,14 +22,19 @@ class DomainModel:
 
 
 def fit_domain_model(
-    labelled: DataFrame, max_rows: int = 20_000, max_bytes: int = 32 * 2**20, n_buckets: int = 2**13, max_domains: int = 64
+    labelled: DataFrame,
+    max_rows: int = 20_000,
+    max_bytes: int = 32 * 2**20,
+    n_buckets: int = 2**13,
+    max_domains: int = 64,
 ) -> DomainModel:
     """Fit on at most ``max_rows`` rows and ``max_bytes`` of ``labelled`` (``text``, ``domain``), chosen by hash.
 
-    Rows with a null are ignored. Without any rows there is the one domain ``unlabelled``. More than
+    Rows without a domain are ignored. Without any rows there is the one domain ``unlabelled``. More than
     ``max_domains`` different labels are an error.
     """
-    sample = materialize(within_budget(labelled.select("text", F.col("domain").cast("string")).dropna(), max_rows, max_bytes))
+    usable = labelled.select("text", F.col("domain").cast("string")).dropna(subset=["domain"])
+    sample = within_budget(usable, max_rows, max_bytes)
     sizes = dict(sample.groupBy("domain").count().collect()) or {UNLABELLED: 1}
     if len(sizes) > max_domains:
         raise ValueError(f"The labels name more than {max_domains} domains")
@@ -40,12 +43,12 @@ def fit_domain_model(
     for domain, bucket, count in held.groupBy("domain", _bucket(F.col("word"), n_buckets)).count().collect():
         counts[domain][bucket] = count
 
-    pooled = [1 + sum(column) for column in zip(*counts.values())]
+    pooled = [sum(column) for column in zip(*counts.values())]
 
     def log_ratios(own: list[int]) -> list[float]:
-        """Against the pooled shares, with which each domain's are mixed, so that an unseen word favours none."""
-        scale = (1 - _SMOOTHING) * sum(pooled) / max(sum(own), 1)
-        return [round(math.log(_SMOOTHING + scale * count / total), 3) for count, total in zip(own, pooled)]
+        """Each bucket gets one made-up word, shared out by the domains' sizes, so an unseen word favours none."""
+        part = (sum(own) + 1) / (sum(pooled) + len(counts))
+        return [round(math.log((count / part + 1) / (total + 1)), 3) for count, total in zip(own, pooled)]
 
     priors = [math.log(sizes[domain] / sum(sizes.values())) for domain in counts]
     return DomainModel(list(counts), priors, [log_ratios(own) for own in counts.values()])
@@ -75,4 +78,7 @@ def _bucket(word: Column, n_buckets: int) -> Column:
 
 
 def _softmax(scores: Column) -> Column:
-    return F.transform(scores, lambda own: 1 / F.aggregate(scores, F.lit(0.0), lambda sum_, other: sum_ + F.exp(other - own)))
+    def chance(own: Column) -> Column:
+        return 1 / F.aggregate(scores, F.lit(0.0), lambda sum_, other: sum_ + F.exp(other - own))
+
+    return F.transform(scores, chance)

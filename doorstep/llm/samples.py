@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.expressions import uniform
+from doorstep.workspace import materialize
 
 
 def at_most(rows: DataFrame, max_rows: int, key: str = "doc_id") -> DataFrame:
@@ -24,17 +25,17 @@ def within_budget(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Rows in the order of their hashes, for as long as their number and their bytes of ``text`` stay in bounds.
 
     A repeated row counts once, and a text that would take over a tenth of ``max_bytes`` is passed over, so
-    that neither can end the sample early.
+    that neither can end the sample early. The sample is stored, so using it reads ``rows`` no more.
     """
     size, rank = F.coalesce(F.octet_length("text"), F.lit(0)), uniform(*rows.columns)
-    rows = _thinned(rows, rank, max_rows).where(size <= max_bytes // 10)
-    head = rows.select(rank.alias("rank"), size.alias("size")).distinct().orderBy("rank").limit(max_rows + 1).collect()
+    rows = materialize(_thinned(rows, rank, max_rows).where(size <= max_bytes // 10).distinct())
+    head = rows.select(rank.alias("rank"), size.alias("size")).orderBy("rank").limit(max_rows + 1).collect()
     for taken, total in enumerate(accumulate(row.size for row in head)):
         if taken == max_rows or total > max_bytes:
-            return rows.where(rank < head[taken].rank).distinct()
-    return rows.distinct()
+            return rows.where(rank < head[taken].rank)
+    return rows
 
 
 def _thinned(rows: DataFrame, rank: Column, max_rows: int) -> DataFrame:
-    """A few more than the ``max_rows`` lowest. A bare limit would gather that many from every partition in one place."""
+    """A few more than the ``max_rows`` lowest. A bare limit would gather that many from every partition."""
     return rows.where(rank < (max_rows + 6 * math.sqrt(max_rows) + 20) / max(rows.count(), 1))

@@ -54,7 +54,7 @@ def fit_toxicity(
     known = labels.select("doc_id", "toxic").where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     clean, toxic = (at_most(known.where(F.col("toxic") == label), max_rows // 2) for label in (0, 1))
     chosen = materialize(with_texts(clean.union(toxic), docs).distinct())
-    sample = materialize(within_budget(chosen, max_rows, max_bytes))
+    sample = within_budget(chosen, max_rows, max_bytes)
     (all_clean, all_toxic), (n_clean, n_toxic) = _class_sizes(known), _class_sizes(sample)
     if not n_clean or not n_toxic:
         return SentenceModel(np.zeros(0, np.int64), np.zeros(0), (n_toxic + 0.1) / (n_clean + n_toxic + 1))
@@ -78,7 +78,8 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, sentence_threshold: fl
     ``sentences`` has the ``start``, ``end`` and ``score`` of those that reach ``sentence_threshold``, from
     first to last word, in code points from 0, the end excluded. A sentence without a weighted term scores
     0, so length alone never raises a score, and a null or empty text scores the model's leak. Each row is
-    handled on its own, so ids may repeat or be null, and other columns are ignored.
+    handled on its own, so ids may repeat or be null, other columns are ignored, and an empty table gives an
+    empty result.
     """
 
     def assess(texts: list[bytes]) -> list[tuple]:
