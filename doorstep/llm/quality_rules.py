@@ -31,7 +31,7 @@ class Limits:
     min_log_ratio: float = math.log(0.8)
 
 
-def fit_log_ratios(raw: DataFrame, trusted: DataFrame, n_buckets: int = 2**15, prior: float = 5.0) -> list[int]:
+def fit_log_ratios(raw: DataFrame, trusted: DataFrame, n_buckets: int = 2**13, prior: float = 2.0) -> list[int]:
     """For each bucket of hashed tokens and token pairs, the log of its share in ``trusted`` over that in ``raw``.
 
     Both are tables with a ``text`` and are counted whole. The trusted shares are smoothed towards the raw
@@ -65,7 +65,7 @@ def judge_quality(docs: DataFrame, log_ratios: list[int], limits: Limits = Limit
     A document right at a limit passes it.
 
     Texts are read whole. A null or empty one has 0 of everything and fails. Each row is judged on its
-    own, so ids may repeat or be null, and other columns are ignored.
+    own, so ids may repeat or be null, other columns are ignored, and an empty table gives an empty result.
     """
     return docs.select("doc_id", fields(_assessment(F.col("text"), log_ratios, limits)))
 
@@ -126,7 +126,8 @@ def _repeated_words(held: Column) -> Column:
 
     suspects = _twins(F.transform(F.slice(held, 3, F.size(held)), packed), lambda number: F.shiftright(number, 32))
     repeats = _twins(F.transform(suspects, spelt_out), lambda item: item.run)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, lambda item: F.sequence(item.start, item.start + 2)))))
+    places = F.transform(repeats, lambda item: F.sequence(item.start, item.start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def _twins(items: Column, key: Callable[[Column], Column]) -> Column:

@@ -79,9 +79,11 @@ def test_without_trusted_text_only_the_counts_decide(odd_docs, no_docs):
     assert set(fit_log_ratios(odd_docs, no_docs)) == {0}
 
 
-def test_the_job_matches_its_statement_and_the_labels(spark, medium_dir):
-    verdicts = by_id(jobs.quality_verdicts(spark, medium_dir))
-    assert_same_rows([row[:7] for row in verdicts.values()], run_sql(medium_dir, jobs.QUALITY_COUNTS_SQL))
-    judged = [(verdicts[label["doc_id"]], label["quality"]) for label in read_rows(medium_dir, "labels")]
+@pytest.mark.parametrize("sample", ["small_dir", "medium_dir"])
+def test_the_job_matches_its_statement_and_the_labels(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    verdicts = by_id(jobs.quality_verdicts(spark, data_dir))
+    assert_same_rows([row[:7] for row in verdicts.values()], run_sql(data_dir, jobs.QUALITY_COUNTS_SQL))
+    judged = [(verdicts[label["doc_id"]], label["quality"]) for label in read_rows(data_dir, "labels")]
     agreed = [row.kept == quality for row, quality in judged if not row.base_failed]
     assert sum(agreed) > 0.98 * len(agreed)
