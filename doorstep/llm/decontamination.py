@@ -55,14 +55,15 @@ class Matching:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """``doc_id``, ``contaminated`` and ``matches`` for each row of ``docs``, against ``benchmark`` (``item_id``, ``text``).
+    """``doc_id``, ``contaminated`` and ``matches`` for each row of ``docs`` (``doc_id``, ``text``).
 
-    There is one match for each passage that occurs: its item, its number in the item, the fewest ``edits``
-    and the span of the first occurrence with that few, in code points from 0, the end excluded.
+    There is one match for each passage of ``benchmark`` (``item_id``, ``text``) that occurs: its item, its number
+    in the item, the fewest ``edits`` and the span of the first occurrence with that few, in code points from 0,
+    the end excluded.
 
     Texts are read whole. A null or empty text or item matches nothing, and with an empty benchmark all
     documents are clean. Repeated items count once. Each document is handled on its own, so ids may repeat
-    or be null, and other columns are ignored.
+    or be null, other columns are ignored, and an empty table gives an empty result.
     """
     in_last_block, earlier = _search_blocks(docs, benchmark, matching)
     found = docs.select("doc_id", F.md5("text").alias("text_hash"), in_last_block.alias("matches"))
@@ -86,16 +87,18 @@ def _search_blocks(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     Each earlier block takes its own pass over the documents, so no process ever holds two blocks.
     """
     context = docs.sparkSession.sparkContext
-    rows = benchmark.select("item_id", F.col("text").cast("binary")).dropna(subset=["text"]).distinct()
-    items, size, passes = [], 0, []
+    rows = benchmark.select("item_id", F.col("text").cast("binary")).dropna(subset=["text"])
+    items, size, passes = set(), 0, []
     for item_id, text in rows.toLocalIterator():
+        if (item_id, bytes(text)) in items:
+            continue
         if items and size + len(text) > matching.block_bytes:
             block = context.broadcast(_indexes(items, matching))
             hits = docs.select(F.md5("text").alias("text_hash"), F.explode(_search(block)).alias("match"))
             passes.append(materialize(hits.distinct()))
             block.destroy()
-            items, size = [], 0
-        items.append((item_id, bytes(text)))
+            items, size = set(), 0
+        items.add((item_id, bytes(text)))
         size += len(text)
     last = _search(context.broadcast(_indexes(items, matching)))
     if not passes:
@@ -121,7 +124,7 @@ class _Passage(NamedTuple):
     budget: int
 
 
-def _indexes(items: list[tuple[int, bytes]], matching: Matching) -> list[dict]:
+def _indexes(items: set[tuple[int, bytes]], matching: Matching) -> list[dict]:
     """An index per q-gram length. Each passage takes the longest q for which the lemma still demands a few grams."""
     spelling = spell([text for _, text in items])
     by_length: dict[int, list[_Passage]] = {}

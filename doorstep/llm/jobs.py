@@ -1,4 +1,4 @@
-"""The corpus operators as ready-made jobs over a folder of tables, and the DuckDB statements that the tests hold them to."""
+"""The corpus operators as ready-made jobs over a folder of tables, and DuckDB statements to test them against."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -71,7 +71,7 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     The prediction is the prototype with the highest cosine, the alphabetically first on a tie, and the
     score is that cosine, or 0 if it is negative. A text that is null or has no letter is ``und`` with score
     0, as is every text if there are no prototypes. Each row is handled on its own, so ids may repeat or be
-    null, and other columns are ignored.
+    null, other columns are ignored, and an empty table gives an empty result.
     """
 
     def nearest(texts: list[bytes]) -> list[tuple[str, float]]:

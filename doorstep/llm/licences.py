@@ -66,9 +66,9 @@ def fit_licence_model(
 
     weights, intercepts = _fit_weights(examples.where(~held_out), vocabulary, penalty)
     model = LicenceModel(families, vocabulary, weights, intercepts, pairs)
-    margin = let(_log_odds(F.col("slots"), model), _log_sum)
-    margins = examples.where(held_out).select(F.sign("label").alias("label"), array_to_vector(F.array(margin)).alias("x"))
-    platt = LogisticRegression(featuresCol="x", regParam=penalty).fit(margins)
+    margin = array_to_vector(F.array(let(_log_odds(F.col("slots"), model), _log_sum)))
+    margins = examples.where(held_out).select(F.sign("label"), margin).toDF("label", "features")
+    platt = LogisticRegression(regParam=penalty).fit(margins)
     return replace(model, calibration=(float(platt.coefficients[0]), platt.intercept))
 
 
@@ -84,7 +84,7 @@ def scan_licences(
     and ``licence`` is the most probable of them, the earliest on a tie, or ``unknown``.
 
     Texts are read whole; a null or empty one has no findings. Each row is handled on its own, so ids may
-    repeat or be null, and other columns are ignored.
+    repeat or be null, other columns are ignored, and an empty table gives an empty result.
     """
 
     def finding(paragraph: Column, number: Column) -> Column:
@@ -159,8 +159,9 @@ def _similarity(tokens: Column, templates: Column) -> Column:
 
 
 def _inline(spark: SparkSession, labelled: list[tuple[int, str]]) -> DataFrame:
-    rows = constant([{"label": label, "text": text} for label, text in labelled], "array<struct<label: int, text: string>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(rows)).select("label", _tokens(F.col("text")).alias("tokens"))
+    records = [{"label": label, "text": text} for label, text in labelled]
+    rows = F.inline(constant(records, "array<struct<label: int, text: string>>"))
+    return spark.range(1, numPartitions=1).select(rows).select("label", _tokens(F.col("text")).alias("tokens"))
 
 
 def _variants(examples: DataFrame) -> DataFrame:
@@ -176,9 +177,9 @@ def _variants(examples: DataFrame) -> DataFrame:
 
 def _one_paragraph_each(docs: DataFrame, max_rows: int) -> DataFrame:
     lot = F.xxhash64("text")
-    paragraph = let(F.split("text", "\n"), lambda held: held[F.pmod(lot, F.size(held)).cast("int")])
-    chosen = at_most(docs.where(F.col("text").isNotNull()).select(lot.alias("lot"), paragraph.alias("text")), max_rows, "lot")
-    return chosen.select(F.lit(0).alias("label"), _tokens(F.col("text")).alias("tokens"), uniform("text", "lot").alias("draw"))
+    paragraph = let(F.split(or_empty("text"), "\n"), lambda held: held[F.pmod(lot, F.size(held)).cast("int")])
+    chosen = at_most(docs.select(lot, paragraph).toDF("lot", "text"), max_rows, "lot")
+    return chosen.select(F.lit(0), _tokens(F.col("text")), uniform("text", "lot")).toDF("label", "tokens", "draw")
 
 
 def _fit_weights(examples: DataFrame, vocabulary: list[int], penalty: float) -> tuple[list[list[float]], list[float]]:

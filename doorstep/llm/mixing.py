@@ -65,7 +65,8 @@ def mixing_rates(
     """
     members = materialize(docs.select("doc_id", "source", _row_key().alias("row_key"), fields(classify("text", model))))
     sources = _listed_sources(members, targets)
-    rows = members.withColumn("slot", F.array_position(constant(sources, "array<string>"), or_empty("source")).cast("int"))
+    slot = F.array_position(constant(sources, "array<string>"), or_empty("source"))
+    rows = members.withColumn("slot", slot.cast("int"))
     gram = _gram(rows, len(model.domains), 1 + len(sources))
 
     # Every document's shares add up to 1 over the domains and again over the sources.
@@ -81,9 +82,8 @@ def mixing_rates(
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     likeliest = F.element_at(F.lit(model.domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
     copies = F.floor(rate + uniform(F.lit(seed), "row_key")).cast("int")
-    return fitted.select(
-        "doc_id", "source", "n_tokens", "posterior", likeliest.alias("domain"), rate.alias("rate"), copies.alias("copies"), "row_key"
-    )
+    drawn = fitted.withColumns({"domain": likeliest, "rate": rate, "copies": copies})
+    return drawn.select("doc_id", "source", "n_tokens", "posterior", "domain", "rate", "copies", "row_key")
 
 
 def mix(docs: DataFrame, model: DomainModel, targets: Targets = Targets(), seed: int = 42) -> DataFrame:

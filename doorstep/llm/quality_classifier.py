@@ -22,6 +22,7 @@ from doorstep.workspace import materialize
 # A prior counts for at least one document, and for this many where sites do not differ at all.
 _MAX_STRENGTH = 1e6
 _LEAST_CHANCE = 1e-6
+_PENALTY = 1e-4
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def text_statistics(text: Column | str) -> Column:
     return let(words(text), per_word)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: float = 1e-4) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Fit on at most ``max_rows`` of ``labels`` (``doc_id``, ``quality`` as 0 or 1), chosen by hash.
 
     Null labels and labels without a document are ignored. Without both classes a text is no evidence, and
@@ -66,12 +67,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
     prior = math.log((n_good + 0.5) / (n_bad + 0.5))
     if not n_good or not n_bad:
         return QualityModel([], prior, prior)
-    fitted = LogisticRegression(regParam=penalty).fit(sample.withColumn("features", array_to_vector(F.col("statistics"))))
+    vectors = sample.withColumn("features", array_to_vector(F.col("statistics")))
+    fitted = LogisticRegression(regParam=_PENALTY).fit(vectors)
     return QualityModel(fitted.coefficients.toArray().tolist(), fitted.intercept, prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column) -> DataFrame:
-    """``pool_by_site`` for each row of ``docs`` (``doc_id``, ``text``), on the ``model``'s evidence from its whole text.
+    """``pool_by_site`` for each row of ``docs`` (``doc_id``, ``text``), on the evidence of its whole text.
 
     ``host`` and ``path`` are expressions over ``docs``; for a URL, take its host and the first part of its path.
     A null text is scored as an empty one, and other columns are ignored.
@@ -94,9 +96,8 @@ def pool_by_site(evidence: DataFrame, prior_log_odds: float) -> DataFrame:
     """
     rows = materialize(evidence.select("doc_id", "host", "path", "log_odds", sigmoid(F.col("log_odds")).alias("own")))
     own = F.col("own")
-    paths = materialize(
-        rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(own).alias("sum"), F.sum(own * own).alias("squares"))
-    )
+    moments = F.count("*").alias("n"), F.sum(own).alias("sum"), F.sum(own * own).alias("squares")
+    paths = materialize(rows.groupBy("host", "path").agg(*moments))
     hosts = materialize(
         paths.groupBy("host").agg(
             *(F.sum(name).alias(name) for name in ("n", "sum", "squares")),

@@ -29,7 +29,13 @@ class Rule:
 
 # An assignment to a telling name, a cloud access key id, and a long run of hex digits.
 BASE_RULES = (
-    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]+", 6, True),
+    Rule(
+        "assign",
+        r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
+        "[A-Za-z0-9+/_.=-]+",
+        min_length=6,
+        ignore_case=True,
+    ),
     Rule("access", "AKIA", "[A-Z0-9]+", 16),
     Rule("hex", "", "[0-9a-f]{24,}"),
 )
@@ -42,7 +48,7 @@ FORMAT_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]+", 16),
     Rule("bearer", r"Bearer\x20+", "[A-Za-z0-9+/_.=-]+", 24),
     Rule("url_password", r"://[^\s:/@]+:", r"[^\s/@]+@", 4),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", r"[A-Za-z0-9+/=\r\n]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", "-{5}BEGIN [A-Z ]*PRIVATE KEY-{5}", r"[A-Za-z0-9+/=\r\n]*(-{5}END [A-Z ]*PRIVATE KEY-{5})?"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -53,7 +59,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A rule's matches are taken from the left without overlap, and one whose value is too short is then
     dropped. Matches of different rules may overlap. They are ordered by start and then by rule, and are
     counted in code points from 0, the end excluded. Texts are read whole; a null or empty one has no
-    secrets. Each row is handled on its own, so ids may repeat or be null, and other columns are ignored.
+    secrets. Each row is handled on its own, so ids may repeat or be null, other columns are ignored, and an
+    empty table gives an empty result.
     """
     spans = per_text(_Scanner(rules).spans, "array<struct<kind: string, start: bigint, end: bigint>>")
     return docs.select("doc_id", spans("text").alias("secrets"))

@@ -39,7 +39,9 @@ def labels_from_lists(pages: DataFrame, rules: Sequence[UrlRule], watch_words: S
     return pages.select("url", F.coalesce(by_rule, watched).alias("blocked"))
 
 
-def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, rounds: int = 30, depth: int = 4, seed: int = 42) -> UrlModel:
+def fit_url_model(
+    labelled: DataFrame, max_rows: int = 50_000, trees: int = 30, depth: int = 4, seed: int = 42
+) -> UrlModel:
     """Fit on at most ``max_rows`` distinct rows of ``labelled`` (``url``, ``blocked``), chosen by hash.
 
     A training URL gets its suffix statistics from the other folds, so that it never sees its own label.
@@ -58,19 +60,20 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, rounds: int = 30,
     if base_rate in (0.0, 1.0):
         return UrlModel(None, suffixes, base_rate)
 
-    others = per_fold.withColumns({name: F.sum(name).over(Window.partitionBy("suffix")) - F.col(name) for name in counts})
+    all_folds = Window.partitionBy("suffix")
+    others = per_fold.withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in counts})
     training = materialize(_with_features(sample, others, base_rate).select("features", "blocked"))
-    # The boosting loop would otherwise checkpoint its residuals; their lineage is short and the input is stored.
-    learner = GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=depth, stepSize=0.2, checkpointInterval=-1, seed=seed)
+    learner = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.2, seed=seed)
     return UrlModel(learner.fit(training), suffixes, base_rate)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for each row of ``pages``.
 
-    The longest rule that fits decides. Without one, a score of ``threshold`` or more blocks. A null URL is
-    scored as an empty one, and a URL without ``://`` has an empty host and path. URLs are read whole. Each
-    row is judged on its own, so ids may repeat or be null, and other columns are ignored.
+    The longest rule that fits decides, the first listed on a tie. Without one, a score of ``threshold`` or more
+    blocks. A null URL is scored as an empty one, and a URL without ``://`` has an empty host and path. URLs are
+    read whole. Each row is judged on its own, so ids may repeat or be null, other columns are ignored, and an
+    empty table gives an empty result.
     """
     urls = pages.select("page_id", "url")
     if model.trees is None:
@@ -81,9 +84,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     parts = scored.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), "block_score")
     fit = fitting_rule(F.col("host"), F.col("path"), rules)
     by_trees = F.when(F.col("block_score") >= threshold, BLOCK).otherwise(ALLOW)
-    return parts.select(
-        "page_id", "host", "path", fit.rule.alias("rule"), F.coalesce(fit.verdict, by_trees).alias("verdict"), "block_score"
-    )
+    judged = parts.withColumns({"rule": fit.rule, "verdict": F.coalesce(fit.verdict, by_trees)})
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def lexical_features(url: Column | str) -> dict[str, Column]:

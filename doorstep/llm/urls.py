@@ -22,7 +22,7 @@ class UrlRule(NamedTuple):
 
 
 def host_of(url: Column | str) -> Column:
-    """From the first ``://`` up to a ``/``, ``?`` or ``#``, with A-Z in lower case. Empty for a null or without ``://``."""
+    """From the first ``://`` up to a ``/``, ``?`` or ``#``, with A-Z in lower case. Empty if there is none."""
     return F.translate(F.regexp_extract(or_empty(url), _PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -44,5 +44,6 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     found = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        found = found.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
+        written = F.lit(rule.host + rule.path).alias("rule")
+        found = found.when(fits, F.struct(written, F.lit(rule.verdict).alias("verdict")))
     return found

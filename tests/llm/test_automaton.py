@@ -38,8 +38,8 @@ def test_a_state_is_carried_through_many_lanes():
 
 
 def test_equivalent_patterns_give_the_same_minimal_automaton():
-    sizes = [len(compile_patterns([(pattern, False)]).moves) for pattern in ("(a|b)*abb", "(a*b*)*ab{2}", "[ab]*a(bb|bb)")]
-    assert sizes == [5, 5, 5]
+    for pattern in ("(a|b)*abb", "(a*b*)*ab{2}", "[ab]*a(bb|bb)"):
+        assert len(compile_patterns([(pattern, False)]).moves) == 5
 
 
 @pytest.mark.parametrize("pattern", ["^a", "a$", r"\bword", "a+?", "(?=a)b", r"(a)\1"])

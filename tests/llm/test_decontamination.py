@@ -54,7 +54,8 @@ def corrupted_texts(rate):
             place = draw.randrange(len(item))
             options = [["z"], ["z", item[place]], []]
             item[place : place + 1] = options[number % 3 or draw.randrange(3)]
-        texts.append(" ".join([prose(number, draw.choice([0, 40])), "".join(item), prose(-number, draw.choice([0, 40]))]))
+        before, after = (prose(seed, draw.choice([0, 40])) for seed in (number, 500 + number))
+        texts.append(" ".join([before, "".join(item), after]))
     return texts
 
 

@@ -1,4 +1,4 @@
-"""Quality scores: the classifier on held-out texts, and the pooling against a plain computation. The junk is made up."""
+"""The classifier on held-out texts, and the pooling against a plain computation. The junk is made up."""
 
 import numpy as np
 import pandas as pd
@@ -67,7 +67,7 @@ def test_odd_rows_all_get_a_score_with_or_without_labels(spark, odd_docs, no_lab
     rows = score_quality(odd_docs, fit_quality_model(odd_docs, labels), *site).collect()
     assert len(rows) == len(odd_rows())
     assert all(0 <= row.score <= 1 for row in rows)
-    assert {row.doc_id: row.kept for row in rows if row.doc_id in (0, 1, 5, 7)} == {0: False, 1: False, 5: True, 7: True}
+    assert {row.doc_id for row in rows if row.kept} & {0, 1, 5, 7} == {5, 7}
     unlearnt = score_quality(odd_docs, fit_quality_model(odd_docs, no_labels), *site).collect()
     assert {(row.score, row.kept) for row in unlearnt} == {(0.5, True)}
 
@@ -75,4 +75,5 @@ def test_odd_rows_all_get_a_score_with_or_without_labels(spark, odd_docs, no_lab
 def test_the_job_agrees_with_the_labels(spark, medium_dir):
     found = by_id(jobs.quality_scores(spark, medium_dir))
     assert len(found) == len(read_rows(medium_dir, "documents"))
-    assert np.mean([found[label["doc_id"]].kept == label["quality"] for label in read_rows(medium_dir, "labels")]) > 0.98
+    labels = read_rows(medium_dir, "labels")
+    assert np.mean([found[label["doc_id"]].kept == label["quality"] for label in labels]) > 0.98

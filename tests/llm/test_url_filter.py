@@ -32,7 +32,7 @@ def made_up(number):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*map(made_up, range(1000)), (None, True), ("https://unlabelled.example", None)]
-    return fit_url_model(small_table(spark, rows, LABELLED), max_rows=500, rounds=5)
+    return fit_url_model(small_table(spark, rows, LABELLED), max_rows=500, trees=5)
 
 
 def test_parts_and_the_longest_fitting_rule(spark):
