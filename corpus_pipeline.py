@@ -2,9 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All need
 ``doc_id`` and ``text``, the last also ``lang`` and ``source``; any other column passes through. Texts are read
-whole, and an empty table gives an empty one.
+whole, ids may be null, and an empty table gives an empty one. The copies of a repeated row all fare alike, except
+in the second stage, which keeps one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.llm.decontamination import drop_contaminated
@@ -14,21 +17,22 @@ from doorstep.llm.near_duplicates import drop_near_duplicates
 from doorstep.llm.quality_rules import keep_good
 from doorstep.llm.secrets import redact_secrets
 from doorstep.llm.tables import read_table
+from doorstep.session import build_session
 from doorstep.workspace import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or unlike the trusted documents. Null and empty texts go; repeats fare alike."""
+    """Drop what is too short, repetitive or unlike the trusted documents, and so every null or empty text."""
     return keep_good(docs, trusted_log_ratios(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group at 80 percent similarity, and a repeated row once. Texts without words stay."""
+    """Keep the smallest id of each group at 80 percent similarity. Texts without words are in no group, and stay."""
     return drop_near_duplicates(docs, percent=80)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Null and empty texts stay; repeats fare alike."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -54,11 +58,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is stored as Parquet in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``, and return the mixture.
+
+    Each stage's result is stored as Parquet under its name in ``out_dir``, by default a new folder in the shared one.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), out_dir or new_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("data_dir", help="the folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for each stage's result")
+    args = parser.parse_args()
+    print(f"The mixture has {run(build_session(), args.data_dir, args.out_dir).count()} rows")
