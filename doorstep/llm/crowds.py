@@ -3,14 +3,26 @@
 Put all shingles of the crowd in order of rarity. Two sets then overlap in no more than their rarest common
 shingle and those after it, so only a set's first few shingles, its *heads*, can start a link. Documents that
 merely share a passage, or are edited too far from their original, have no heads that fit anyone.
+
+Pivots join most of a crowd into groups. A head that is then held by only a few nodes outside its largest group
+gives a few pairs per holder. Where there are more, no pairs are formed: the holders are cut into blocks of
+bounded size, and a task compares two blocks by one matrix product and returns only which groups merge.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import lookup
 
 _PIVOTS_PER_NODE = 2
+# A block has about this many nodes, or fewer if they hold this many shingles.
+_BLOCK_NODES, _BLOCK_SHINGLES = 1000, 2**19
+_COLUMNS_AT_ONCE = 2048
+# A holder can be the smaller set of a link, only the larger one, or inside the largest group. Two of the
+# second kind cannot be linked, and two of the third already are.
+_EITHER_SIDE, _LARGER_ONLY, _INSIDE = _KINDS = range(3)
 
 
 def crowd_heads(sets: DataFrame, percent: int) -> DataFrame:
@@ -49,13 +61,27 @@ def pivot_pairs(heads: DataFrame) -> DataFrame:
     )
 
 
-def open_pairs(heads: DataFrame) -> DataFrame:
-    """Every pair that could be linked and whose ``group``, a further column of ``heads``, differs."""
-    per_group = heads.groupBy("shingle", "group").count()
+def contested_heads(heads: DataFrame) -> DataFrame:
+    """The ``heads`` that could still link two groups. ``group``, a further column, is equal for connected nodes.
+
+    Adds the shingle's ``largest`` group, whether the node is ``inside`` it, and how many holders are not.
+    """
+    per_group = heads.groupBy("shingle", "group").agg(F.count("*").alias("count"), F.max("reach").alias("reach"))
     largest = per_group.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    holders = lookup(heads, largest, "shingle", "inner").select(
-        "shingle", (F.col("group") == F.col("largest")).alias("inside"), F.struct("size", "node", "reach", "group")
+    inside = F.col("group") == F.col("largest")
+    outside = (
+        lookup(per_group, largest, "shingle", "inner")
+        .where(~inside)
+        .groupBy("shingle", "largest")
+        .agg(F.sum("count").alias("n_outside"), F.max("reach").alias("outside_reach"))
     )
+    holders = lookup(heads, outside, "shingle", "inner").withColumn("inside", inside)
+    return holders.where(~inside | (F.col("size") <= F.col("outside_reach"))).drop("outside_reach", "centrality")
+
+
+def open_pairs(contested: DataFrame) -> DataFrame:
+    """Every pair from different groups that one of these heads could link."""
+    holders = contested.select("shingle", "inside", F.struct("size", "node", "reach", "group"))
     smaller, larger = F.col("smaller"), F.col("larger")
     # Joining on this key keeps two members of a shingle's largest group from even meeting.
     may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
@@ -69,5 +95,52 @@ def open_pairs(heads: DataFrame) -> DataFrame:
     )
 
 
+def block_links(contested: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``node``, ``other``) between groups that connect whatever comparing all ``open_pairs`` would."""
+    kind = F.when(F.col("inside"), _INSIDE).when(F.col("reach") < F.col("size"), _LARGER_ONLY).otherwise(_EITHER_SIDE)
+    # Heads with the same largest group have much the same holders, and are dealt with together.
+    members = contested.groupBy("largest", "node", "group", "size").agg(F.min(kind).alias("kind"))
+    fill = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_NODES)).cast("decimal(18, 9)")
+    needed = (F.ceil(F.sum(F.when(F.col("kind") == number, fill).otherwise(0))).cast("int") for number in _KINDS)
+    counts = members.groupBy("largest").agg(F.array(*needed).alias("n_blocks"))
+
+    own = F.array("kind", F.pmod(F.hash("node"), F.col("n_blocks")[F.col("kind")]))
+    return (
+        lookup(lookup(members, counts, "largest", "inner"), sets, "node", "inner")
+        .select("*", F.posexplode("n_blocks").alias("other_kind", "n_others"))
+        .where((F.col("n_others") > 0) & ((F.col("kind") == _EITHER_SIDE) | (F.col("kind") != F.col("other_kind"))))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
+        .select("largest", F.sort_array(F.array(own, F.array("other_kind", "other_block"))), "group", "shingles")
+        .toDF("largest", "blocks", "group", "shingles")
+        .groupBy("largest", "blocks")
+        .applyInArrow(lambda held: _merged_groups(held, percent), "node bigint, other bigint")
+    )
+
+
+def _merged_groups(members: pa.Table, percent: int) -> pa.Table:
+    """Compare the full sets of two blocks, and link each group to the lowest that it turns out to be connected with."""
+    sets, groups = members["shingles"].combine_chunks(), members["group"].to_numpy()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    _, shingles, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    is_shared = holders[shingles] > 1
+    rows, columns = np.repeat(np.arange(len(sizes)), sizes)[is_shared], np.cumsum(holders > 1)[shingles[is_shared]] - 1
+
+    n_columns, common = np.count_nonzero(holders > 1), np.zeros((len(sizes), len(sizes)), np.int32)
+    for start in range(0, n_columns, _COLUMNS_AT_ONCE):
+        held = np.zeros((len(sizes), min(_COLUMNS_AT_ONCE, n_columns - start)), np.float32)
+        within = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
+        held[rows[within], columns[within] - start] = 1
+        common += (held @ held.T).astype(np.int32)
+    np.fill_diagonal(common, sizes)
+
+    roots = groups.copy()
+    for size, overlaps in zip(sizes, common):
+        joined = roots[np.int64(100 + percent) * overlaps >= percent * (size + sizes)]
+        if joined.min() < joined.max():
+            roots[np.isin(roots, joined)] = joined.min()
+    links = np.unique(np.column_stack([groups, roots])[groups != roots], axis=0)
+    return pa.table({"node": links[:, 0], "other": links[:, 1]})
+
+
 def _within_reach(one: Column, other: Column) -> Column:
     return (one.size <= other.reach) & (other.size <= one.reach)

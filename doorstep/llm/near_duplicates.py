@@ -8,8 +8,8 @@ instead of 720. Documents that share a table key are candidates, and are confirm
 2. Halves that no other node has are dropped before pairing. Most nodes end here.
 3. Each candidate is compared with a pivot or two, which settles a group of near copies at a cost in
    proportion to its size.
-4. Candidates that are still not known to be connected are compared with each other. In crowded buckets
-   the exact filter of ``crowds`` says which of them can be linked at all. No bucket is skipped.
+4. Candidates that are still not known to be connected are compared with each other. Crowded buckets
+   take the exact way of ``crowds``, which never lists all pairs. No bucket is skipped.
 """
 
 from pyspark.sql import DataFrame
@@ -126,9 +126,12 @@ def _links(buckets: DataFrame, sets: DataFrame, percent: int, small_bucket: int)
         return lookup(rows, groups.toDF(key, name), key).withColumn(name, F.coalesce(name, key))
 
     apart = grouped(grouped(mates, "node", "group"), "other", "its_group").where("group != its_group")
-    remaining = apart.select("node", "other").union(crowds.open_pairs(materialize(grouped(heads, "node", "group"))))
+    contested = materialize(crowds.contested_heads(grouped(heads, "node", "group")))
+    few_outside = F.col("n_outside") <= small_bucket
+    remaining = apart.select("node", "other").union(crowds.open_pairs(contested.where(few_outside)))
     confirmed = _compare(_one_way(remaining).distinct().join(tried, ["node", "other"], "left_anti"), sets, percent)
-    return confirmed.where("linked").drop("linked").union(groups)
+    in_blocks = crowds.block_links(contested.where(~few_outside), sets, percent)
+    return confirmed.where("linked").drop("linked").union(in_blocks).union(groups)
 
 
 def _bucket_mates(members: DataFrame, percent: int) -> DataFrame:
