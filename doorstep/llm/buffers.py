@@ -7,16 +7,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
+def prefer_small_batches() -> None:
+    """Have Spark pass texts to Python 8 MB at a time, unless the session names a size of its own.
+
+    Both sides keep buffers of several batches, which at Spark's default of 64 MB crowd a small executor.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 8 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Whole texts as UTF-8, in runs of about ``CHUNK_BYTES``. A null text is empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
@@ -27,6 +38,7 @@ def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
 
 def per_text(kernel: Callable[[list[bytes]], Sequence], schema: str) -> Callable[[Column | str], Column]:
     """A column function out of a ``kernel`` that gives one value of ``schema`` for each text of a chunk."""
+    prefer_small_batches()
     spark_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(spark_type)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.buffers import chunks, per_text, spell
+from doorstep.llm.buffers import chunks, per_text, prefer_small_batches, spell
 
 UNDETERMINED = "und"
 _GRAMS_AT_ONCE = 64
@@ -48,6 +48,7 @@ def fit_prototypes(labelled: DataFrame, dimensions: int = 2048, max_languages: i
                 if total.any():
                     yield pa.record_batch({"lang": [language], "vector": [total.astype(np.int64)]})
 
+    prefer_small_batches()
     sums = (
         labelled.select(F.col("lang").cast("string"), "text")
         .where(F.col("lang").isNotNull())
