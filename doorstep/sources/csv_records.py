@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.functions.csv_text import split_fields, unquote
+from doorstep.functions.csv_text import split_fields, split_records, unquote
 from doorstep.operators.running import SLICE, running_totals
 from doorstep.workspace import materialize
 
@@ -81,8 +81,11 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     before = F.col("running_hinges") - hinge
     record = F.when((before % 2 == 1) | (hinge == 1), -F.floor(before / 2)).otherwise(F.col("running_lines"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("running_lines", "line")))["line"], "\n")
+    # Two stray quotes at the ends of plain fields would otherwise swallow the records between them.
+    is_one_record = (F.count("*") == 1) | (F.size(split_records(whole)) == 1)
+    checked = F.when(is_one_record, whole).otherwise(F.raise_error(F.concat(F.lit("Broken quoting in "), "file")))
     return (
         counted.groupBy("file", record.alias("record"))
-        .agg(F.min("split").alias(SLICE), F.min("running_lines").alias("place"), whole.alias("line"))
+        .agg(F.min("split").alias(SLICE), F.min("running_lines").alias("place"), checked.alias("line"))
         .drop("record")
     )
