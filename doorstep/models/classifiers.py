@@ -29,9 +29,9 @@ TREE_BINS = 512
 MAX_TREE_ROWS = TREE_BINS**2
 _TREE_ROWS_PER_TASK = 3_500
 PARALLEL_TREE_FITS = 6
+_FEW_ORDERS = 100
 
 _tree_fits = BoundedSemaphore(PARALLEL_TREE_FITS)
-_FEW_ORDERS = 100
 
 
 class Classifier(Protocol):

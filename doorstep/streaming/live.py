@@ -25,6 +25,13 @@ class LiveTable:
                 raise error
         return self.table.read()
 
+    def caught_up(self) -> DataFrame:
+        """Wait until a running job has worked off all that has arrived, and read the table."""
+        if self.upstream:
+            self.upstream.processAllAvailable()
+        self.query.processAllAvailable()
+        return self.table.read()
+
     def stop(self) -> None:
         """Stop the job. Starting it again on the same folder resumes it."""
         if self.upstream:
