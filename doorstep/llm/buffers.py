@@ -1,4 +1,4 @@
-"""Texts as NumPy arrays inside a task, a megabyte at a time."""
+"""Texts as NumPy arrays inside a task, a small chunk at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**18
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -25,7 +25,7 @@ def prefer_small_batches() -> None:
     """
     settings = SparkSession.active().conf
     if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, 8 * CHUNK_BYTES)
+        settings.set(_BATCH_SETTING, 8 * 2**20)
 
 
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
