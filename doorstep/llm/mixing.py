@@ -57,7 +57,7 @@ def mixing_rates(
     Also returns ``doc_id``, ``source``, ``n_tokens``, the ``posterior`` in the order of the model's domains, the
     likeliest ``domain`` (the first on a tie) and ``row_key``, a hash of the three input columns. Rates start out
     equal and move no further than they must. The fit ends when no total is off, or still moves, by ``tolerance``
-    of the mixture; targets that cannot be met are approached as closely as the bounds allow.
+    of the mixture, or after ``max_steps``. Targets that cannot be met are approached as far as the bounds allow.
 
     Texts are read whole. One without words, or a null, has rate 0. A null source counts as the empty name.
     Repeated rows each count, with the same rate and draw. Ids may be null, other columns are ignored, and an
