@@ -1,6 +1,7 @@
 """Toxicity by multiple-instance learning: sentence scores that are trained from document labels alone.
 
-A sentence's score is logistic in the terms it holds, which are its words and their five-letter stems.
+A sentence's score is logistic in the terms it holds, which are its words and their five-letter stems. A stem
+that recurs nearby is a further term, since a word can be harmless in passing and abusive when a text keeps at it.
 A document is toxic unless none of its sentences is (a noisy-or), or else by a small ``leak`` for what
 the terms do not explain. So one insult counts as much in a long text as in a short one, and can be located.
 """
@@ -19,6 +20,7 @@ from doorstep.workspace import materialize
 # What ends a sentence: a line break, and the Latin and the full-width stops.
 _SENTENCE_ENDS = [ord(mark) for mark in "\n.!?。！？"]
 _STEM_LETTERS = 5
+_NEARBY_WORDS = 200
 _SENTENCE_BIAS = -10.0
 # The likelihood-ratio statistics that one term in a thousand, and one in a million, reaches by chance.
 _SOME_EVIDENCE, _CLEAR_EVIDENCE = 10.83, 23.93
@@ -125,20 +127,22 @@ def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
 
 
 class _Sentences:
-    """The sentences of a chunk of texts: for each, its text and span; for each word, its sentence and two terms."""
+    """The sentences of a chunk of texts: for each, its text and span; for each word, its sentence and three terms."""
 
     def __init__(self, texts: list[bytes]) -> None:
         spelling = spell(texts)
         starts, ends = runs(spelling.letters != 0)
         stems = ~span_hashes(spelling.letters, starts, np.minimum(ends, starts + _STEM_LETTERS))
-        self._terms = np.column_stack([span_hashes(spelling.letters, starts, ends), stems]).view(np.int64)
+        text_of_word = np.searchsorted(spelling.bounds, starts, "right") - 1
+        echoes = stems + _recurs_nearby(stems, text_of_word)
+        self._terms = np.column_stack([span_hashes(spelling.letters, starts, ends), stems, echoes]).view(np.int64)
         self._text_bounds = np.searchsorted(starts, spelling.bounds)
 
         stops = np.flatnonzero(np.isin(spelling.points, _SENTENCE_ENDS, kind="sort"))
         stops_before = np.searchsorted(stops, spelling.origins[starts])
         opens, closes = np.diff(stops_before, prepend=-1) != 0, np.diff(stops_before, append=-1) != 0
         self._sentence_of_word = np.cumsum(opens) - 1
-        self.texts = np.searchsorted(spelling.bounds, starts[opens], "right") - 1
+        self.texts = text_of_word[opens]
         self.starts = spelling.origins[starts[opens]] - spelling.offsets[self.texts]
         self.ends = spelling.origins[ends[closes]] - spelling.offsets[self.texts]
 
@@ -163,6 +167,16 @@ class _Sentences:
         return np.split(sentences * 2**32 + places, cuts)
 
 
+def _recurs_nearby(stems: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each word, whether its text has the same stem again within ``_NEARBY_WORDS``, before or after."""
+    order = np.argsort(stems, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    close = (stems[earlier] == stems[later]) & (texts[earlier] == texts[later]) & (later - earlier <= _NEARBY_WORDS)
+    recurs = np.zeros(len(stems), bool)
+    recurs[earlier[close]] = recurs[later[close]] = True
+    return recurs
+
+
 class _Bags:
     """Labelled documents as bags of sentences, and sentences as sets of terms."""
 

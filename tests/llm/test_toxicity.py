@@ -55,6 +55,20 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model, odd_docs):
     assert score_toxicity(documents(spark, [prose(1, 250_000) + " vüzzle"]), model).first().score > 0.9
 
 
+def test_a_word_that_is_harmless_in_passing_offends_when_it_recurs(spark):
+    def mentioning(number, times, gap=30):
+        return ". ".join(f"{prose(number + 1000 * turn, gap)}. An snarf{'syo'[turn]}" for turn in range(times))
+
+    times = [(2, 1, 1, 0, 0, 0, 0, 0, 0, 0)[number % 10] for number in range(600)]
+    docs = documents(spark, [f"{mentioning(seed, n)}. {prose(-seed, 90 - 30 * n)}" for seed, n in enumerate(times)])
+    labels = small_table(spark, enumerate(int(n == 2) for n in times), "doc_id bigint, toxic int")
+
+    texts = [mentioning(700, 1), mentioning(701, 1), mentioning(702, 3, gap=2000), mentioning(703, 2)]
+    rows = sorted(score_toxicity(documents(spark, texts).coalesce(1), fit_toxicity(docs, labels)).collect())
+    assert [row.score >= 0.5 for row in rows] == [False, False, False, True]
+    assert [texts[3][found.start : found.end] for found in rows[3].sentences] == ["An snarfs", "An snarfy"]
+
+
 def test_a_bounded_fit_is_repeatable_and_still_learns(spark, training):
     docs, labels = training
     first, second = (fit_toxicity(docs.repartition(n), labels, max_rows=200, max_bytes=100_000) for n in (1, 5))
