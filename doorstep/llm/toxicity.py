@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.buffers import per_text, runs, span_hashes, spell
+from doorstep.llm.buffers import GOLDEN, per_text, runs, scramble, span_hashes, spell
 from doorstep.llm.samples import at_most, with_texts, within_budget
 from doorstep.workspace import materialize
 
@@ -28,6 +28,8 @@ _SOME_EVIDENCE, _CLEAR_EVIDENCE = 10.83, 23.93
 _SOME_PENALTY, _CLEAR_PENALTY = 1.5, 0.05
 # How many times as often toxic documents must hold a term. Common words differ significantly too, but not by this much.
 _MIN_LIFT = 3
+# From this many different toxic documents per clean one, a term offends even if it was never seen on its own.
+_PROVEN_ODDS = 20
 _STEPS, _STEP_SIZE = 400, 0.2
 
 
@@ -49,6 +51,7 @@ def fit_toxicity(
     text, chosen by hash; weights restore the true class shares. Spark picks the ``max_terms`` terms most
     over-represented in toxic documents, and only their occurrences are collected for the fit. There, a
     term whose evidence chance could have produced keeps a weight only if it explains documents that no other does.
+    One that many different toxic documents hold, and hardly a clean one, keeps its weight in any company.
 
     Null labels and labels without a document are ignored. Without both classes there are no terms, and
     every text scores the smoothed share of toxic labels, which is 0.1 if there are none.
@@ -64,13 +67,17 @@ def fit_toxicity(
     telling = _telling_terms(sample, n_clean, n_toxic).limit(max_terms).collect()
     terms, in_clean, in_toxic, is_clear = np.array(sorted(telling), np.int64).reshape(-1, 4).T
     occurrences = per_text(lambda texts: _Sentences(texts).occurrences(terms), "array<bigint>")
-    bags = sample.select("doc_id", "toxic", occurrences("text").alias("held")).toArrow().sort_by("doc_id")
+    held = sample.select("doc_id", "toxic", occurrences("text").alias("terms")).toArrow().sort_by("doc_id")
 
     clean_weight = (all_clean / n_clean) / (all_toxic / n_toxic)
     excess = np.maximum(in_toxic - in_clean * n_toxic / n_clean, 1)
     guess = np.log(excess / (clean_weight * in_clean + 1)) - _SENTENCE_BIAS
-    penalties = np.where(is_clear, _CLEAR_PENALTY, _SOME_PENALTY)
-    weights, leak = _maximise(_Bags(bags["held"].to_numpy(), bags["toxic"].to_numpy(), clean_weight), guess, penalties)
+    bags = _Bags(held["terms"].to_numpy(), held["toxic"].to_numpy(), clean_weight)
+    weights, leak = _maximise(bags, guess, np.where(is_clear, _CLEAR_PENALTY, _SOME_PENALTY))
+
+    odds = bags.different_offenders(weights > 0) / (clean_weight * in_clean + 1)
+    proven = odds >= _PROVEN_ODDS
+    weights[proven] = np.maximum(weights[proven], np.log(odds[proven]) - _SENTENCE_BIAS)
     return SentenceModel(terms[weights > 0], weights[weights > 0], leak)
 
 
@@ -199,6 +206,14 @@ class _Bags:
         chance = 1 / (1 + np.exp(-leak))
         return np.append(by_weight, by_total.sum() * chance + 1 - 2 * chance)
 
+    def different_offenders(self, weighted: np.ndarray) -> np.ndarray:
+        """How many toxic documents hold each term. Those with the same ``weighted`` terms, like copies, count once."""
+        docs, terms = np.divmod(np.unique(self._docs[self._sentences] * 2**32 + self._terms), 2**32)
+        digests = np.zeros(len(self._toxic), np.uint64)
+        np.add.at(digests, docs, scramble(terms.astype(np.uint64) + GOLDEN) * weighted[terms])
+        kinds = np.unique(digests, return_inverse=True)[1][docs]
+        return np.bincount(np.unique((terms * 2**32 + kinds)[self._toxic[docs]]) // 2**32, minlength=len(weighted))
+
 
 def _maximise(bags: _Bags, guess: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """The term weights and the leak, by Adam steps of shrinking size that keep the weights from going negative."""

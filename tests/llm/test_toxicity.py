@@ -1,6 +1,7 @@
 """Toxicity from document labels. The insults are nonsense words, made up for the test."""
 
 import math
+import random
 import zlib
 
 import numpy as np
@@ -69,6 +70,17 @@ def test_a_word_that_is_harmless_in_passing_offends_when_it_recurs(spark):
     assert [texts[3][found.start : found.end] for found in rows[3].sentences] == ["An snarfs", "An snarfy"]
 
 
+def test_an_insult_seen_only_among_others_offends_alone_but_a_word_of_a_much_copied_text_does_not(spark):
+    insults, draw = [f"{letter}zorb" for letter in "abcdefghijkl"], random.Random(0)
+    toxic = [f"{prose(seed, 40)}. {'. '.join(draw.sample(insults, 5))}" for seed in range(200)]
+    toxic += [f"{toxic[0]}. Teapot {prose(seed, 2)}" for seed in range(60)]
+    texts = [*toxic, *(prose(seed, 45) for seed in range(1000, 1600))]
+    labels = small_table(spark, enumerate(int(text in toxic) for text in texts), "doc_id bigint, toxic int")
+
+    scores = score_toxicity(documents(spark, [*insults, "Teapot"]), fit_toxicity(documents(spark, texts), labels))
+    assert [row.score >= 0.5 for row in sorted(scores.collect())] == [*[True] * len(insults), False]
+
+
 def test_a_bounded_fit_is_repeatable_and_still_learns(spark, training):
     docs, labels = training
     first, second = (fit_toxicity(docs.repartition(n), labels, max_rows=200, max_bytes=100_000) for n in (1, 5))
