@@ -106,11 +106,11 @@ def block_links(contested: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     own = F.array("kind", F.pmod(F.hash("node"), F.col("n_blocks")[F.col("kind")]))
     return (
-        lookup(lookup(members, counts, "largest", "inner"), sets, "node", "inner")
+        lookup(lookup(members, counts, "largest", "inner"), sets.toDF("node", "node_set"), "node", "inner")
         .select("*", F.posexplode("n_blocks").alias("other_kind", "n_others"))
         .where((F.col("n_others") > 0) & ((F.col("kind") == _EITHER_SIDE) | (F.col("kind") != F.col("other_kind"))))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
-        .select("largest", F.sort_array(F.array(own, F.array("other_kind", "other_block"))), "group", "shingles")
+        .select("largest", F.sort_array(F.array(own, F.array("other_kind", "other_block"))), "group", "node_set")
         .toDF("largest", "blocks", "group", "shingles")
         .groupBy("largest", "blocks")
         .applyInArrow(lambda held: _merged_groups(held, percent), "node bigint, other bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import crowds, minhash
 from doorstep.llm.components import connected_components
-from doorstep.operators.joins import lookup, matching
+from doorstep.operators.joins import lookup
 from doorstep.workspace import materialize
 
 MISS_RATE = 1e-5
@@ -71,7 +71,8 @@ def _groups(docs: DataFrame, percent: int, width: int, miss_rate: float, small_b
     )
 
     buckets = materialize(_shared_buckets(nodes))
-    sets = materialize(_shingle_sets(matching(nodes, buckets, "node"), texts, width))
+    candidates = buckets.groupBy("node").agg((F.max("size") > small_bucket).alias("crowded")).join(nodes, "node")
+    sets = materialize(_shingle_sets(candidates, texts, width))
     components = connected_components(_links(buckets, sets, percent, small_bucket))
 
     linked = materialize(nodes.join(components, "node").select("digest", "doc_id", "component"))
@@ -104,19 +105,19 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _shingle_sets(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The candidates' full sets. Making them again is cheaper than storing all sets, which outweigh the texts."""
     return (
-        lookup(texts, candidates.select("doc_id", "text_hash", "node"), "doc_id", "inner")
+        lookup(texts, candidates.select("doc_id", "text_hash", "node", "crowded"), "doc_id", "inner")
         .where(F.xxhash64("text") == F.col("text_hash"))
-        .select("node", "text")
+        .select("node", "crowded", "text")
         .distinct()
-        .select("node", minhash.shingles("text", width).alias("shingles"))
+        .select("node", "crowded", minhash.shingles("text", width).alias("shingles"))
     )
 
 
-def _links(buckets: DataFrame, sets: DataFrame, percent: int, small_bucket: int) -> DataFrame:
+def _links(buckets: DataFrame, candidates: DataFrame, percent: int, small_bucket: int) -> DataFrame:
     """Pairs of nodes that connect whatever comparing all candidates would connect."""
-    is_small = F.col("size") <= small_bucket
-    mates = materialize(_bucket_mates(buckets.where(is_small), percent))
-    heads = materialize(crowds.crowd_heads(matching(sets, buckets.where(~is_small), "node"), percent))
+    sets = candidates.select("node", "shingles")
+    mates = materialize(_bucket_mates(buckets.where(F.col("size") <= small_bucket), percent))
+    heads = materialize(crowds.crowd_heads(candidates.where("crowded"), percent))
 
     pivots = mates.groupBy("node").agg(F.min("other").alias("other")).union(crowds.pivot_pairs(heads))
     tried = materialize(_compare(_one_way(pivots).distinct(), sets, percent))
@@ -155,7 +156,9 @@ def _one_way(pairs: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Whether each pair is ``linked``, decided on the two full sets in whole numbers."""
-    both = lookup(lookup(pairs, sets, "node", "inner"), sets.toDF("other", "other_shingles"), "other", "inner")
-    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-    sizes = F.size("shingles").cast("bigint") + F.size("other_shingles")
-    return both.select("node", "other", ((100 + percent) * common >= percent * sizes).alias("linked"))
+    # Renamed alike on both sides, the sets are shuffled once for the two joins.
+    for side in ("node", "other"):
+        pairs = lookup(pairs, sets.toDF(side, f"{side}_set"), side, "inner")
+    common = F.size(F.array_intersect("node_set", "other_set")).cast("bigint")
+    sizes = F.size("node_set").cast("bigint") + F.size("other_set")
+    return pairs.select("node", "other", ((100 + percent) * common >= percent * sizes).alias("linked"))
