@@ -134,7 +134,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document enters a mixture of the corpus's size in which sources and languages are more even."""
     docs = read_table(spark, data_dir, "documents")
-    return mixing_rates(docs, language_domains(docs)).drop("row_key")
+    return mixing_rates(docs, language_domains(docs))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

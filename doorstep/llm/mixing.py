@@ -4,6 +4,8 @@ A classifier gives each document a posterior over the domains, so repeating it a
 as well as to its source. The documents' rates are fitted by projected-gradient least squares, until the
 expected tokens of every domain and every source meet their targets. A step is one aggregation over all
 documents; only the totals reach the application, and everything is made of Spark's own functions.
+
+A document's rate follows from the steps and its own memberships, so the mixture is drawn without a join.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.domains import DomainModel, classify
-from doorstep.llm.expressions import constant, fields, or_empty, uniform
-from doorstep.operators.joins import lookup
+from doorstep.llm.expressions import constant, fields, let, or_empty, uniform
 from doorstep.workspace import materialize
 
+TOLERANCE, MAX_STEPS = 1e-5, 100
 _STEPS_PER_CHECKPOINT = 10
 
 
@@ -49,53 +51,70 @@ def mixing_rates(
     model: DomainModel,
     targets: Targets = Targets(),
     seed: int = 42,
-    tolerance: float = 1e-5,
-    max_steps: int = 100,
+    tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """The ``rate`` of each row of ``docs`` (``doc_id``, ``text``, ``source``), and the ``copies`` drawn at that rate.
 
-    Also returns ``doc_id``, ``source``, ``n_tokens``, the ``posterior`` in the order of the model's domains, the
-    likeliest ``domain`` (the first on a tie) and ``row_key``, a hash of the three input columns. Rates start out
-    equal and move no further than they must. The fit ends when no total is off, or still moves, by ``tolerance``
-    of the mixture, or after ``max_steps``. Targets that cannot be met are approached as far as the bounds allow.
+    Also returns ``doc_id``, ``source``, ``n_tokens``, the ``posterior`` in the order of the model's domains, and the
+    likeliest ``domain`` (the first on a tie). Rates start out equal and move no further than they must. The fit ends
+    when no total is off, or still moves, by ``tolerance`` of the mixture, or after ``max_steps``. Targets that cannot
+    be met are approached as far as the bounds allow.
 
     Texts are read whole. One without words, or a null, has rate 0. A null source counts as the empty name.
     Repeated rows each count, with the same rate and draw. Ids may be null, other columns are ignored, and an
     empty table gives an empty result.
     """
-    members = materialize(docs.select("doc_id", "source", _row_key().alias("row_key"), fields(classify("text", model))))
-    sources = _listed_sources(members, targets)
-    slot = F.array_position(constant(sources, "array<string>"), or_empty("source"))
-    rows = members.withColumn("slot", slot.cast("int"))
-    gram = _gram(rows, len(model.domains), 1 + len(sources))
+    members = materialize(_memberships(docs, model, F.col("doc_id")))
+    drawn = _drawn(members, _fitted_rate(members, model, targets, tolerance, max_steps), seed)
+    likeliest = F.element_at(F.lit(model.domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
+    return drawn.select("doc_id", "source", "n_tokens", "posterior", likeliest.alias("domain"), "rate", "copies")
+
+
+def mix(docs: DataFrame, model: DomainModel, targets: Targets = Targets(), seed: int = 42) -> DataFrame:
+    """The mixture: each row of ``docs`` as often as ``mixing_rates`` draws it, numbered from 1 in ``copy``.
+
+    All columns stay, except that one named ``copy`` is replaced. Texts are classified once for the fit and once
+    for the draw, and are never shuffled.
+    """
+    rate = _fitted_rate(materialize(_memberships(docs, model)), model, targets, TOLERANCE, MAX_STEPS)
+    drawn = _drawn(_memberships(docs, model, F.struct("*").alias("row")), rate, seed)
+    repeated = drawn.select("row", F.posexplode(F.array_repeat(F.lit(0), "copies")))
+    return repeated.select(F.col("row").withField("copy", F.col("pos") + 1).alias("row")).select("row.*")
+
+
+def _memberships(docs: DataFrame, model: DomainModel, *kept: Column) -> DataFrame:
+    return docs.select(*kept, "source", _row_key().alias("row_key"), fields(classify("text", model)))
+
+
+def _drawn(members: DataFrame, rate: Column, seed: int) -> DataFrame:
+    copies = F.floor(F.col("rate") + uniform(F.lit(seed), "row_key")).cast("int")
+    return members.withColumn("rate", rate).withColumn("copies", copies)
+
+
+def _fitted_rate(members: DataFrame, model: DomainModel, targets: Targets, tolerance: float, max_steps: int) -> Column:
+    """Fit on all ``members``, and return a document's rate as an expression over its memberships."""
+    sources, n_domains = _listed_sources(members, targets), len(model.domains)
+    slot = F.array_position(constant(sources, "array<string>"), or_empty("source")).cast("int")
+    rows = members.withColumn("slot", slot)
+    gram = _gram(rows, n_domains, 1 + len(sources))
 
     # Every document's shares add up to 1 over the domains and again over the sources.
-    own_domains, own_sources = np.split(gram.sum(axis=1) / 2, [len(model.domains)])
+    own_domains, own_sources = np.split(gram.sum(axis=1) / 2, [n_domains])
     size = own_sources.sum() if targets.tokens is None else targets.tokens
     wanted = size * np.append(
         _shares(model.domains, own_domains, targets.domains, targets.flattening),
         _shares([None, *sources], own_sources, targets.sources, targets.flattening),
     )
-    rows = rows.withColumn("rate", F.lit(min(float(size / max(own_sources.sum(), 1)), targets.max_rate)))
-    fitted = _descend(rows, gram, wanted, len(model.domains), targets.max_rate, tolerance * size, max_steps)
+    start = F.lit(float(min(size / max(own_sources.sum(), 1), targets.max_rate)))
+    rows = rows.withColumn("rate", start)
+    pulls = _descend(rows, gram, wanted, n_domains, targets.max_rate, tolerance * size, max_steps)
 
-    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
-    likeliest = F.element_at(F.lit(model.domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
-    copies = F.floor(rate + uniform(F.lit(seed), "row_key")).cast("int")
-    drawn = fitted.withColumns({"domain": likeliest, "rate": rate, "copies": copies})
-    return drawn.select("doc_id", "source", "n_tokens", "posterior", "domain", "rate", "copies", "row_key")
+    def after_all_steps(own_slot: Column) -> Column:
+        steps = constant(pulls, "array<array<double>>")
+        return F.aggregate(steps, start, lambda rate, pull: _stepped(rate, pull, own_slot, n_domains, targets.max_rate))
 
-
-def mix(docs: DataFrame, model: DomainModel, targets: Targets = Targets(), seed: int = 42) -> DataFrame:
-    """The mixture: each row of ``docs`` as often as ``mixing_rates`` draws it, numbered from 1 in ``copy``.
-
-    All columns stay, except that one named ``copy`` is replaced.
-    """
-    draws = mixing_rates(docs, model, targets, seed).where(F.col("copies") > 0).groupBy("row_key").agg(F.max("copies"))
-    packed = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-    drawn = lookup(packed, draws.toDF("row_key", "copies"), "row_key", "inner")
-    repeated = drawn.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return F.when(F.col("n_tokens") > 0, let(slot, after_all_steps)).otherwise(0.0)
 
 
 def _row_key() -> Column:
@@ -134,15 +153,15 @@ def _domain_sums(amount: Column, n_domains: int) -> list[Column]:
 
 def _descend(
     rows: DataFrame, gram: np.ndarray, wanted: np.ndarray, n_domains: int, max_rate: float, slack: float, max_steps: int
-) -> DataFrame:
-    """Step every ``rate`` against the gradient of the squared misses and project it back between its bounds.
+) -> list[list[float]]:
+    """Step every ``rate`` against the gradient of the squared misses, and return each step's pull on each total.
 
     Misses are whitened by the inverse of ``gram``. That makes 1 the right step size however much the domains
     overlap or differ in size, and a single step is exact when no rate meets a bound.
     """
     scale = np.outer(*[1 / np.sqrt(np.maximum(gram.diagonal(), 1))] * 2)
     whitening = scale * np.linalg.pinv(scale * gram, rcond=1e-9, hermitian=True)
-    before = np.full(len(wanted), np.inf)
+    before, pulls = np.full(len(wanted), np.inf), []
     for step in range(1, max_steps + 1):
         totals = np.zeros(len(wanted))
         expected = rows.groupBy("slot").agg(*_domain_sums(F.col("n_tokens") * F.col("rate"), n_domains))
@@ -151,10 +170,16 @@ def _descend(
             totals[n_domains + slot] = sum(tokens)
         if min(np.abs(totals - wanted).max(), np.abs(totals - before).max()) <= slack:
             break
-        before, pull = totals, (whitening @ (totals - wanted)).tolist()
-        gradient = constant(pull[n_domains:], "array<double>")[F.col("slot")]
-        gradient += sum(pull[domain] * F.col("posterior")[domain] for domain in range(n_domains))
-        rows = rows.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate)))
+        before = totals
+        pulls.append((whitening @ (totals - wanted)).tolist())
+        pull = constant(pulls[-1], "array<double>")
+        rows = rows.withColumn("rate", _stepped(F.col("rate"), pull, F.col("slot"), n_domains, max_rate))
         if step % _STEPS_PER_CHECKPOINT == 0:
             rows = materialize(rows)
-    return rows
+    return pulls
+
+
+def _stepped(rate: Column, pull: Column, slot: Column, n_domains: int, max_rate: float) -> Column:
+    """A rate after one step, projected back between its bounds. ``pull`` lists the domains and then the sources."""
+    gradient = pull[n_domains + slot] + sum(pull[domain] * F.col("posterior")[domain] for domain in range(n_domains))
+    return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
