@@ -1,20 +1,21 @@
 """Finding benchmark text in documents, exact or edited, by q-gram filtering and banded alignment.
 
-Case, punctuation and spacing are set aside, and long items are cut into passages. If a passage of
-m characters occurs with k edits, then m + 1 - q(k + 1) of its q-grams survive (the q-gram lemma), all
-on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and
-only the bands that reach this bound are aligned. The filter loses no match.
+Case, punctuation and spacing are set aside. If a stretch of m characters of an item occurs with k edits,
+then m + 1 - q(k + 1) of its q-grams survive (the q-gram lemma), all on k + 1 neighbouring diagonals. So
+shared q-grams are counted in a window that slides along the uncut item, in overlapping bands of diagonals.
+Where they reach this bound, the item is aligned from every possible start. The filter loses no match.
 
 The benchmark travels to the documents, which are never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,12 @@ from doorstep.workspace import materialize
 _MATCHES = "array<struct<item_id: bigint, passage: int, edits: int, start: bigint, end: bigint>>"
 _GRAM_LENGTHS = (8, 6, 4, 3, 2)
 _MIN_SHARED_GRAMS = 4
-# How many shared q-grams, and how many bands, a task handles in one go.
-_HITS_AT_ONCE, _BANDS_AT_ONCE = 2**19, 2**12
+# Shorter q-grams are too common to look up, but within a band they tell better what is shared by chance.
+_RECOUNT_LENGTH = 5
+# A stretch that is shorter than two passages touches three at most.
+_WINDOW_PASSAGES = 3
+# How many shared q-grams, and how many cells of bands, a task handles in one go.
+_HITS_AT_ONCE, _CELLS_AT_ONCE = 2**19, 2**20
 _OUTSIDE = 0xFFFFFFFF
 
 
@@ -35,10 +40,9 @@ _OUTSIDE = 0xFFFFFFFF
 class Matching:
     """What counts as benchmark text.
 
-    An item is cut into equal passages of at least ``passage_chars`` characters, or is one passage if it is
-    shorter. A passage matches with up to ``edit_percent`` insertions, deletions and substitutions per hundred
-    characters. So an item that is within that rate as a whole always matches, and so does a long enough part
-    of one. Items under ``min_chars`` occur by chance and match nothing.
+    An item matches if any stretch of it of at least ``passage_chars`` characters occurs, wherever that starts, with
+    up to ``edit_percent`` insertions, deletions and substitutions per hundred characters. A shorter item must occur
+    as a whole within that rate. Items under ``min_chars`` occur by chance and match nothing.
 
     The benchmark is indexed and broadcast ``block_bytes`` at a time, which has no effect on the result. An index
     takes about 40 times its text in every worker, and each block takes a pass over the documents.
@@ -57,9 +61,10 @@ class Matching:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``doc_id``, ``contaminated`` and ``matches`` for each row of ``docs`` (``doc_id``, ``text``).
 
-    There is one match for each passage of ``benchmark`` (``item_id``, ``text``) that occurs: its item, its number
-    in the item, the fewest ``edits`` and the span of the first occurrence with that few, in code points from 0,
-    the end excluded.
+    Matching stretches of an item of ``benchmark`` (``item_id``, ``text``) overlap, so one is reported for each
+    ``passage`` in which any start; passages are ``passage_chars`` long and numbered from 0. It is the one with the
+    fewest ``edits``, then the longest, then the first in the text. One of two passages or more may be reported by
+    its matching parts. Spans are in code points from 0, the end excluded.
 
     Texts are read whole. A null or empty text or item matches nothing, and with an empty benchmark all
     documents are clean. Repeated items count once. Each document is handled on its own, so ids may repeat
@@ -117,26 +122,39 @@ def _search(block: Broadcast) -> Column:
     return per_text(search, _MATCHES)("text")
 
 
-class _Passage(NamedTuple):
+class _Item(NamedTuple):
     item_id: int | None
-    number: int
     letters: np.ndarray
+    shortest: int
     budget: int
+    needed: tuple[int, int]
 
 
 def _indexes(items: set[tuple[int, bytes]], matching: Matching) -> list[dict]:
-    """An index per q-gram length. Each passage takes the longest q for which the lemma still demands a few grams."""
+    """An index per q-gram length."""
     spelling = spell([text for _, text in items])
-    by_length: dict[int, list[_Passage]] = {}
+    by_length: dict[int, list[_Item]] = {}
     for (item_id, _), (start, stop) in zip(items, pairwise(spelling.bounds)):
         letters = spelling.letters[start:stop][:-1]
         if len(letters) < matching.min_chars:
             continue
-        for number, part in enumerate(np.array_split(letters, max(1, len(letters) // matching.passage_chars))):
-            budget = len(part) * matching.edit_percent // 100
-            q = next((q for q in _GRAM_LENGTHS if len(part) + 1 - q * (budget + 1) >= _MIN_SHARED_GRAMS), 1)
-            by_length.setdefault(q, []).append(_Passage(item_id, number, part, budget))
-    return [_index_arrays(passages, q) for q, passages in by_length.items()]
+        # A longer stretch that is within the rate has a half that is too, and is found by that.
+        shortest, longest = min(len(letters), matching.passage_chars), min(len(letters), 2 * matching.passage_chars - 1)
+        q, needed = _gram_bound(shortest, longest, matching.edit_percent)
+        budget = longest * matching.edit_percent // 100
+        by_length.setdefault(q, []).append(_Item(item_id, letters, shortest, budget, needed))
+    return [_index_arrays(alike, q, matching) for q, alike in by_length.items()]
+
+
+@cache
+def _gram_bound(shortest: int, longest: int, edit_percent: int) -> tuple[int, tuple[int, int]]:
+    """The longest q for which the lemma demands a few grams of every stretch; how many, and how many at the recount."""
+
+    def needed(q: int) -> int:
+        return min(length + 1 - q * (length * edit_percent // 100 + 1) for length in range(shortest, longest + 1))
+
+    q = next((q for q in _GRAM_LENGTHS if needed(q) >= _MIN_SHARED_GRAMS), 1)
+    return q, (needed(q), needed(min(q, _RECOUNT_LENGTH)))
 
 
 def _grams(letters: np.ndarray, q: int) -> np.ndarray:
@@ -145,24 +163,32 @@ def _grams(letters: np.ndarray, q: int) -> np.ndarray:
     return eight_bytes(narrow)[: max(len(letters) - q + 1, 0)] << np.uint64(64 - 8 * q)
 
 
-def _index_arrays(passages: list[_Passage], q: int) -> dict:
+def _index_arrays(items: list[_Item], q: int, matching: Matching) -> dict:
     """The fields of an ``_Index``. They are broadcast as plain data, which a worker can load without this library."""
-    letters = np.concatenate([passage.letters for passage in passages])
-    lengths = np.array([len(passage.letters) for passage in passages])
-    starts = np.cumsum(lengths) - lengths
-    owners, places = np.repeat(np.arange(len(passages)), lengths - q + 1), counting(lengths - q + 1)
-    grams = _grams(letters, q)[starts[owners] + places]
+    letters, step = np.concatenate([item.letters for item in items]), matching.passage_chars
+    lengths, shortest = np.array([(len(item.letters), item.shortest) for item in items]).T
+    starts, n_passages = np.cumsum(lengths) - lengths, (lengths - shortest) // step + 1
+    parents, numbers = np.repeat(np.arange(len(items)), n_passages), counting(n_passages)
+    holders, places = np.repeat(np.arange(len(items)), lengths - q + 1), counting(lengths - q + 1)
+    owners = (np.cumsum(n_passages) - n_passages)[holders] + np.minimum(places // step, n_passages[holders] - 1)
+    grams = _grams(letters, q)[starts[holders] + places]
     bits = (4 * len(grams)).bit_length()
     slots = _slots(grams, bits)
     order, sizes = np.argsort(slots), np.bincount(slots, minlength=2**bits)
     return {
         "q": q,
-        "names": [(passage.item_id, passage.number) for passage in passages],
+        "passage_chars": step,
+        "edit_percent": matching.edit_percent,
+        "item_ids": [items[parent].item_id for parent in parents],
+        "numbers": numbers,
         "letters": letters,
-        "starts": starts,
-        "lengths": lengths,
-        "budgets": np.array([passage.budget for passage in passages]),
-        "stride": 1 + max(passage.budget for passage in passages),
+        "starts": starts[parents] + step * numbers,
+        "lengths": np.minimum(lengths[parents] - step * numbers, _WINDOW_PASSAGES * step),
+        "shortest": shortest[parents],
+        "budgets": np.array([item.budget for item in items])[parents],
+        "needed": np.array([item.needed for item in items])[parents],
+        "longest_item": int(lengths.max()),
+        "stride": 1 + max(item.budget for item in items),
         "grams": grams[order],
         "owners": owners[order].astype(np.int32),
         "places": places[order].astype(np.int32),
@@ -176,16 +202,38 @@ def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
     return ((grams ^ (grams >> np.uint64(32))) * GOLDEN >> np.uint64(64 - bits)).view(np.int64)
 
 
+def _fewest_edits(differs: np.ndarray) -> np.ndarray:
+    """By band and number of leading places, the fewest edits that align them from any diagonal."""
+    n_bands, width, n_places = differs.shape
+    ramp = np.arange(width, dtype=np.int32)
+    cells, fewest = np.zeros((n_bands, width), np.int32), np.zeros((n_bands, n_places + 1), np.int32)
+    for place in range(n_places):
+        step = cells + differs[:, :, place]
+        step[:, :-1] = np.minimum(step[:, :-1], cells[:, 1:] + 1)
+        cells = np.minimum.accumulate(step - ramp, axis=1) + ramp
+        fewest[:, place + 1] = cells.min(axis=1)
+    return fewest
+
+
 @dataclass(frozen=True)
 class _Index:
-    """Passages, and a hash table of their q-grams: each entry has its passage and its place in it."""
+    """Passages, and a hash table of the items' q-grams: each entry has its passage and its place in the item.
+
+    ``starts`` and ``lengths`` are those of each passage's window, which runs on into the passages after it.
+    """
 
     q: int
-    names: list[tuple[int | None, int]]
+    passage_chars: int
+    edit_percent: int
+    item_ids: list[int | None]
+    numbers: np.ndarray
     letters: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
+    shortest: np.ndarray
     budgets: np.ndarray
+    needed: np.ndarray
+    longest_item: int
     stride: int
     grams: np.ndarray
     owners: np.ndarray
@@ -195,15 +243,16 @@ class _Index:
     occupied: np.ndarray
 
     def search(self, spelling: Spelling) -> Iterator[tuple]:
-        """The text's number and the match, for each text and passage that it holds."""
+        """The text's number and the match, for each text and passage in which a stretch that it holds starts."""
         bands, best = self._bands(spelling), {}
-        for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-            for text, passage, *outcome in self._align(spelling, *bands[:, first : first + _BANDS_AT_ONCE]):
+        at_once = max(1, _CELLS_AT_ONCE // (4 * self.stride * int(self.lengths.max())))
+        for first in range(0, bands.shape[1], at_once):
+            for text, passage, *outcome in self._align(spelling, *bands[:, first : first + at_once]):
                 best[text, passage] = min(outcome, best.get((text, passage), outcome))
-        for (text, passage), (edits, end, start) in best.items():
+        for (text, passage), (edits, _, end, start) in best.items():
             span = np.clip([start, end - 1], spelling.bounds[text], spelling.bounds[text + 1] - 2)
             first, last = spelling.origins[span] - spelling.offsets[text]
-            yield text, *self.names[passage], edits, first, last + 1
+            yield text, self.item_ids[passage], self.numbers[passage], edits, first, last + 1
 
     def _hits(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions in ``letters``, and entries of the table, that have the same q-gram; a bounded lot at a time."""
@@ -219,11 +268,11 @@ class _Index:
             yield at[same], entries[same]
 
     def _bands(self, spelling: Spelling) -> np.ndarray:
-        """The text, passage and lowest diagonal of each band that meets the lemma's bound.
+        """The text, passage and lowest diagonal of each band that meets the lemma's bound in the passage's window.
 
         Diagonals are counted in strips of ``stride``. A band is two strips, and so overlaps the next by one.
         """
-        longest = int(self.lengths.max())
+        longest = self.longest_item
         strips_per_text = (np.diff(spelling.bounds) + longest) // self.stride + 2
         first_strips, n_strips = np.cumsum(strips_per_text) - strips_per_text, strips_per_text.sum()
         keys, counts = np.zeros(0, np.int64), np.zeros(0)
@@ -233,36 +282,79 @@ class _Index:
             new_keys, new_counts = np.unique(self.owners[entries] * n_strips + strips, return_counts=True)
             keys, merged = np.unique(np.append(keys, new_keys), return_inverse=True)
             counts = np.bincount(merged, np.append(counts, new_counts))
+        n_windows = np.minimum(self.numbers[keys // n_strips] + 1, _WINDOW_PASSAGES)
+        keys, merged = np.unique(np.repeat(keys, n_windows) - n_strips * counting(n_windows), return_inverse=True)
+        counts = np.bincount(merged, np.repeat(counts, n_windows))
         counts[:-1] += np.where(np.diff(keys) == 1, counts[1:], 0)
-        needed = self.lengths + 1 - self.q * (self.budgets + 1)
-        passages, strips = np.divmod(keys[counts >= needed[keys // n_strips]], n_strips)
+        passages, strips = np.divmod(keys[counts >= self.needed[keys // n_strips, 0]], n_strips)
         texts = np.searchsorted(first_strips, strips, "right") - 1
         diagonals = (strips - first_strips[texts]) * self.stride - longest + spelling.bounds[texts]
-        return np.array([texts, passages, diagonals])
+        return np.array([texts, passages, diagonals + self.passage_chars * self.numbers[passages]])
 
     def _align(self, spelling: Spelling, texts: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Iterator:
-        """Text, passage, edits, end and start for the bands in which the passage aligns within its budget.
+        """Text, passage, edits, negated length, end and start of the best stretch, for the bands that hold any.
 
-        All bands advance together, a letter of the passage at a time. A band is widened by the budget on
-        both sides. A cell holds its edits times the width, plus the column in which its alignment began.
+        A band is widened by the budget on both sides.
         """
-        margin = self.stride - 1
-        width = 2 * self.stride + 2 * margin
-        where = (diagonals - margin)[:, None] + np.arange(self.lengths.max() + width)
+        margin, n_places = self.stride - 1, int(self.lengths[passages].max()) + 1
+        lowest, width, places = diagonals - margin, 2 * self.stride + 2 * margin, np.arange(n_places)
+        where = lowest[:, None] + np.arange(n_places + width - 1)
         inside = (where >= spelling.bounds[texts, None]) & (where < spelling.bounds[texts + 1, None] - 1)
-        windows = np.where(inside, spelling.letters.take(where, mode="clip"), _OUTSIDE)
-        columns, edit = np.arange(width, dtype=np.int32), np.int32(width)
-        cells, alive, row = np.tile(columns, (len(texts), 1)), np.arange(len(texts)), 0
+        around = np.where(inside, spelling.letters.take(where, mode="clip"), _OUTSIDE)
+        letters = self.letters.take(self.starts[passages, None] + places, mode="clip")
+        same = sliding_window_view(around, n_places, axis=1) == letters[:, None]
+        same &= places < self.lengths[passages, None, None]
+
+        shared = same
+        for _ in range(1, min(self.q, _RECOUNT_LENGTH)):
+            shared = shared[:, :, :-1] & shared[:, :, 1:]
+        kept = np.flatnonzero(shared.any(axis=1).sum(axis=1) >= self.needed[passages, 1])
+        if self.q < _RECOUNT_LENGTH and kept.size:
+            kept = kept[self._affordable(same[kept], passages[kept])]
+        for number, edits, length, end, start in self._stretches(same[kept], passages[kept]) if kept.size else ():
+            band = kept[number]
+            yield texts[band], passages[band], edits, -length, lowest[band] + end, lowest[band] + start
+
+    def _affordable(self, same: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """Whether a lower bound on the edits allows a match in each band, for q-grams too short to rule out many.
+
+        Every stretch reaches the end of the passage in which it starts, so its two sides are aligned from there.
+        """
+        ends, pivot = self.lengths[passages, None, None], min(self.passage_chars, same.shape[2])
+        places = np.arange(same.shape[2] + 1)
+        differs = ~same & (places[:-1] < ends)
+        before, after = _fewest_edits(differs[:, ::-1, pivot - 1 :: -1]), _fewest_edits(differs[:, :, pivot:])
+        edits = before[:, :0:-1, None] + after[:, None]
+        lengths = np.minimum(places[pivot:], ends) - places[:pivot, None]
+        long_enough = lengths >= self.shortest[passages, None, None]
+        return (long_enough & (100 * edits <= self.edit_percent * lengths)).any(axis=(1, 2))
+
+    def _stretches(self, same: np.ndarray, passages: np.ndarray) -> Iterator[tuple]:
+        """Band, edits, length, end and start, given where letters are the ``same`` by band, diagonal and place.
+
+        All starts in all bands advance together, an edit at a time. A cell holds the furthest cell that can be
+        reached from it, as that cell's place times the width, plus its diagonal counted from the highest.
+        """
+        n_bands, width, n_places = same.shape
+        places, alive = np.arange(n_places, dtype=np.int32), np.arange(n_bands)
+        own = width * places + np.arange(width, dtype=np.int32)[::-1, None]
+        mismatches = np.minimum.accumulate(np.where(same, n_places, places)[:, :, ::-1], axis=2)[:, :, ::-1]
+        step, edits = np.broadcast_to(own, same.shape), 0
         while alive.size:
-            letters = self.letters[self.starts[passages[alive]] + row]
-            step = cells + edit * (windows[alive, row : row + width] != letters[:, None])
-            step[:, :-1] = np.minimum(step[:, :-1], cells[:, 1:] + edit)
-            cells = np.minimum.accumulate(step - edit * columns, axis=1) + edit * columns
-            row += 1
-            affordable = cells.min(axis=1) // width <= self.budgets[passages[alive]]
-            complete = self.lengths[passages[alive]] == row
-            for band, last in zip(alive[affordable & complete], cells[affordable & complete]):
-                column = (last // width).argmin()
-                edits, began = divmod(last[column], width)
-                yield texts[band], passages[band], edits, where[band, row + column], where[band, began]
-            cells, alive = cells[affordable & ~complete], alive[affordable & ~complete]
+            cells = np.take_along_axis(step, mismatches[alive], axis=2)
+            lengths = cells[:, :, : self.passage_chars] // width - places[: self.passage_chars]
+            longest = lengths.max(axis=(1, 2))
+            found = (longest >= self.shortest[passages[alive]]) & (100 * edits <= self.edit_percent * longest)
+            for number in np.flatnonzero(found):
+                diagonal, place = np.nonzero(lengths[number] == longest[number])
+                last_place, from_highest = np.divmod(cells[number, diagonal, place], width)
+                span = min(zip(last_place + width - 1 - from_highest, place + diagonal))
+                yield alive[number], edits, longest[number], *span
+            going = ~found & (edits < self.budgets[passages[alive]])
+            cells, alive, edits = cells[going], alive[going], edits + 1
+            # A substitution, a deletion or an insertion, unless the window has ended.
+            step = cells.copy()
+            step[:, :, :-1] = cells[:, :, 1:]
+            step[:, 1:, :-1] = np.maximum(step[:, 1:, :-1], cells[:, :-1, 1:])
+            step[:, :-1] = np.maximum(step[:, :-1], cells[:, 1:])
+            step = np.where(places < self.lengths[passages[alive], None, None], step, own)

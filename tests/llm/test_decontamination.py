@@ -25,24 +25,32 @@ def letters(text):
     return np.array([ord(letter) for letter in " ".join(re.findall(r"[^\W_]+", text.lower()))])
 
 
-def fewest_edits(passage, text):
-    """The least distance between the passage and any stretch of the text."""
-    row, ramp = np.zeros(len(text) + 1, int), np.arange(len(text) + 1)
-    for letter in passage:
-        step = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (text != letter)))
-        row = np.minimum.accumulate(step - ramp) + ramp
-    return row.min()
+def matching_stretches(item, text, matching):
+    """Start, length and least distance to any stretch of the text, for every stretch of the item that matches."""
+    shortest, ramp = min(matching.passage_chars, len(item)), np.arange(len(text) + 1, dtype=np.int16)
+    starts = np.arange(len(item) - shortest + 1)
+    rows, length = np.zeros((len(starts), len(ramp)), np.int16), 0
+    while starts.size:
+        step = rows + 1
+        step[:, 1:] = np.minimum(step[:, 1:], rows[:, :-1] + (text != item[starts + length, None]))
+        rows, length = np.minimum.accumulate(step - ramp, axis=1) + ramp, length + 1
+        edits = rows.min(axis=1).astype(int)
+        for number in np.flatnonzero((length >= shortest) & (100 * edits <= matching.edit_percent * length)):
+            yield starts[number], length, edits[number]
+        going = (starts + length < len(item)) & (100 * edits <= matching.edit_percent * (len(item) - starts))
+        starts, rows = starts[going], rows[going]
 
 
 def brute_force(text, items, matching):
-    found = []
+    """The ids of the items of which any stretch matches, and the matches that report them."""
+    quoted, found, size = set(), {}, matching.passage_chars
     for item_id, item in enumerate(map(letters, items)):
         if len(item) >= matching.min_chars:
-            for number, passage in enumerate(np.array_split(item, max(1, len(item) // matching.passage_chars))):
-                edits = fewest_edits(passage, letters(text))
-                if 100 * edits <= matching.edit_percent * len(passage):
-                    found.append((item_id, number, edits))
-    return found
+            for start, length, edits in matching_stretches(item, letters(text), matching):
+                quoted.add(item_id)
+                if length < 2 * size:
+                    found[item_id, start // size] = min(edits, found.get((item_id, start // size), edits))
+    return quoted, sorted((*name, edits) for name, edits in found.items())
 
 
 def corrupted_texts(rate):
@@ -65,7 +73,29 @@ def test_matches_are_those_of_full_alignment(spark, percent):
     found = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, ITEMS), matching))
     assert {row.contaminated for row in found.values()} == {True, False}
     for number, text in enumerate(texts):
-        assert [match[:3] for match in found[number].matches] == brute_force(text, ITEMS, matching)
+        quoted, matches = brute_force(text, ITEMS, matching)
+        assert [match[:3] for match in found[number].matches] == matches
+        assert {match.item_id for match in found[number].matches} == quoted
+
+
+def test_an_excerpt_is_found_at_every_offset(spark):
+    item = "".join(random.Random(3).choices("abcdefghijklmnop", k=400))
+    excerpts = [item[start : start + length] for length in (71, 80, 130) for start in range(len(item) - length + 1)]
+    texts = [f"{'z' * (number % 37)} {excerpt} zzz" for number, excerpt in enumerate(excerpts)]
+    found = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, [item])))
+    for number, excerpt in enumerate(excerpts):
+        spans = [(match.edits, texts[number][match.start : match.end]) for match in found[number].matches]
+        assert (0, excerpt) in spans if len(excerpt) >= 80 else spans == []
+
+
+def test_a_longer_excerpt_has_the_larger_budget_at_every_offset(spark):
+    item = "".join(random.Random(4).choices("abcdefghijklmnop", k=400))
+    for n_edits, expected in ((10, True), (11, False)):
+        # Any 80 of the excerpt's 100 characters hold all of its edits.
+        edited = range(24, 24 + 5 * n_edits, 5)
+        texts = ["".join("z" if at in edited else item[start + at] for at in range(100)) for start in range(301)]
+        found = find_contamination(documents(spark, texts), benchmark_of(spark, [item])).collect()
+        assert {row.contaminated for row in found} == {expected}
 
 
 def test_blocks_of_the_benchmark_change_nothing(spark):
