@@ -3,12 +3,13 @@
 A classifier gives each document a posterior over the domains, so repeating it adds tokens to several at once,
 as well as to its source. The documents' rates are fitted by projected-gradient least squares, until the
 expected tokens of every domain and every source meet their targets. A step is one aggregation over all
-documents; only the totals reach the application, and everything is made of Spark's own functions.
+documents, and everything is made of Spark's own functions.
 
-A document's rate follows from the steps and its own memberships, so the mixture is drawn without a join.
+Every source has its own target and pulls, in a table with a row per source. A document has only one source, so
+the sources can be eliminated from a step's equations, and the application solves for the domains alone.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.domains import DomainModel, classify
-from doorstep.llm.expressions import constant, fields, let, or_empty, uniform
-from doorstep.workspace import materialize
+from doorstep.llm.expressions import constant, fields, or_empty, uniform
+from doorstep.workspace import materialize, new_folder, small_table
 
 TOLERANCE, MAX_STEPS = 1e-5, 100
 _STEPS_PER_CHECKPOINT = 10
+# The pulls of so few sources are written into the plan instead of joined, which gives the same rates.
+_INLINED_SOURCES = 1000
 
 
 @dataclass(frozen=True)
@@ -29,9 +32,8 @@ class Targets:
 
     ``domains`` and ``sources`` give weights by name, in any unit, and 0 for a name that is left out. Where one
     is None, the weights are the corpus's own shares to the power ``flattening``, which lifts the small ones.
-    Weight on a name without tokens goes to the others. Beyond those named and the ``max_sources`` largest, the
-    sources count as one. ``tokens`` is the size of the mixture, by default the corpus's, and ``max_rate`` is
-    how often a document may be expected in it.
+    Weight on a name without tokens goes to the others. ``tokens`` is the size of the mixture, by default the
+    corpus's, and ``max_rate`` is how often a document may be expected in it.
     """
 
     domains: Mapping[str, float] | None = None
@@ -58,15 +60,15 @@ def mixing_rates(
 
     Also returns ``doc_id``, ``source``, ``n_tokens``, the ``posterior`` in the order of the model's domains, and the
     likeliest ``domain`` (the first on a tie). Rates start out equal and move no further than they must. The fit ends
-    when no total is off, or still moves, by ``tolerance`` of the mixture, or after ``max_steps``. Targets that cannot
-    be met are approached as far as the bounds allow.
+    when no domain, nor all sources together, is off or still moves by ``tolerance`` of the mixture, or after
+    ``max_steps``. Targets that cannot be met are approached as far as the bounds allow.
 
     Texts are read whole. One without words, or a null, has rate 0. A null source counts as the empty name.
     Repeated rows each count, with the same rate and draw. Ids may be null, other columns are ignored, and an
     empty table gives an empty result.
     """
     members = materialize(_memberships(docs, model, F.col("doc_id")))
-    drawn = _drawn(members, _fitted_rate(members, model, targets, tolerance, max_steps), seed)
+    drawn = _drawn(_fit_rates(members, model, targets, tolerance, max_steps)(members), seed)
     likeliest = F.element_at(F.lit(model.domains), F.array_position("posterior", F.array_max("posterior")).cast("int"))
     return drawn.select("doc_id", "source", "n_tokens", "posterior", likeliest.alias("domain"), "rate", "copies")
 
@@ -75,10 +77,10 @@ def mix(docs: DataFrame, model: DomainModel, targets: Targets = Targets(), seed:
     """The mixture: each row of ``docs`` as often as ``mixing_rates`` draws it, numbered from 1 in ``copy``.
 
     All columns stay, except that one named ``copy`` is replaced. Texts are classified once for the fit and once
-    for the draw, and are never shuffled.
+    for the draw. With few sources they are never shuffled, and with many they are joined once, on the source.
     """
-    rate = _fitted_rate(materialize(_memberships(docs, model)), model, targets, TOLERANCE, MAX_STEPS)
-    drawn = _drawn(_memberships(docs, model, F.struct("*").alias("row")), rate, seed)
+    with_rate = _fit_rates(materialize(_memberships(docs, model)), model, targets, TOLERANCE, MAX_STEPS)
+    drawn = _drawn(with_rate(_memberships(docs, model, F.struct("*").alias("row"))), seed)
     repeated = drawn.select("row", F.posexplode(F.array_repeat(F.lit(0), "copies")))
     return repeated.select(F.col("row").withField("copy", F.col("pos") + 1).alias("row")).select("row.*")
 
@@ -87,46 +89,51 @@ def _memberships(docs: DataFrame, model: DomainModel, *kept: Column) -> DataFram
     return docs.select(*kept, "source", _row_key().alias("row_key"), fields(classify("text", model)))
 
 
-def _drawn(members: DataFrame, rate: Column, seed: int) -> DataFrame:
-    copies = F.floor(F.col("rate") + uniform(F.lit(seed), "row_key")).cast("int")
-    return members.withColumn("rate", rate).withColumn("copies", copies)
+def _drawn(rated: DataFrame, seed: int) -> DataFrame:
+    return rated.withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(seed), "row_key")).cast("int"))
 
 
-def _fitted_rate(members: DataFrame, model: DomainModel, targets: Targets, tolerance: float, max_steps: int) -> Column:
-    """Fit on all ``members``, and return a document's rate as an expression over its memberships."""
-    sources, n_domains = _listed_sources(members, targets), len(model.domains)
-    slot = F.array_position(constant(sources, "array<string>"), or_empty("source")).cast("int")
-    rows = members.withColumn("slot", slot)
-    gram = _gram(rows, n_domains, 1 + len(sources))
+def _fit_rates(
+    members: DataFrame, model: DomainModel, targets: Targets, tolerance: float, max_steps: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit on all ``members``, and return a function that adds the ``rate`` to their memberships."""
+    name, n_domains = or_empty("source"), len(model.domains)
+    rows = members.where(F.col("n_tokens") > 0).select(name.alias("name"), "n_tokens", "posterior")
+    sources = materialize(_sources(rows, n_domains, targets))
+    n_sources, tokens, weight = sources.agg(F.count("*"), F.sum("n_tokens"), F.sum("weight")).first()
+    if not n_sources:
+        return lambda others: others.withColumn("rate", F.lit(0.0))
 
-    # Every document's shares add up to 1 over the domains and again over the sources.
-    own_domains, own_sources = np.split(gram.sum(axis=1) / 2, [n_domains])
-    size = own_sources.sum() if targets.tokens is None else targets.tokens
-    wanted = size * np.append(
-        _shares(model.domains, own_domains, targets.domains, targets.flattening),
-        _shares([None, *sources], own_sources, targets.sources, targets.flattening),
-    )
-    start = F.lit(float(min(size / max(own_sources.sum(), 1), targets.max_rate)))
+    size, inline = tokens if targets.tokens is None else targets.tokens, n_sources <= _INLINED_SOURCES
+    sources = sources.withColumn("wanted", F.col("weight") / (weight or 1.0) * size)
+    gram = _gram(rows, n_domains)
+    # Every document's shares add up to 1 over the domains.
+    wanted = size * _shares(model.domains, gram.sum(axis=1), targets.domains, targets.flattening)
+    start = F.lit(float(min(size / tokens, targets.max_rate)))
     rows = rows.withColumn("rate", start)
-    pulls = _descend(rows, gram, wanted, n_domains, targets.max_rate, tolerance * size, max_steps)
+    pulls, sources = _descend(rows, sources, gram, wanted, targets.max_rate, tolerance * size, max_steps, inline)
 
-    def after_all_steps(own_slot: Column) -> Column:
-        steps = constant(pulls, "array<array<double>>")
-        return F.aggregate(steps, start, lambda rate, pull: _stepped(rate, pull, own_slot, n_domains, targets.max_rate))
+    def with_rate(others: DataFrame) -> DataFrame:
+        rated = _stepped(others.withColumns({"name": name, "rate": start}), sources, pulls, targets.max_rate, inline)
+        return rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0))
 
-    return F.when(F.col("n_tokens") > 0, let(slot, after_all_steps)).otherwise(0.0)
+    return with_rate
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", or_empty("text"), or_empty("source"))
 
 
-def _listed_sources(members: DataFrame, targets: Targets) -> list[str]:
-    """The sources that have a total of their own. They are numbered from 1, and slot 0 holds the rest."""
-    if targets.sources is not None:
-        return sorted(targets.sources)
-    sizes = members.groupBy(or_empty("source").alias("name")).agg(F.sum("n_tokens").alias("size"))
-    return sorted(row.name for row in sizes.orderBy(F.desc("size"), "name").limit(targets.max_sources).collect())
+def _sources(rows: DataFrame, n_domains: int, targets: Targets) -> DataFrame:
+    """Each source's ``name``, its ``n_tokens``, their mean ``posterior``, and its ``weight`` in the mixture."""
+    tokens = F.sum("n_tokens")
+    mean = F.array(*(total / tokens for total in _domain_sums(F.col("n_tokens"), n_domains)))
+    sources = rows.groupBy("name").agg(tokens.alias("n_tokens"), mean.alias("posterior"))
+    if targets.sources is None:
+        return sources.withColumn("weight", F.pow("n_tokens", float(targets.flattening)))
+    named = [(name, float(weight)) for name, weight in targets.sources.items()]
+    weights = small_table(rows.sparkSession, named, "name string, weight double")
+    return sources.join(weights, "name", "left").fillna({"weight": 0.0})
 
 
 def _shares(names: Sequence, own: np.ndarray, weights: Mapping[str, float] | None, flattening: float) -> np.ndarray:
@@ -135,15 +142,13 @@ def _shares(names: Sequence, own: np.ndarray, weights: Mapping[str, float] | Non
     return wanted / (wanted.sum() or 1.0)
 
 
-def _gram(rows: DataFrame, n_domains: int, n_slots: int) -> np.ndarray:
-    """The products of every two memberships, domains first and then sources, summed over all tokens."""
-    gram = np.zeros((n_domains + n_slots, n_domains + n_slots))
-    spread = rows.select("slot", "n_tokens", "posterior", F.posexplode("posterior").alias("domain", "share"))
+def _gram(rows: DataFrame, n_domains: int) -> np.ndarray:
+    """The products of the shares in every two domains, summed over all tokens."""
+    gram = np.zeros((n_domains, n_domains))
+    spread = rows.select("n_tokens", "posterior", F.posexplode("posterior").alias("domain", "share"))
     sums = _domain_sums(F.col("n_tokens") * F.col("share"), n_domains)
-    for slot, domain, *products in sorted(spread.groupBy("slot", "domain").agg(*sums).collect()):
-        source = n_domains + slot
-        gram[domain, :n_domains] += products
-        gram[[domain, source, source], [source, domain, source]] += sum(products)
+    for domain, *products in spread.groupBy("domain").agg(*sums).collect():
+        gram[domain] = products
     return gram
 
 
@@ -152,34 +157,91 @@ def _domain_sums(amount: Column, n_domains: int) -> list[Column]:
 
 
 def _descend(
-    rows: DataFrame, gram: np.ndarray, wanted: np.ndarray, n_domains: int, max_rate: float, slack: float, max_steps: int
-) -> list[list[float]]:
-    """Step every ``rate`` against the gradient of the squared misses, and return each step's pull on each total.
-
-    Misses are whitened by the inverse of ``gram``. That makes 1 the right step size however much the domains
-    overlap or differ in size, and a single step is exact when no rate meets a bound.
+    rows: DataFrame,
+    sources: DataFrame,
+    gram: np.ndarray,
+    wanted: np.ndarray,
+    max_rate: float,
+    slack: float,
+    max_steps: int,
+    inline: bool,
+) -> tuple[list[list[float]], DataFrame]:
+    """Step every ``rate`` against the gradient of the squared misses.
+
+    Returns each step's pull on each domain, and the sources with their own ``pulls``, one per step.
+
+    Misses are whitened by the inverse Gram matrix of all memberships. That makes 1 the right step size however much
+    the domains overlap or differ in size, and a single step is exact when no rate meets a bound.
     """
-    scale = np.outer(*[1 / np.sqrt(np.maximum(gram.diagonal(), 1))] * 2)
-    whitening = scale * np.linalg.pinv(scale * gram, rcond=1e-9, hermitian=True)
-    before, pulls = np.full(len(wanted), np.inf), []
-    for step in range(1, max_steps + 1):
-        totals = np.zeros(len(wanted))
-        expected = rows.groupBy("slot").agg(*_domain_sums(F.col("n_tokens") * F.col("rate"), n_domains))
-        for slot, *tokens in sorted(expected.collect()):
-            totals[:n_domains] += tokens
-            totals[n_domains + slot] = sum(tokens)
-        if min(np.abs(totals - wanted).max(), np.abs(totals - before).max()) <= slack:
+    n_domains = len(wanted)
+    whitening, conflict = _eliminate_sources(gram, _gram(sources, n_domains))
+    sources = sources.withColumns({"pulls": F.array().cast("array<double>"), "before": F.lit(float("inf"))})
+    expected = F.array(*_domain_sums(F.col("n_tokens") * F.col("rate"), n_domains)).alias("expected")
+    parts = [F.col("expected")[domain] for domain in range(n_domains)]
+    total = sum(parts)
+    miss, move = total - F.col("wanted"), total - F.col("before")
+    # The sources' misses are added up, because among many sources each alone is smaller than the slack.
+    sums = [F.sum(F.abs(miss)), F.sum(F.abs(move)), *map(F.sum, parts), *_domain_sums(miss, n_domains)]
+    before, pulls, stored = np.full(n_domains, np.inf), [], 0
+    for step in range(max_steps):
+        rated = _stepped(rows, sources, pulls[stored:], max_rate, inline)
+        if step - stored == _STEPS_PER_CHECKPOINT:
+            rows = rated = materialize(rated)
+            stored = step
+        sources = _stored(sources.join(rated.groupBy("name").agg(expected), "name"), inline)
+        missed, moved, *figures = sources.agg(*sums).first()
+        totals, explained = np.split(np.array(figures), 2)
+        if min(max(missed, np.abs(totals - wanted).max()), max(moved, np.abs(totals - before).max())) <= slack:
             break
-        before = totals
-        pulls.append((whitening @ (totals - wanted)).tolist())
-        pull = constant(pulls[-1], "array<double>")
-        rows = rows.withColumn("rate", _stepped(F.col("rate"), pull, F.col("slot"), n_domains, max_rate))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            rows = materialize(rows)
-    return pulls
-
-
-def _stepped(rate: Column, pull: Column, slot: Column, n_domains: int, max_rate: float) -> Column:
-    """A rate after one step, projected back between its bounds. ``pull`` lists the domains and then the sources."""
-    gradient = pull[n_domains + slot] + sum(pull[domain] * F.col("posterior")[domain] for domain in range(n_domains))
-    return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        before, left = totals, totals - wanted - explained
+        pulls.append((whitening @ left).tolist())
+        offset = _weighted(constant(((conflict - whitening) @ left).tolist(), "array<double>"), n_domains)
+        own = F.array_append("pulls", miss / F.col("n_tokens") + offset)
+        sources = sources.withColumns({"pulls": own, "before": total}).drop("expected")
+    return pulls, sources
+
+
+def _stored(sources: DataFrame, small: bool) -> DataFrame:
+    """``sources`` by way of Parquet. A checkpoint would keep their estimated size, which every step's joins square."""
+    folder = new_folder(sources.sparkSession, "sources")
+    (sources.repartition(1) if small else sources).write.parquet(folder)
+    return sources.sparkSession.read.schema(sources.schema).parquet(folder)
+
+
+def _eliminate_sources(gram: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices for the domains' misses that the sources' do not explain; ``between`` is the sources' own ``gram``.
+
+    The first, the inverse of the Schur complement, gives the domains' pulls. Where a source's documents do not differ
+    in their domains, the two kinds of target can conflict. The second gives the part of such a conflict that least
+    squares leaves to the sources.
+    """
+    sizes = np.maximum(gram.diagonal(), 1)
+    values, vectors = np.linalg.eigh((gram - between) / np.sqrt(np.outer(sizes, sizes)))
+    vectors, varies, both = vectors / np.sqrt(sizes)[:, None], values > 1e-9, np.diag(sizes) + between
+    free, tied = vectors[:, varies], vectors[:, ~varies]
+    conflict = tied @ np.linalg.solve(tied.T @ both @ tied, tied.T)
+    return (free / values[varies]) @ free.T @ (np.eye(len(gram)) - both @ conflict), conflict
+
+
+def _weighted(pull: Column, n_domains: int) -> Column:
+    return sum(pull[domain] * F.col("posterior")[domain] for domain in range(n_domains))
+
+
+def _stepped(rows: DataFrame, sources: DataFrame, pulls: list[list[float]], max_rate: float, inline: bool) -> DataFrame:
+    """``rows`` after the latest steps, whose ``pulls`` on the domains are given. Each keeps ``rate`` in its bounds."""
+    if not pulls:
+        return rows
+    latest = sources.select("name", F.slice("pulls", -len(pulls), len(pulls)).alias("pulls"))
+    if inline:
+        names, own = map(list, zip(*latest.collect()))
+        slot = F.array_position(constant(names, "array<string>"), F.col("name")).cast("int")
+        pulled = rows.withColumn("pulls", F.get(constant(own, "array<array<double>>"), slot - 1))
+    else:
+        pulled = rows.join(latest, "name", "left")
+
+    def step(rate: Column, pull: Column) -> Column:
+        gradient = pull["pulls"] + _weighted(pull["domains"], len(pulls[0]))
+        return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+
+    steps = F.arrays_zip(constant(pulls, "array<array<double>>").alias("domains"), "pulls")
+    return pulled.withColumn("rate", F.aggregate(steps, F.col("rate"), step)).drop("pulls")
