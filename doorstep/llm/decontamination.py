@@ -5,24 +5,28 @@ then m + 1 - q(k + 1) of its q-grams survive (the q-gram lemma), all on k + 1 ne
 shared q-grams are counted in a window that slides along the uncut item, in overlapping bands of diagonals.
 Where they reach this bound, the item is aligned from every possible start. The filter loses no match.
 
-The benchmark travels to the documents, which are never shuffled.
+The benchmark travels to the documents, which are read once and never shuffled.
 """
 
+import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from doorstep.llm.buffers import GOLDEN, Spelling, counting, eight_bytes, per_text, spell
-from doorstep.operators.joins import lookup
-from doorstep.workspace import materialize
+from doorstep.llm.buffers import GOLDEN, Spelling, chunks, counting, eight_bytes, per_text, prefer_small_batches, spell
+from doorstep.workspace import new_folder
 
 _MATCHES = "array<struct<item_id: bigint, passage: int, edits: int, start: bigint, end: bigint>>"
 _GRAM_LENGTHS = (8, 6, 4, 3, 2)
@@ -33,6 +37,7 @@ _RECOUNT_LENGTH = 5
 _WINDOW_PASSAGES = 3
 # How many shared q-grams, and how many cells of bands, a task handles in one go.
 _HITS_AT_ONCE, _CELLS_AT_ONCE = 2**19, 2**20
+_BLOCKS_PER_TASK = 8
 _OUTSIDE = 0xFFFFFFFF
 
 
@@ -44,8 +49,9 @@ class Matching:
     up to ``edit_percent`` insertions, deletions and substitutions per hundred characters. A shorter item must occur
     as a whole within that rate. Items under ``min_chars`` occur by chance and match nothing.
 
-    The benchmark is indexed and broadcast ``block_bytes`` at a time, which has no effect on the result. An index
-    takes about 40 times its text in every worker, and each block takes a pass over the documents.
+    The benchmark is indexed ``block_bytes`` at a time, which has no effect on the result. An index takes about
+    40 times its text in every worker. A single block is broadcast. Several are indexed by tasks and stored in the
+    shared folder, which PyArrow must then be able to open on the executors.
     """
 
     edit_percent: int = 10
@@ -70,56 +76,75 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     documents are clean. Repeated items count once. Each document is handled on its own, so ids may repeat
     or be null, other columns are ignored, and an empty table gives an empty result.
     """
-    in_last_block, earlier = _search_blocks(docs, benchmark, matching)
-    found = docs.select("doc_id", F.md5("text").alias("text_hash"), in_last_block.alias("matches"))
-    if earlier is not None:
-        both = F.flatten(F.array_compact(F.array("matches", "earlier")))
-        found = lookup(found, earlier, "text_hash").withColumn("matches", both)
+    found = docs.select("doc_id", _search(benchmark, matching).alias("matches"))
     matches = F.sort_array(F.array_distinct("matches")).alias("matches")
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), matches)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all their columns."""
-    in_last_block, earlier = _search_blocks(docs, benchmark, matching)
-    clean = docs.where(F.size(in_last_block) == 0)
-    return clean if earlier is None else clean.join(earlier, F.md5(clean["text"]) == earlier["text_hash"], "left_anti")
+    return docs.where(F.size(_search(benchmark, matching)) == 0)
 
 
-def _search_blocks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[Column, DataFrame | None]:
-    """The search for the benchmark's last block as a column, and by ``text_hash`` what the ``earlier`` blocks found.
+def _search(benchmark: DataFrame, matching: Matching) -> Column:
+    """The matches of the whole benchmark in the column ``text``."""
+    items = benchmark.select("item_id", F.col("text").cast("binary")).where(F.length("text") >= matching.min_chars)
+    n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) / matching.block_bytes
+    if n_blocks > 1:
+        dealt = items.distinct().repartition(math.ceil(n_blocks / _BLOCKS_PER_TASK), "item_id", "text")
+        return _search_stored(_store_indexes(dealt, matching))
+    indexes = _indexes({(item_id, bytes(text)) for item_id, text in items.collect()}, matching)
+    block = benchmark.sparkSession.sparkContext.broadcast(indexes)
+    return per_text(lambda texts: _matches(texts, block.value), _MATCHES)("text")
 
-    Each earlier block takes its own pass over the documents, so no process ever holds two blocks.
-    """
-    context = docs.sparkSession.sparkContext
-    rows = benchmark.select("item_id", F.col("text").cast("binary")).dropna(subset=["text"])
-    items, size, passes = set(), 0, []
-    for item_id, text in rows.toLocalIterator():
-        if (item_id, bytes(text)) in items:
-            continue
-        if items and size + len(text) > matching.block_bytes:
-            block = context.broadcast(_indexes(items, matching))
-            hits = docs.select(F.md5("text").alias("text_hash"), F.explode(_search(block)).alias("match"))
-            passes.append(materialize(hits.distinct()))
-            block.destroy()
-            items, size = set(), 0
-        items.add((item_id, bytes(text)))
-        size += len(text)
-    last = _search(context.broadcast(_indexes(items, matching)))
-    if not passes:
-        return last, None
-    return last, reduce(DataFrame.union, passes).groupBy("text_hash").agg(F.collect_list("match").alias("earlier"))
-
-
-def _search(block: Broadcast) -> Column:
-    def search(texts: list[bytes]) -> list[list[tuple]]:
-        spelling, found = spell(texts), [[] for _ in texts]
-        for arrays in block.value:
-            for number, *match in _Index(**arrays).search(spelling):
-                found[number].append(tuple(match))
-        return found
-
-    return per_text(search, _MATCHES)("text")
+
+def _store_indexes(items: DataFrame, matching: Matching) -> list[str]:
+    """Have each task cut its items into blocks and index them. Returns the files, which hold a block each."""
+
+    def indexed(block: set[tuple[int, bytes]]) -> pa.RecordBatch:
+        return pa.record_batch({"indexes": [pickle.dumps(_indexes(block, matching))]})
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = set(), 0
+        for item in (item for batch in batches for item in batch.to_pylist()):
+            if block and size + len(item["text"]) > matching.block_bytes:
+                yield indexed(block)
+                block, size = set(), 0
+            block.add((item["item_id"], item["text"]))
+            size += len(item["text"])
+        if block:
+            yield indexed(block)
+
+    prefer_small_batches()
+    folder, blocks = new_folder(items.sparkSession, "indexes"), items.mapInArrow(in_blocks, "indexes binary")
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return items.sparkSession.read.schema(blocks.schema).parquet(folder).inputFiles()
+
+
+def _search_stored(files: list[str]) -> Column:
+    """Search each batch of texts for one stored block after the other, so that no worker holds them all."""
+    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+
+    def in_file(texts: pa.Array, file: str) -> Iterator[tuple[int, list[tuple]]]:
+        for indexes in [pickle.loads(block.as_buffer()) for block in pq.read_table(file)["indexes"]]:
+            yield from enumerate(matches for chunk in chunks(texts) for matches in _matches(chunk, indexes))
+
+    def over_blocks(texts: pa.Array) -> pa.Array:
+        found = [[] for _ in range(len(texts))]
+        for file in files:
+            for number, matches in in_file(texts, file):
+                found[number] += matches
+        return pa.array(found, arrow_type)
+
+    return F.arrow_udf(over_blocks, _MATCHES)("text")
+
+
+def _matches(texts: list[bytes], indexes: list[dict]) -> list[list[tuple]]:
+    spelling, found = spell(texts), [[] for _ in texts]
+    for arrays in indexes:
+        for number, *match in _Index(**arrays).search(spelling):
+            found[number].append(tuple(match))
+    return found
 
 
 class _Item(NamedTuple):
@@ -132,7 +157,7 @@ class _Item(NamedTuple):
 
 def _indexes(items: set[tuple[int, bytes]], matching: Matching) -> list[dict]:
     """An index per q-gram length."""
-    spelling = spell([text for _, text in items])
+    spelling, gram_bound = spell([text for _, text in items]), cache(_gram_bound)
     by_length: dict[int, list[_Item]] = {}
     for (item_id, _), (start, stop) in zip(items, pairwise(spelling.bounds)):
         letters = spelling.letters[start:stop][:-1]
@@ -140,13 +165,12 @@ def _indexes(items: set[tuple[int, bytes]], matching: Matching) -> list[dict]:
             continue
         # A longer stretch that is within the rate has a half that is too, and is found by that.
         shortest, longest = min(len(letters), matching.passage_chars), min(len(letters), 2 * matching.passage_chars - 1)
-        q, needed = _gram_bound(shortest, longest, matching.edit_percent)
+        q, needed = gram_bound(shortest, longest, matching.edit_percent)
         budget = longest * matching.edit_percent // 100
         by_length.setdefault(q, []).append(_Item(item_id, letters, shortest, budget, needed))
     return [_index_arrays(alike, q, matching) for q, alike in by_length.items()]
 
 
-@cache
 def _gram_bound(shortest: int, longest: int, edit_percent: int) -> tuple[int, tuple[int, int]]:
     """The longest q for which the lemma demands a few grams of every stretch; how many, and how many at the recount."""
 

@@ -108,6 +108,21 @@ def test_blocks_of_the_benchmark_change_nothing(spark):
     assert set(by_id(clean)) == {row.doc_id for row in whole if not row.contaminated}
 
 
+def test_many_blocks_take_one_pass_over_the_documents(spark):
+    docs, n_read = documents(spark, ITEMS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    found = find_contamination(
+        docs.mapInArrow(counted, docs.schema), benchmark_of(spark, ITEMS), Matching(block_bytes=100)
+    )
+    assert all(number in {match.item_id for match in row.matches} for number, row in by_id(found).items())
+    assert n_read.value == len(ITEMS)
+
+
 def test_a_span_points_at_the_first_best_occurrence_whatever_its_case_and_marks(spark):
     item, quoted = "Où est la gare, s'il vous plaît?", "OÙ  EST | LA\nGARE — S’IL VOUS PLAÎT"
     text = f"😀 ou est la gare s'il vous plaît. {quoted}!! {item}"
