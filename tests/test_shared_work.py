@@ -32,3 +32,9 @@ def test_jobs_wait_while_the_room_is_full_and_an_oversized_one_still_runs(spark)
         return others
 
     assert max(side_by_side(spark, job, [6, 6, 6, 6, 6, 25])) == 6
+
+
+def test_the_leakage_audit_builds_the_common_features_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(features, "item_rollup", Mock(wraps=features.item_rollup))
+    assert training.history_leakage_audit(spark, odd_dir).count() == 2
+    assert features.item_rollup.call_count == 1
